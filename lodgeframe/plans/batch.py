@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeframe.operators import clean, marts, moon, reports
+from lodgeframe.operators import clean, context, marts, moon, quality, reports, snapshots, stats
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
-from lodgeframe.sources import tables
+from lodgeframe.session import new_work_path
+from lodgeframe.sources import repair, store, tables
 
 
 class Raw:
@@ -176,4 +177,158 @@ def reject_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.reject_listings(Raw(spark, data_dir).listings)
 
 
-__all__ = ["Raw", "ACCEPTED_SENTIMENTS"]
+# Data-quality profiles.
+def host_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.host_key_uniqueness(Raw(spark, data_dir).clean_hosts)
+
+
+def superhost_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.superhost_distribution(Raw(spark, data_dir).clean_hosts)
+
+
+def hosts_without_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return quality.hosts_without_listings(raw.clean_hosts, raw.listings)
+
+
+def minimum_nights_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.minimum_nights_profile(Raw(spark, data_dir).clean_listings)
+
+
+def room_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.room_type_distribution(Raw(spark, data_dir).clean_listings)
+
+
+def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sentiment_distribution(Raw(spark, data_dir).clean_reviews)
+
+
+def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_reviews(Raw(spark, data_dir).clean_reviews)
+
+
+def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_reviews(Raw(spark, data_dir).clean_reviews)
+
+
+def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return quality.referential_integrity_report(raw.clean_listings, raw.clean_hosts, raw.clean_reviews)
+
+
+def column_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return quality.column_completeness_profile({"hosts": raw.hosts, "listings": raw.listings, "reviews": raw.reviews})
+
+
+# Declared checks.
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host mart rows without a superhost status."""
+    return quality.check_not_null(Raw(spark, data_dir).host_metrics, "is_superhost")
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing ids held by more than one listing mart row."""
+    return quality.check_unique(Raw(spark, data_dir).listing_metrics, "listing_id")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment labels of clean reviews outside the accepted three."""
+    return quality.check_accepted_values(Raw(spark, data_dir).clean_reviews, "sentiment", ACCEPTED_SENTIMENTS)
+
+
+def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return quality.check_marts(raw.listing_metrics, raw.host_metrics, raw.sentiment_by_room_type,
+                               raw.sentiment_by_moon_proximity)
+
+
+# Statistics, sketches and samples.
+def room_type_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.room_type_price_stats(Raw(spark, data_dir).clean_listings)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.price_outliers(Raw(spark, data_dir).clean_listings)
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_price_quantiles(Raw(spark, data_dir).clean_listings)
+
+
+def approx_distinct_reviewers_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_distinct_reviewers_per_listing(Raw(spark, data_dir).clean_reviews)
+
+
+def heavy_hitter_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.heavy_hitter_listings(Raw(spark, data_dir).clean_reviews)
+
+
+def sample_reviews_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.sample_reviews_stratified(Raw(spark, data_dir).clean_reviews)
+
+
+# Context, trends and scores.
+def reviews_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide review fact table, written as a table and read back."""
+    raw = Raw(spark, data_dir)
+    path = new_work_path(spark, "reviews_with_context")
+    store.write_table(context.reviews_with_context(raw.clean_reviews, raw.clean_listings, raw.clean_hosts), path)
+    return spark.read.parquet(path)
+
+
+def sentiment_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.sentiment_trend_monthly(Raw(spark, data_dir).clean_reviews)
+
+
+def host_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.host_ranking(Raw(spark, data_dir).host_metrics)
+
+
+def listing_mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return context.listing_mean_sentiment(raw.clean_listings, raw.clean_reviews)
+
+
+def listing_popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return context.listing_popularity_score(raw.clean_listings, raw.clean_reviews)
+
+
+# Snapshots.
+def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the listing snapshots into a new current-listings table twice (the second merge is a no-op)."""
+    listings = Raw(spark, data_dir).listings
+    path = new_work_path(spark, "current_listings")
+    for _ in range(2):
+        store.merge_latest(spark, listings, path, "id", ["last_scraped", "updated_at"])
+    return store.read_merged(spark, path)
+
+
+def upsert_current_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the host snapshots into a new current-hosts table twice (the second merge is a no-op)."""
+    hosts = Raw(spark, data_dir).hosts
+    path = new_work_path(spark, "current_hosts")
+    for _ in range(2):
+        store.merge_latest(spark, hosts, path, "id", ["updated_at"])
+    return store.read_merged(spark, path)
+
+
+def listing_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validity history of listings, written as a table and read back."""
+    path = new_work_path(spark, "listing_snapshot_history")
+    store.write_table(snapshots.listing_snapshot_history(Raw(spark, data_dir).listings), path)
+    return spark.read.parquet(path)
+
+
+def listing_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.listing_price_range(Raw(spark, data_dir).listings)
+
+
+# CSV repair.
+def repair_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.repair_csv(Raw(spark, data_dir).review_lines)
+
+
+def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.repair_report(Raw(spark, data_dir).review_lines)
