@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeframe.operators import clean, context, marts, moon, quality, reports, snapshots, stats
+from lodgeframe.operators import clean, context, marts, moon, quality, reports, sentiment_model, snapshots, stats
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
-from lodgeframe.session import new_work_path
+from lodgeframe.session import new_work_path, unique_table_name
 from lodgeframe.sources import repair, store, tables
 
 
@@ -297,21 +297,21 @@ def listing_popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Snapshots.
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the listing snapshots into a new current-listings table twice (the second merge is a no-op)."""
+    """Merge the listing snapshots into a new current-listings table, twice: the second merge changes nothing."""
     listings = Raw(spark, data_dir).listings
-    path = new_work_path(spark, "current_listings")
+    table = unique_table_name("current_listings")
     for _ in range(2):
-        store.merge_latest(spark, listings, path, "id", ["last_scraped", "updated_at"])
-    return store.read_merged(spark, path)
+        store.merge_latest(spark, listings, table, "id", ["last_scraped", "updated_at"])
+    return store.read_merged(spark, table)
 
 
 def upsert_current_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the host snapshots into a new current-hosts table twice (the second merge is a no-op)."""
+    """Merge the host snapshots into a new current-hosts table, twice: the second merge changes nothing."""
     hosts = Raw(spark, data_dir).hosts
-    path = new_work_path(spark, "current_hosts")
+    table = unique_table_name("current_hosts")
     for _ in range(2):
-        store.merge_latest(spark, hosts, path, "id", ["updated_at"])
-    return store.read_merged(spark, path)
+        store.merge_latest(spark, hosts, table, "id", ["updated_at"])
+    return store.read_merged(spark, table)
 
 
 def listing_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,3 +332,19 @@ def repair_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_report(Raw(spark, data_dir).review_lines)
+
+
+# Sentiment model.
+def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on 80% of labelled clean reviews, save the model, report held-out quality per label."""
+    _, report = sentiment_model.train_and_evaluate(
+        Raw(spark, data_dir).clean_reviews, new_work_path(spark, "sentiment_model")
+    )
+    return report
+
+
+def predict_missing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label clean reviews whose label is missing or not an accepted one, with a model trained as above."""
+    reviews = Raw(spark, data_dir).clean_reviews
+    model, _ = sentiment_model.train_and_evaluate(reviews)
+    return sentiment_model.predict_missing(model, reviews)

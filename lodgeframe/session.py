@@ -67,3 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the shared folder."""
     return f"{checkpoint_root(spark)}/lodgeframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def unique_table_name(prefix: str) -> str:
+    """A table name not used before, for jobs that build a table from scratch."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"

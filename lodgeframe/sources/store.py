@@ -1,41 +1,33 @@
-"""Saved tables: replace, register, and merge by key.
+"""Saved tables: write, replace, count, and merge by key.
 
-Tables are Parquet folders under a path the caller chooses (normally under
-the session's shared checkpoint folder). Merges rewrite only the hash
-buckets of the key that the incoming rows touch, using Spark's dynamic
-partition overwrite, so a small batch of changes does not rewrite the table.
+Named tables live in the session catalog, so where their files go is the
+cluster's warehouse setting and replacing one is the catalog's job. Merges
+rewrite only the hash buckets of the key that the incoming rows touch, using
+Spark's dynamic partition overwrite, so a small batch of changes does not
+rewrite the whole table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET_COLUMN = "_bucket"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing whatever was there."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet to a new folder; fails if something is already there."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, name: str, path: str) -> None:
-    """Create or fully replace the named table at ``path`` from ``df``; reruns never append."""
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+def replace_table(df: DataFrame, name: str) -> None:
+    """Create or fully replace the named table from ``df``; reruns never append."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
 def loaded_row_count(spark: SparkSession, name: str) -> DataFrame:
@@ -61,33 +53,33 @@ def key_bucket(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def merge_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str, order: Sequence[str],
+def merge_latest(spark: SparkSession, incoming: DataFrame, table: str, key: str, order: Sequence[str],
                  buckets: int = 64) -> None:
-    """Merge ``incoming`` into the table at ``path``, keeping the latest row per key.
+    """Merge ``incoming`` into the named table, keeping the latest row per key.
 
-    Only buckets holding an incoming key are read and rewritten. The merged
-    rows are checkpointed to the shared folder before the overwrite, so the
-    write never reads files it is replacing. Merging the same rows again
-    leaves the table unchanged, and an older row never replaces a newer one.
+    The table is partitioned by a hash bucket of the key. Only buckets
+    holding an incoming key are read and overwritten. The merged rows are
+    checkpointed to the shared folder before the overwrite, so the write never
+    reads files it is replacing. Merging the same rows again leaves the table
+    unchanged, and an older row never replaces a newer one.
     """
     latest = latest_per_key(incoming, key, order).withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
-    if not table_exists(spark, path):
-        write_table(latest.repartition(BUCKET_COLUMN), path, [BUCKET_COLUMN])
+    if not spark.catalog.tableExists(table):
+        latest.repartition(BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).saveAsTable(table)
         return
-    current = spark.read.parquet(path)
+    current = spark.table(table)
     touched = latest.select(BUCKET_COLUMN).distinct()
     current_touched = current.join(touched, BUCKET_COLUMN, "left_semi")
     merged = latest_per_key(current_touched.unionByName(latest).drop(BUCKET_COLUMN), key, order)
     merged = merged.withColumn(BUCKET_COLUMN, key_bucket(key, buckets)).checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.select(*current.columns).repartition(BUCKET_COLUMN).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
+def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """A merged table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    return spark.table(table).drop(BUCKET_COLUMN)
