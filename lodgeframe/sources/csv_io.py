@@ -50,7 +50,7 @@ def load_csv(spark: SparkSession, path: str, column_types: Mapping[str, T.DataTy
 
 
 def load_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType = REVIEWS_SCHEMA,
-                      header: bool = True) -> DataFrame:
+                      header: bool = True, recursive: bool = False) -> DataFrame:
     """Load CSV files as text columns, skipping records whose field count differs from ``schema``.
 
     Malformed records (too few or too many fields, a whole line wrapped in
@@ -58,7 +58,8 @@ def load_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType = REV
     line end belongs to the line end, and an empty unquoted field is NULL.
     """
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    df = _reader(spark, header).schema(schema).option("mode", "DROPMALFORMED").csv(path)
+    reader = _reader(spark, header).schema(schema).option("mode", "DROPMALFORMED")
+    df = reader.option("recursiveFileLookup", recursive).csv(path)
     last = schema.fieldNames()[-1]
     without_cr = F.regexp_replace(F.col(last), r"\r$", "")
     return df.withColumn(last, F.when(without_cr == "", F.lit(None)).otherwise(without_cr))

@@ -10,6 +10,7 @@ rewrite the whole table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,26 +36,32 @@ def loaded_row_count(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).agg(F.count(F.lit(1)).alias("count"))
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per non-NULL ``key``: the row that is greatest by ``order``.
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key (NULL keys dropped): the row that is greatest by ``order``.
 
     Remaining ties are broken by the other columns, so the winner does not
     depend on row order. A single aggregate (maximum of a struct) rather than
     a ranking window, so it combines partially on the map side.
     """
+    keys = _keys(key)
     columns = df.columns
-    rest = [c for c in columns if c != key and c not in order]
+    rest = [c for c in columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in [*order, *rest]])
-    best = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_best"))
-    return best.select(*[F.col(key) if c == key else F.col("_best")[c].alias(c) for c in columns])
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    best = df.filter(present).groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col("_best")[c].alias(c) for c in columns])
 
 
-def key_bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def key_bucket(key: str | Sequence[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(buckets)).cast("int")
 
 
-def merge_latest(spark: SparkSession, incoming: DataFrame, table: str, key: str, order: Sequence[str],
-                 buckets: int = 64) -> None:
+def merge_latest(spark: SparkSession, incoming: DataFrame, table: str, key: str | Sequence[str],
+                 order: Sequence[str], buckets: int = 64) -> None:
     """Merge ``incoming`` into the named table, keeping the latest row per key.
 
     The table is partitioned by a hash bucket of the key. Only buckets
