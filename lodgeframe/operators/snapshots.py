@@ -63,9 +63,13 @@ def listing_price_range(listings: DataFrame) -> DataFrame:
 
 # Reference SQL.
 LISTING_PRICE_RANGE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC, updated_at DESC, price DESC NULLS LAST)
+         AS _rn
+  FROM listings WHERE id IS NOT NULL)
 SELECT id, COUNT(DISTINCT last_scraped) AS snapshots, MIN(price) AS min_price, MAX(price) AS max_price,
-       arg_max(price, (last_scraped, updated_at, price)) AS latest_price
-FROM listings WHERE id IS NOT NULL GROUP BY id
+       MIN(price) FILTER (WHERE _rn = 1) AS latest_price
+FROM ranked GROUP BY id
 """
 
 CURRENT_LISTINGS_SQL = """
