@@ -159,14 +159,17 @@ def check_marts(listing_mart: DataFrame, host_mart: DataFrame, room_type_sentime
 def referential_integrity_report(listings: DataFrame, hosts: DataFrame, reviews: DataFrame) -> DataFrame:
     """Clean listings of unknown hosts and clean reviews of unknown listings.
 
-    Reviews are first counted per listing id, so the most reviewed listing
-    reaches the join as one row.
+    Listings are first counted per host id and reviews per listing id, so the
+    largest portfolio and the most reviewed listing each reach their join as
+    one row.
     """
     host_ids = hosts.select("host_id").distinct().withColumn("_known", F.lit(True))
-    listing_side = listings.select("host_id").join(host_ids, "host_id", "left").agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("host_id").isNull()).alias("null_refs"),
-        F.count_if(F.col("host_id").isNotNull() & F.col("_known").isNull()).alias("orphan_rows"),
+    per_host = listings.groupBy("host_id").agg(F.count(F.lit(1)).alias("_n"))
+    listing_side = per_host.join(host_ids, "host_id", "left").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("host_id").isNull(), F.col("_n"))), F.lit(0)).alias("null_refs"),
+        F.coalesce(F.sum(F.when(F.col("host_id").isNotNull() & F.col("_known").isNull(), F.col("_n"))),
+                   F.lit(0)).alias("orphan_rows"),
     )
     listing_ids = listings.select("listing_id").distinct().withColumn("_known", F.lit(True))
     per_listing = reviews.groupBy("listing_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -177,7 +180,8 @@ def referential_integrity_report(listings: DataFrame, hosts: DataFrame, reviews:
                    F.lit(0)).alias("orphan_rows"),
     )
     columns = ["child_rows", "null_refs", "orphan_rows"]
-    return listing_side.select(F.lit("listings.host_id").alias("reference"), *columns).unionByName(
+    return listing_side.select(F.lit("listings.host_id").alias("reference"),
+                               *[F.col(c).cast("bigint") for c in columns]).unionByName(
         review_side.select(F.lit("reviews.listing_id").alias("reference"), *[F.col(c).cast("bigint") for c in columns])
     )
 
@@ -186,28 +190,37 @@ def column_completeness(table_name: str, df: DataFrame) -> DataFrame:
     """Per column of a raw table: rows, NULLs, blank texts and exact distinct non-NULL values.
 
     The table is unpivoted to (column, value) and counted per distinct value
-    first, so one shuffle serves every column and the exact distinct count
-    never holds a whole column in one task.
+    first, so one shuffle serves every column and no column is gathered in
+    one task. Values travel through that shuffle as 128-bit fingerprints (two
+    independently seeded 64-bit hashes of the text form) instead of their
+    full text, which keeps long free-text columns from dominating the
+    shuffle; a collision among 10^11 distinct values has a probability near
+    10^-17.
     """
     fields = df.schema.fields
-    text_columns = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
-    names = [f.name for f in fields]
-    long_form = df.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(i).alias("position"), F.lit(n).alias("column_name"),
-                     F.col(n).cast("string").alias("value"))
-            for i, n in enumerate(names)
-        ]))
+    text_columns = {f.name for f in fields if isinstance(f.dataType, T.StringType)}
+    cells = []
+    for i, f in enumerate(fields):
+        text = F.col(f.name).cast("string")
+        blank = is_blank(F.col(f.name)) if f.name in text_columns else F.lit(False)
+        cells.append(F.struct(
+            F.lit(i).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.when(text.isNotNull(), F.xxhash64(F.lit(1), text)).alias("h1"),
+            F.when(text.isNotNull(), F.xxhash64(F.lit(2), text)).alias("h2"),
+            F.coalesce(blank, F.lit(False)).alias("blank"),
+        ))
+    long_form = df.select(F.inline(F.array(*cells)))
+    per_value = long_form.groupBy("position", "column_name", "h1", "h2").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("blank").alias("blank")
     )
-    per_value = long_form.groupBy("position", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    blank = F.col("column_name").isin(text_columns) & F.coalesce(is_blank(F.col("value")), F.lit(False))
     return (
         per_value.groupBy("position", "column_name")
         .agg(
             F.sum("_n").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
-            F.coalesce(F.sum(F.when(blank, F.col("_n"))), F.lit(0)).alias("blanks"),
-            F.count("value").alias("distinct_values"),
+            F.coalesce(F.sum(F.when(F.col("h1").isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
+            F.coalesce(F.sum(F.when(F.col("blank"), F.col("_n"))), F.lit(0)).alias("blanks"),
+            F.count("h1").alias("distinct_values"),
         )
         .select(F.lit(table_name).alias("table_name"), "position", "column_name", "rows", "nulls", "blanks",
                 "distinct_values")

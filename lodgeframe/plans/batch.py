@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeframe.operators import clean, context, marts, moon, quality, reports, sentiment_model, snapshots, stats
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
-from lodgeframe.session import new_work_path, unique_table_name
+from lodgeframe.session import configure, new_work_path, unique_table_name
 from lodgeframe.sources import repair, store, tables
 
 
 class Raw:
-    """The raw tables of one export folder, read lazily with declared schemas."""
+    """The raw tables of one export folder, read lazily with declared schemas.
+
+    Times in the exports are UTC, so the session is switched to UTC (with the
+    library's other runtime settings) before anything is read.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        configure(spark)
         self.spark = spark
         self.data_dir = data_dir
 

@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     # Malformed-row detection of the CSV reader must not depend on which
     # columns a query happens to read.
     "spark.sql.csv.parser.columnPruning.enabled": "false",
+    # Streaming aggregation state (one row per listing or per day) kept off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
