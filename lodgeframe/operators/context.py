@@ -118,6 +118,35 @@ def listing_popularity_score(listings: DataFrame, reviews: DataFrame, half_life_
     )
 
 
+def host_portfolio_concentration(listings: DataFrame) -> DataFrame:
+    """How concentrated listings are among hosts: a Lorenz-style table by portfolio size.
+
+    Hosts (non-NULL ``host_id`` of clean listings) are sized by their
+    distinct listing ids. One row per portfolio size, largest first: hosts of
+    that size, their listings, and the running share of all hosts and of all
+    listings held by hosts at least that large (percent, 2 decimals). The
+    running sums work on the size table, whose length is bounded by the number
+    of distinct portfolio sizes, not by the number of hosts.
+    """
+    per_host = listings.filter(F.col("host_id").isNotNull()).groupBy("host_id").agg(
+        F.count_distinct("listing_id").alias("portfolio_size")
+    )
+    sizes = per_host.groupBy("portfolio_size").agg(F.count(F.lit(1)).alias("hosts")).withColumn(
+        "listings", F.col("portfolio_size") * F.col("hosts")
+    )
+    running = Window.orderBy(F.desc("portfolio_size")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    return sizes.select(
+        "portfolio_size",
+        "hosts",
+        "listings",
+        round_half_away(F.sum("hosts").over(running) * F.lit(100.0) / F.sum("hosts").over(everything), 2)
+        .alias("cumulative_host_pct"),
+        round_half_away(F.sum("listings").over(running) * F.lit(100.0) / F.sum("listings").over(everything), 2)
+        .alias("cumulative_listing_pct"),
+    ).orderBy(F.desc("portfolio_size"))
+
+
 # Reference SQL.
 REVIEWS_WITH_CONTEXT_SQL = f"""
 WITH {CLEAN_CTES}
@@ -157,3 +186,16 @@ LEFT JOIN (SELECT * FROM clean_reviews WHERE sentiment IN ('positive', 'negative
        ON l.listing_id = r.listing_id
 GROUP BY l.listing_id
 """
+
+HOST_PORTFOLIO_CONCENTRATION_SQL = f"""
+WITH {CLEAN_CTES},
+per_host AS (SELECT host_id, COUNT(DISTINCT listing_id) AS portfolio_size FROM clean_listings
+             WHERE host_id IS NOT NULL GROUP BY host_id),
+sizes AS (SELECT portfolio_size, COUNT(*) AS hosts, portfolio_size * COUNT(*) AS listings FROM per_host
+          GROUP BY portfolio_size)
+SELECT portfolio_size, hosts, listings,
+       ROUND(SUM(hosts) OVER (ORDER BY portfolio_size DESC) * 100.0 / SUM(hosts) OVER (), 2) AS cumulative_host_pct,
+       ROUND(SUM(listings) OVER (ORDER BY portfolio_size DESC) * 100.0 / SUM(listings) OVER (), 2)
+           AS cumulative_listing_pct
+FROM sizes ORDER BY portfolio_size DESC
+"""

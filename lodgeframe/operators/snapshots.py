@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgeframe.functions.numeric import round_half_away
 from lodgeframe.sources.store import latest_per_key
 
 
@@ -61,6 +62,32 @@ def listing_price_range(listings: DataFrame) -> DataFrame:
     )
 
 
+def listing_price_changes(listings: DataFrame) -> DataFrame:
+    """Every change of a listing's nightly price between consecutive snapshots.
+
+    Built on :func:`listing_snapshot_history`: one row per snapshot whose
+    price differs from the previous snapshot's (NULL counts as a value), with
+    the relative change in percent (2 decimals; NULL when either price is
+    NULL or the old price is 0).
+    """
+    history = listing_snapshot_history(listings)
+    window = Window.partitionBy("listing_id").orderBy("valid_from")
+    with_previous = history.select(
+        "listing_id",
+        F.col("valid_from").alias("changed_at"),
+        F.lag("price").over(window).alias("previous_price"),
+        "price",
+        F.lag("valid_from").over(window).alias("_previous_snapshot"),
+    )
+    change = F.when(
+        F.col("previous_price") != 0,
+        (F.col("price") - F.col("previous_price")).cast("double") * F.lit(100.0) / F.col("previous_price").cast("double"),
+    )
+    return with_previous.filter(
+        F.col("_previous_snapshot").isNotNull() & ~F.col("price").eqNullSafe(F.col("previous_price"))
+    ).select("listing_id", "changed_at", "previous_price", "price", round_half_away(change, 2).alias("change_pct"))
+
+
 # Reference SQL.
 LISTING_PRICE_RANGE_SQL = """
 WITH ranked AS (
@@ -91,3 +118,19 @@ SELECT id AS listing_id, last_scraped AS valid_from,
        lead(last_scraped) OVER (PARTITION BY id ORDER BY last_scraped) IS NULL AS is_current
 FROM s
 """
+
+LISTING_PRICE_CHANGES_SQL = """
+WITH s AS (
+  SELECT id, last_scraped, arg_max(price, (updated_at, price, minimum_nights, room_type, host_id)) AS price
+  FROM listings WHERE id IS NOT NULL GROUP BY id, last_scraped),
+h AS (
+  SELECT id, last_scraped, price,
+         lag(price) OVER (PARTITION BY id ORDER BY last_scraped) AS previous_price,
+         lag(last_scraped) OVER (PARTITION BY id ORDER BY last_scraped) AS previous_snapshot
+  FROM s)
+SELECT id AS listing_id, last_scraped AS changed_at, previous_price, price,
+       ROUND(CASE WHEN previous_price <> 0
+                  THEN CAST(price - previous_price AS DOUBLE) * 100.0 / CAST(previous_price AS DOUBLE) END, 2)
+           AS change_pct
+FROM h WHERE previous_snapshot IS NOT NULL AND price IS DISTINCT FROM previous_price
+"""

@@ -330,6 +330,14 @@ def listing_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.listing_price_range(Raw(spark, data_dir).listings)
 
 
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.listing_price_changes(Raw(spark, data_dir).listings)
+
+
+def host_portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.host_portfolio_concentration(Raw(spark, data_dir).clean_listings)
+
+
 # CSV repair.
 def repair_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_csv(Raw(spark, data_dir).review_lines)

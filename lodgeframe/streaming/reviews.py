@@ -1,4 +1,4 @@
-"""Structured Streaming versions of the review pipeline.
+"""Structured Streaming versions of the review jobs.
 
 Each function starts a streaming query over files arriving in a folder and
 returns the ``StreamingQuery``. Progress and state live in the checkpoint

@@ -13,7 +13,7 @@ HEADER = ["listing_id", "date", "reviewer_name", "comments", "sentiment"]
 
 
 def python_repair(line: str):
-    """Reference behaviour: parse the stripped line, unwrap a single field once, keep five fields."""
+    """Expected behaviour: parse the stripped line, unwrap a single field once, keep five fields."""
     line = line.rstrip("\r\n")
     try:
         row = next(csv.reader([line]), [])

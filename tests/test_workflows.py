@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lodgeframe.plans import batch, pipeline
+from lodgeframe.plans import batch, workflows
 
 
 def counts(df):
@@ -12,23 +12,23 @@ def counts(df):
 
 
 def test_build_saves_every_layer_with_query_row_counts(spark, small_dir):
-    first = counts(pipeline.build_rental_marts(spark, small_dir, None))
-    again = counts(pipeline.build_rental_marts(spark, small_dir, None))
+    first = counts(workflows.build_rental_marts(spark, small_dir, None))
+    again = counts(workflows.build_rental_marts(spark, small_dir, None))
     assert first == again
     raw = batch.Raw(spark, small_dir)
     assert first["clean_reviews"] == raw.clean_reviews.count()
     assert first["listing_metrics"] == raw.listing_metrics.count()
     assert first["sentiment_by_moon_proximity"] == raw.sentiment_by_moon_proximity.count()
-    assert set(first) == set(pipeline.CLEAN_RELATIONS + pipeline.MART_RELATIONS)
+    assert set(first) == set(workflows.CLEAN_RELATIONS + workflows.MART_RELATIONS)
 
 
 def test_published_views_answer_sql(spark, small_dir):
-    published = counts(pipeline.publish_layers(spark, small_dir))
+    published = counts(workflows.publish_layers(spark, small_dir))
     assert spark.sql("SELECT COUNT(*) FROM host_metrics").first()[0] == published["host_metrics"]
 
 
 def test_export_load_equals_repaired_lines(spark, small_dir):
-    loaded = pipeline.load_review_export_job(spark, small_dir)
+    loaded = workflows.load_review_export_job(spark, small_dir)
     repaired = batch.repair_csv(spark, small_dir).drop("file_name", "line_no")
     as_null = repaired.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in repaired.columns])
     assert loaded.exceptAll(as_null).count() == 0 and as_null.exceptAll(loaded).count() == 0
@@ -37,13 +37,13 @@ def test_export_load_equals_repaired_lines(spark, small_dir):
 
 
 def test_replace_never_appends(spark, small_dir):
-    assert pipeline.replace_table_job(spark, small_dir).count() == batch.Raw(spark, small_dir).reviews.count()
-    assert pipeline.loaded_row_count_job(spark, small_dir).first()["count"] == batch.Raw(spark, small_dir).reviews.count()
+    assert workflows.replace_table_job(spark, small_dir).count() == batch.Raw(spark, small_dir).reviews.count()
+    assert workflows.loaded_row_count_job(spark, small_dir).first()["count"] == batch.Raw(spark, small_dir).reviews.count()
 
 
 def test_dashboard_and_quality_runs(spark, small_dir):
-    panels = {r.panel for r in pipeline.dashboard_refresh_job(spark, small_dir).collect()}
+    panels = {r.panel for r in workflows.dashboard_refresh_job(spark, small_dir).collect()}
     assert panels == {"room_type_options", "price_bounds", "market_kpis", "market_by_room_type", "host_segments",
                       "sentiment_overall", "moon_period_comparison"}
-    checks = {r.check for r in pipeline.quality_report_job(spark, small_dir).collect()}
+    checks = {r.check for r in workflows.quality_report_job(spark, small_dir).collect()}
     assert len(checks) == 7
