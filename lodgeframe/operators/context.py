@@ -128,9 +128,8 @@ def host_portfolio_concentration(listings: DataFrame) -> DataFrame:
     running sums work on the size table, whose length is bounded by the number
     of distinct portfolio sizes, not by the number of hosts.
     """
-    per_host = listings.filter(F.col("host_id").isNotNull()).groupBy("host_id").agg(
-        F.count_distinct("listing_id").alias("portfolio_size")
-    )
+    host_listings = listings.filter(F.col("host_id").isNotNull()).select("host_id", "listing_id").distinct()
+    per_host = host_listings.groupBy("host_id").agg(F.count("listing_id").alias("portfolio_size"))
     sizes = per_host.groupBy("portfolio_size").agg(F.count(F.lit(1)).alias("hosts")).withColumn(
         "listings", F.col("portfolio_size") * F.col("hosts")
     )

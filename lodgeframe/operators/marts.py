@@ -94,14 +94,20 @@ def host_metrics(hosts: DataFrame, listings: DataFrame, reviews: DataFrame) -> D
         .join(stats, "listing_id", "left")
         .withColumn("_w", F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1)))
     )
-    per_host = per_listing.groupBy("host_id").agg(
-        F.count_distinct("listing_id").alias("_nb_listings"),
+    # Two explicit levels instead of a distinct count: the first shuffle is on
+    # (host, listing), so the largest portfolio is spread over many tasks, and
+    # the per-host step combines partially before its own shuffle.
+    per_host_listing = per_listing.groupBy("host_id", "listing_id").agg(
         F.sum(F.col("price").cast("double") * F.col("_w")).alias("_price_weighted"),
         F.sum(F.when(F.col("price").isNotNull(), F.col("_w"))).alias("_price_weight"),
         F.sum(F.coalesce(F.col("total_reviews"), F.lit(0))).alias("_n"),
         F.sum(F.coalesce(F.col("positive_reviews"), F.lit(0))).alias("_pos"),
         F.sum(F.coalesce(F.col("negative_reviews"), F.lit(0))).alias("_neg"),
     )
+    per_host = per_host_listing.groupBy("host_id").agg(
+        F.count("listing_id").alias("_nb_listings"),
+        *[F.sum(c).alias(c) for c in ["_price_weighted", "_price_weight", "_n", "_pos", "_neg"]],
+    )
     joined = _host_groups(hosts).join(per_host, "host_id", "left")
     m = F.col("_host_rows")
     n = F.coalesce(F.col("_n"), F.lit(0)) * m
