@@ -96,12 +96,12 @@ def listing_popularity_score(listings: DataFrame, reviews: DataFrame, half_life_
         F.min("review_date").alias("first_review"),
         F.max("review_date").alias("last_review"),
     )
-    # The table's latest review is a one-row aggregate broadcast to every listing.
-    latest = per_listing.join(F.broadcast(per_listing.agg(F.max("last_review").alias("_latest"))), how="inner")
+    # The table's latest review, as a scalar subquery over the per-listing rows.
+    latest = per_listing.agg(F.max("last_review")).scalar()
     months = F.greatest(F.months_between("last_review", "first_review"), F.lit(0.0)) + F.lit(1.0)
-    age_days = (F.unix_seconds("_latest") - F.unix_seconds("last_review")).cast("double") / F.lit(86400.0)
+    age_days = (F.unix_seconds(latest) - F.unix_seconds("last_review")).cast("double") / F.lit(86400.0)
     recency = F.pow(F.lit(0.5), age_days / F.lit(float(half_life_days)))
-    scored = latest.select(
+    scored = per_listing.select(
         "listing_id",
         "review_rows",
         round_half_away(F.col("review_rows") / months, 3).alias("reviews_per_month"),

@@ -19,9 +19,7 @@ reviews are never shuffled for the match.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeframe.operators.clean import CLEAN_CTES
@@ -76,9 +74,9 @@ def nearest_day_table(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _calendar_bounds(calendar: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    row = calendar.agg(F.min("full_moon_date"), F.max("full_moon_date")).first()
-    return row[0], row[1]
+def _calendar_bounds(calendar: DataFrame) -> tuple[Column, Column]:
+    """First and last calendar date, as scalar subqueries."""
+    return calendar.agg(F.min("full_moon_date")).scalar(), calendar.agg(F.max("full_moon_date")).scalar()
 
 
 def match_counts(reviews: DataFrame, calendar: DataFrame, days: int = 3) -> DataFrame:
@@ -102,12 +100,8 @@ def moon_proximity_flags(reviews: DataFrame, calendar: DataFrame, days: int = 3)
     near = broadcast_if_small(nearest_day_table(calendar), MAX_BROADCAST_DAYS)
     day = F.to_date("review_date")
     with_near = counted.withColumn("_day", day).join(near, F.col("_day") == near["day"], "left")
-    if first is None:
-        prev_date = F.lit(None).cast("date")
-        next_date = F.lit(None).cast("date")
-    else:
-        prev_date = F.when(F.col("_day") > F.lit(last), F.lit(last)).otherwise(F.col("prev_date"))
-        next_date = F.when(F.col("_day") < F.lit(first), F.lit(first)).otherwise(F.col("next_date"))
+    prev_date = F.when(F.col("_day") > last, last).otherwise(F.col("prev_date"))
+    next_date = F.when(F.col("_day") < first, first).otherwise(F.col("next_date"))
     t = F.unix_micros("review_date")
     before = t - F.unix_micros(F.to_timestamp(prev_date))
     after = F.unix_micros(F.to_timestamp(next_date)) - t
