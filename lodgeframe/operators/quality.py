@@ -192,22 +192,23 @@ def column_completeness(table_name: str, df: DataFrame) -> DataFrame:
     The table is unpivoted to (column, value) and counted per distinct value
     first, so one shuffle serves every column and no column is gathered in
     one task. Values travel through that shuffle as 128-bit fingerprints (two
-    independently seeded 64-bit hashes of the text form) instead of their
+    independently seeded 64-bit hashes) instead of their
     full text, which keeps long free-text columns from dominating the
-    shuffle; a collision among 10^11 distinct values has a probability near
-    10^-17.
+    shuffle; a collision among 10^11 distinct values of one column has a
+    probability near 10^-17. Values are hashed in their own type, which is
+    exact for every type of these tables (text byte for byte).
     """
     fields = df.schema.fields
     text_columns = {f.name for f in fields if isinstance(f.dataType, T.StringType)}
     cells = []
     for i, f in enumerate(fields):
-        text = F.col(f.name).cast("string")
-        blank = is_blank(F.col(f.name)) if f.name in text_columns else F.lit(False)
+        value = F.col(f.name)
+        blank = is_blank(value) if f.name in text_columns else F.lit(False)
         cells.append(F.struct(
             F.lit(i).alias("position"),
             F.lit(f.name).alias("column_name"),
-            F.when(text.isNotNull(), F.xxhash64(F.lit(1), text)).alias("h1"),
-            F.when(text.isNotNull(), F.xxhash64(F.lit(2), text)).alias("h2"),
+            F.when(value.isNotNull(), F.xxhash64(F.lit(1), value)).alias("h1"),
+            F.when(value.isNotNull(), F.xxhash64(F.lit(2), value)).alias("h2"),
             F.coalesce(blank, F.lit(False)).alias("blank"),
         ))
     long_form = df.select(F.inline(F.array(*cells)))
