@@ -7,6 +7,8 @@ and repeated ids flow on to the marts, which define what repeats mean.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,10 +69,12 @@ def _parsed_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def clean_reviews(reviews: DataFrame) -> DataFrame:
+def clean_reviews(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed reviews: listing id and date parsed from text; rows failing either, or with no text, dropped.
 
-    The comment is not trimmed and the sentiment label is passed through as is.
+    The comment is not trimmed and the sentiment label is passed through as
+    is. ``keep`` names extra input columns to carry along (for example a
+    row's location in its source file).
     """
     return (
         _parsed_reviews(reviews)
@@ -81,6 +85,7 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
             "reviewer_name",
             F.col("comments").alias("review_text"),
             "sentiment",
+            *keep,
         )
     )
 

@@ -270,7 +270,10 @@ def heavy_hitter_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_reviews_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.sample_reviews_stratified(Raw(spark, data_dir).clean_reviews)
+    """One percent of clean reviews per label; each raw row draws by its content and its place in the file."""
+    located = tables.with_row_location(Raw(spark, data_dir).reviews)
+    reviews = clean.clean_reviews(located, keep=tables.ROW_LOCATION)
+    return stats.sample_reviews_stratified(reviews, row_key=tables.ROW_LOCATION)
 
 
 # Context, trends and scores.

@@ -17,6 +17,16 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+# Columns that locate a raw row in its file: stable across reruns and cluster sizes.
+ROW_LOCATION = ["_source_file", "_source_row"]
+
+
+def with_row_location(df: DataFrame) -> DataFrame:
+    """Add the source file and the row's index within it (Parquet row index) to a raw scan."""
+    return df.select("*", F.col("_metadata.file_path").alias("_source_file"),
+                     F.col("_metadata.row_index").alias("_source_row"))
+
+
 def read_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "hosts")
 
