@@ -28,13 +28,13 @@ def listing_snapshot_history(listings: DataFrame) -> DataFrame:
     """Validity intervals of each listing's price, minimum stay, room type and host.
 
     One row per (listing, distinct ``last_scraped``); ``valid_to`` is the next
-    snapshot's time, NULL for the current one. The rows are hash-partitioned
-    by id once; both the per-snapshot reduction and the interval window reuse
-    that partitioning, so the plan has a single shuffle.
+    snapshot's time, NULL for the current one. Rows are first reduced per
+    (id, snapshot time) with map-side combining, so repeated exports of one
+    snapshot collapse before any shuffle and the interval window only sees
+    distinct snapshots.
     """
     values = ["price", "minimum_nights", "room_type", "host_id"]
-    by_id = listings.filter(F.col("id").isNotNull()).repartition("id")
-    snapshots = by_id.groupBy("id", "last_scraped").agg(
+    snapshots = listings.filter(F.col("id").isNotNull()).groupBy("id", "last_scraped").agg(
         F.max(F.struct("updated_at", *values)).alias("_s")
     )
     window = Window.partitionBy("id").orderBy("last_scraped")
