@@ -91,17 +91,23 @@ def listing_review_stats_stream(spark: SparkSession, source: str, table: str, ch
 
 
 def daily_sentiment_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           allowed_lateness: str = "1000 days", trigger: Mapping | None = None) -> StreamingQuery:
+                           allowed_lateness: str | None = None, trigger: Mapping | None = None) -> StreamingQuery:
     """Per UTC day and accepted label, review counts upserted into ``table`` as late reviews arrive.
 
-    The watermark trails the latest review time by ``allowed_lateness``:
-    reviews later than that would be dropped and days older than it leave
-    the state, which keeps the state bounded by that many days.
+    By default no review is ever dropped for lateness: the state holds one
+    row per (day, label), so it grows with the calendar, not with the review
+    volume, and a review arriving years late still updates its day. Passing
+    ``allowed_lateness`` (for example ``"1000 days"``) adds a watermark that
+    drops reviews later than that and lets older days leave the state.
     """
-    reviews = labelled(clean_reviews(review_stream(spark, source))).withWatermark("review_date", allowed_lateness)
-    counts = reviews.groupBy(F.window("review_date", "1 day").alias("_day"), "sentiment").agg(
-        F.count(F.lit(1)).alias("nb_reviews")
-    ).select(F.to_date(F.col("_day.start")).alias("day"), "sentiment", "nb_reviews")
+    reviews = labelled(clean_reviews(review_stream(spark, source)))
+    if allowed_lateness:
+        reviews = reviews.withWatermark("review_date", allowed_lateness)
+        keys = [F.window("review_date", "1 day").alias("_day"), "sentiment"]
+        counts = reviews.groupBy(*keys).agg(F.count(F.lit(1)).alias("nb_reviews")).select(
+            F.to_date(F.col("_day.start")).alias("day"), "sentiment", "nb_reviews")
+    else:
+        counts = reviews.groupBy(F.to_date("review_date").alias("day"), "sentiment").agg(F.count(F.lit(1)).alias("nb_reviews"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_changes(table, ["day", "sentiment"]))
     return _start(writer, checkpoint, trigger)
 
