@@ -18,6 +18,7 @@ ROWS = fx.REVIEWS + [
     ("10", "2022-05-01", "Ann", "late arrival", "neutral"),
     ("10", "2022-05-01", "Ann", "late arrival", "neutral"),
     ("13", "2024-02-24 00:00:00", "Bo", "fine", "positive"),
+    ("11", "2015-06-01", "Cy", "years late", "positive"),
 ]
 
 
@@ -64,6 +65,7 @@ def test_daily_counts_include_late_rows(spark):
     run_in_parts(spark, lambda src, cp: streams.daily_sentiment_stream(spark, src, table, cp))
     got = {(r.day.isoformat(), r.sentiment): r.nb_reviews for r in streams.read_upserted(spark, table).collect()}
     assert got[("2022-05-01", "neutral")] == 2
+    assert got[("2015-06-01", "positive")] == 1
     assert got[("2024-01-22", "positive")] == 2
 
 
