@@ -17,6 +17,8 @@ A record broken over two physical lines is therefore lost, by design.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,37 +54,38 @@ def repaired_fields(line: Column) -> Column:
     return F.when(F.size(first) == 1, csv_fields(first[0])).otherwise(first)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     fields = repaired_fields(F.col("line"))
-    header = F.array(*[F.lit(c) for c in REVIEW_COLUMNS])
+    header = F.array(*[F.lit(c) for c in columns])
     return lines.select(
         "file_name",
         "line_no",
         fields.alias("_fields"),
-    ).withColumn("_five", F.size("_fields") == len(REVIEW_COLUMNS)).withColumn(
+    ).withColumn("_complete", F.size("_fields") == len(columns)).withColumn(
         "_header", F.col("_fields") == header
     )
 
 
-def repair_csv(lines: DataFrame) -> DataFrame:
-    """Kept records of review export lines: one row per line with exactly five fields, header excluded.
+def repair_csv(lines: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
+    """Kept records of export lines: one row per line with exactly ``len(columns)`` fields, header excluded.
 
-    Empty fields are empty strings, never NULL.
+    ``lines`` holds (file_name, line_no, line). Empty fields are empty
+    strings, never NULL.
     """
     return (
-        _with_fields(lines)
-        .filter(F.col("_five") & ~F.col("_header"))
-        .select("file_name", "line_no", *[F.col("_fields")[i].alias(c) for i, c in enumerate(REVIEW_COLUMNS)])
+        _with_fields(lines, columns)
+        .filter(F.col("_complete") & ~F.col("_header"))
+        .select("file_name", "line_no", *[F.col("_fields")[i].alias(c) for i, c in enumerate(columns)])
     )
 
 
-def repair_report(lines: DataFrame) -> DataFrame:
-    """Per export file: lines kept (five fields, header lines included) and lines skipped."""
+def repair_report(lines: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
+    """Per export file: lines kept (complete records, header lines included) and lines skipped."""
     return (
-        _with_fields(lines)
+        _with_fields(lines, columns)
         .groupBy("file_name")
         .agg(
-            F.count_if(F.col("_five")).alias("kept"),
-            F.count_if(~F.col("_five")).alias("skipped"),
+            F.count_if(F.col("_complete")).alias("kept"),
+            F.count_if(~F.col("_complete")).alias("skipped"),
         )
     )
