@@ -87,6 +87,31 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table: str, key: str
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def write_version(spark: SparkSession, rows: DataFrame, table: str, version_column: str, version: int) -> None:
+    """Store ``rows`` as version ``version`` of a change-log table partitioned by ``version_column``.
+
+    Writing the same version again replaces only that version's partition,
+    so a replayed write is idempotent; the cost of a write is proportional to
+    the rows written, not to the table.
+    """
+    versioned = rows.withColumn(version_column, F.lit(version).cast("long"))
+    if not spark.catalog.tableExists(table):
+        versioned.write.format("parquet").partitionBy(version_column).saveAsTable(table)
+        return
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        versioned.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def read_latest(spark: SparkSession, table: str, key: str | Sequence[str], version_column: str) -> DataFrame:
+    """The current state of a change-log table: per key, the row of the highest version."""
+    latest = latest_per_key(spark.table(table), key, [version_column])
+    return latest.drop(version_column)
+
+
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """A merged table without its bucket column."""
     return spark.table(table).drop(BUCKET_COLUMN)

@@ -8,8 +8,9 @@ checkpoint resumes where it left off and processes every file exactly once:
 * appended tables use Spark's file sink, whose commit log makes each
   micro-batch's files visible exactly once;
 * running aggregates keep their state in the checkpoint and publish either
-  the complete (small) result or the changed keys, which are merged into a
-  keyed table; replaying a micro-batch rewrites the same values.
+  the complete (small) result or the changed keys, written as one version
+  of a change-log table per micro-batch (readers take the latest version of
+  each key); replaying a micro-batch rewrites the same version.
 
 ``trigger`` defaults to ``availableNow``: process what has arrived, then
 stop. Pass ``{"processingTime": "1 minute"}`` to keep a query running.
@@ -28,7 +29,7 @@ from lodgeframe.operators.marts import labelled, listing_review_stats
 from lodgeframe.operators.moon import match_counts
 from lodgeframe.schemas import REVIEWS_SCHEMA
 from lodgeframe.sources.repair import repair_csv
-from lodgeframe.sources.store import BUCKET_COLUMN, merge_latest, replace_table
+from lodgeframe.sources.store import read_latest, replace_table, write_version
 
 AVAILABLE_NOW = {"availableNow": True}
 BATCH_COLUMN = "_batch_id"
@@ -64,8 +65,15 @@ def ingest_reviews(spark: SparkSession, source: str, clean_path: str, quarantine
 
 
 def _upsert_changes(table: str, key: list[str]):
+    """Record each micro-batch's changed keys as one version of a change-log table.
+
+    The stream's update output holds the current totals of every key the
+    micro-batch changed, so the latest version of a key is its current row
+    (:func:`read_upserted`). A micro-batch writes only its changed rows, and a
+    replay after a restart rewrites the same version.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, batch.withColumn(BATCH_COLUMN, F.lit(batch_id)), table, key, [BATCH_COLUMN])
+        write_version(batch.sparkSession, batch, table, BATCH_COLUMN, batch_id)
 
     return upsert
 
@@ -82,8 +90,9 @@ def listing_review_stats_stream(spark: SparkSession, source: str, table: str, ch
     """Running per-listing review counts, upserted into ``table`` by listing id.
 
     The aggregation state (one row per listing) is kept in the checkpoint;
-    each micro-batch emits only the listings it changed, and those are merged
-    into the table's affected buckets.
+    each micro-batch emits only the listings it changed, recorded as one
+    version of the table; the current counts are the latest version per
+    listing (``read_upserted(spark, table, ["listing_id"])``).
     """
     counts = listing_review_stats(clean_reviews(review_stream(spark, source)))
     writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_changes(table, ["listing_id"]))
@@ -176,6 +185,6 @@ def repair_export_stream(spark: SparkSession, root: str, table_path: str, checkp
     return _start(writer, checkpoint, trigger)
 
 
-def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    """An upserted result table without its bookkeeping columns."""
-    return spark.table(table).drop(BUCKET_COLUMN, BATCH_COLUMN)
+def read_upserted(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
+    """The current rows of a table kept by :func:`listing_review_stats_stream` or :func:`daily_sentiment_stream`."""
+    return read_latest(spark, table, key, BATCH_COLUMN)

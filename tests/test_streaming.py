@@ -57,13 +57,13 @@ def test_listing_counts_stream_equals_batch(spark):
     table = f"live_stats_{uuid.uuid4().hex[:8]}"
     run_in_parts(spark, lambda src, cp: streams.listing_review_stats_stream(spark, src, table, cp))
     expected = marts.listing_review_stats(clean.clean_reviews(batch_reviews(spark)))
-    assert multiset(streams.read_upserted(spark, table).select(*expected.columns)) == multiset(expected)
+    assert multiset(streams.read_upserted(spark, table, ["listing_id"]).select(*expected.columns)) == multiset(expected)
 
 
 def test_daily_counts_include_late_rows(spark):
     table = f"live_daily_{uuid.uuid4().hex[:8]}"
     run_in_parts(spark, lambda src, cp: streams.daily_sentiment_stream(spark, src, table, cp))
-    got = {(r.day.isoformat(), r.sentiment): r.nb_reviews for r in streams.read_upserted(spark, table).collect()}
+    got = {(r.day.isoformat(), r.sentiment): r.nb_reviews for r in streams.read_upserted(spark, table, ["day", "sentiment"]).collect()}
     assert got[("2022-05-01", "neutral")] == 2
     assert got[("2015-06-01", "positive")] == 1
     assert got[("2024-01-22", "positive")] == 2
