@@ -18,8 +18,9 @@ CLEAN_RELATIONS = ["clean_hosts", "clean_listings", "clean_reviews", "clean_cale
 MART_RELATIONS = ["listing_metrics", "host_metrics", "sentiment_by_room_type", "sentiment_by_moon_proximity"]
 
 
-def _qualified(name: str, database: str | None) -> str:
-    return f"{database}.{name}" if database else name
+def _qualified(spark: SparkSession, name: str, database: str | None) -> str:
+    """A database-qualified name, so a temporary view of the same name never stands in for the table."""
+    return f"{database or spark.catalog.currentDatabase()}.{name}"
 
 
 def row_counts(spark: SparkSession, names: Sequence[str], qualify=lambda n: n) -> DataFrame:
@@ -58,13 +59,13 @@ def build_rental_marts(spark: SparkSession, data_dir: str, database: str | None
         "clean_calendar": raw.clean_calendar,
     }
     for name, df in cleaned.items():
-        store.replace_table(df, _qualified(name, database))
-    saved = {name: spark.table(_qualified(name, database)) for name in cleaned}
+        store.replace_table(df, _qualified(spark, name, database))
+    saved = {name: spark.table(_qualified(spark, name, database)) for name in cleaned}
     built = mart_relations(saved["clean_hosts"], saved["clean_listings"], saved["clean_reviews"],
                            saved["clean_calendar"])
     for name, df in built.items():
-        store.replace_table(df, _qualified(name, database))
-    return row_counts(spark, CLEAN_RELATIONS + MART_RELATIONS, lambda n: _qualified(n, database))
+        store.replace_table(df, _qualified(spark, name, database))
+    return row_counts(spark, CLEAN_RELATIONS + MART_RELATIONS, lambda n: _qualified(spark, n, database))
 
 
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,10 @@ def test_dashboard_and_quality_runs(spark, small_dir):
                       "sentiment_overall", "moon_period_comparison"}
     checks = {r.check for r in workflows.quality_report_job(spark, small_dir).collect()}
     assert len(checks) == 7
+
+
+def test_build_is_not_confused_by_published_views(spark, small_dir, medium_dir):
+    workflows.publish_layers(spark, medium_dir)
+    built = counts(workflows.build_rental_marts(spark, small_dir, None))
+    assert built["clean_reviews"] == batch.Raw(spark, small_dir).clean_reviews.count()
+    assert built["listing_metrics"] == batch.Raw(spark, small_dir).listing_metrics.count()
