@@ -74,9 +74,11 @@ def nearest_day_table(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _calendar_bounds(calendar: DataFrame) -> tuple[Column, Column]:
-    """First and last calendar date, as scalar subqueries."""
-    return calendar.agg(F.min("full_moon_date")).scalar(), calendar.agg(F.max("full_moon_date")).scalar()
+def _calendar_bounds(calendar: DataFrame) -> Column:
+    """First and last calendar date, as one scalar subquery of a struct (``first``, ``last``)."""
+    return calendar.agg(
+        F.struct(F.min("full_moon_date").alias("first"), F.max("full_moon_date").alias("last"))
+    ).scalar()
 
 
 def match_counts(reviews: DataFrame, calendar: DataFrame, days: int = 3) -> DataFrame:
@@ -95,13 +97,18 @@ def moon_proximity_flags(reviews: DataFrame, calendar: DataFrame, days: int = 3)
     The nearest date is the one whose midnight UTC is closest to the review
     instant, the earlier one on a tie.
     """
-    first, last = _calendar_bounds(calendar)
+    bounds = _calendar_bounds(calendar)
+    first, last = bounds.getField("first"), bounds.getField("last")
     counted = match_counts(reviews.select("listing_id", "review_date", "reviewer_name", "sentiment"), calendar, days)
     near = broadcast_if_small(nearest_day_table(calendar), MAX_BROADCAST_DAYS)
     day = F.to_date("review_date")
-    with_near = counted.withColumn("_day", day).join(near, F.col("_day") == near["day"], "left")
-    prev_date = F.when(F.col("_day") > last, last).otherwise(F.col("prev_date"))
-    next_date = F.when(F.col("_day") < first, first).otherwise(F.col("next_date"))
+    with_near = (
+        counted.withColumn("_day", day)
+        .join(near, F.col("_day") == near["day"], "left")
+        .withColumn("_prev", F.when(F.col("_day") > last, last).otherwise(F.col("prev_date")))
+        .withColumn("_next", F.when(F.col("_day") < first, first).otherwise(F.col("next_date")))
+    )
+    prev_date, next_date = F.col("_prev"), F.col("_next")
     t = F.unix_micros("review_date")
     before = t - F.unix_micros(F.to_timestamp(prev_date))
     after = F.unix_micros(F.to_timestamp(next_date)) - t
