@@ -88,6 +88,30 @@ def listing_price_changes(listings: DataFrame) -> DataFrame:
     ).select("listing_id", "changed_at", "previous_price", "price", round_half_away(change, 2).alias("change_pct"))
 
 
+def superhost_status_changes(hosts: DataFrame) -> DataFrame:
+    """Every change of a host's superhost status between consecutive snapshots.
+
+    Snapshots of a host are its rows with distinct ``updated_at`` (repeated
+    exports collapse map-side first). One row per snapshot whose status text
+    differs from the previous snapshot's, NULL counting as a value.
+    """
+    snapshots = hosts.filter(F.col("id").isNotNull()).groupBy("id", "updated_at").agg(
+        F.max(F.struct("is_superhost", "name")).alias("_s")
+    )
+    window = Window.partitionBy("id").orderBy("updated_at")
+    status = F.col("_s.is_superhost")
+    with_previous = snapshots.select(
+        F.col("id").alias("host_id"),
+        F.col("updated_at").alias("changed_at"),
+        F.lag(status).over(window).alias("previous_status"),
+        status.alias("status"),
+        F.lag("updated_at").over(window).alias("_previous_snapshot"),
+    )
+    return with_previous.filter(
+        F.col("_previous_snapshot").isNotNull() & ~F.col("status").eqNullSafe(F.col("previous_status"))
+    ).drop("_previous_snapshot")
+
+
 # Reference SQL.
 LISTING_PRICE_RANGE_SQL = """
 WITH ranked AS (
@@ -134,3 +158,18 @@ SELECT id AS listing_id, last_scraped AS changed_at, previous_price, price,
            AS change_pct
 FROM h WHERE previous_snapshot IS NOT NULL AND price IS DISTINCT FROM previous_price
 """
+
+SUPERHOST_STATUS_CHANGES_SQL = """
+WITH ranked AS (
+  SELECT id, updated_at, is_superhost,
+         row_number() OVER (PARTITION BY id, updated_at ORDER BY is_superhost DESC NULLS LAST, name DESC NULLS LAST)
+           AS _rn
+  FROM hosts WHERE id IS NOT NULL),
+h AS (
+  SELECT id, updated_at, is_superhost AS status,
+         lag(is_superhost) OVER (PARTITION BY id ORDER BY updated_at) AS previous_status,
+         lag(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS previous_snapshot
+  FROM ranked WHERE _rn = 1)
+SELECT id AS host_id, updated_at AS changed_at, previous_status, status
+FROM h WHERE previous_snapshot IS NOT NULL AND status IS DISTINCT FROM previous_status
+"""

@@ -337,6 +337,10 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.listing_price_changes(Raw(spark, data_dir).listings)
 
 
+def superhost_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.superhost_status_changes(Raw(spark, data_dir).hosts)
+
+
 def host_portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.host_portfolio_concentration(Raw(spark, data_dir).clean_listings)
 

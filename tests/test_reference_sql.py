@@ -32,6 +32,7 @@ CASES = [
     (batch.room_type_price_stats, stats.ROOM_TYPE_PRICE_STATS_SQL),
     (batch.listing_price_range, snapshots.LISTING_PRICE_RANGE_SQL),
     (batch.listing_price_changes, snapshots.LISTING_PRICE_CHANGES_SQL),
+    (batch.superhost_status_changes, snapshots.SUPERHOST_STATUS_CHANGES_SQL),
     (batch.host_portfolio_concentration, context.HOST_PORTFOLIO_CONCENTRATION_SQL),
     (batch.listing_mean_sentiment, context.LISTING_MEAN_SENTIMENT_SQL),
     (batch.host_key_uniqueness, quality.HOST_KEY_UNIQUENESS_SQL),
