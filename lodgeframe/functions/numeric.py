@@ -22,11 +22,17 @@ def round_float(col: Column, digits: int) -> Column:
     return round_half_away(col.cast("float").cast("double"), digits).cast("float")
 
 
-def ratio(numerator: Column, denominator: Column, *, min_denominator: int = 1) -> Column:
-    """``numerator / denominator`` in double, NULL unless the divisor is at least ``min_denominator``."""
-    return F.when(denominator >= F.lit(min_denominator), numerator.cast("double") / denominator.cast("double"))
-
-
 def percent(part: Column, whole: Column, digits: int = 1) -> Column:
     """``part × 100 / whole`` rounded half away from zero; NULL when ``whole`` is 0 or NULL."""
     return round_half_away(F.when(whole != 0, part.cast("double") * F.lit(100.0) / whole.cast("double")), digits)
+
+
+def ieee_divide(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` in double with IEEE results for a zero divisor (±inf, NaN for 0/0)."""
+    num = numerator.cast("double")
+    return (
+        F.when(denominator != 0, num / denominator.cast("double"))
+        .when(num > 0, F.lit(float("inf")))
+        .when(num < 0, F.lit(float("-inf")))
+        .when(num == 0, F.lit(float("nan")))
+    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeframe.functions.numeric import percent, round_float, round_half_away
+from lodgeframe.functions.numeric import ieee_divide, percent, round_float, round_half_away
 from lodgeframe.operators.clean import CLEAN_CTES
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
 
@@ -43,16 +43,23 @@ def _host_groups(hosts: DataFrame) -> DataFrame:
     return hosts.groupBy(*HOST_KEYS).agg(F.count(F.lit(1)).alias("_host_rows"))
 
 
-def listing_metrics(listings: DataFrame, hosts: DataFrame, reviews: DataFrame) -> DataFrame:
+ZERO_DIVISION_MODES = ("null", "ieee")
+
+
+def listing_metrics(listings: DataFrame, hosts: DataFrame, reviews: DataFrame,
+                    zero_division: str = "null") -> DataFrame:
     """Listing mart: each listing with its host, review counts, satisfaction and price per review.
 
     Listings without a known host or without reviews stay. Repeated listing
-    or host rows multiply review counts as the fan-out join would.
+    or host rows multiply review counts as the fan-out join would. Price per
+    review is NULL for one named review; for none it is NULL, or with
+    ``zero_division="ieee"`` the IEEE quotient (±inf, NaN for a zero price).
     """
-    return listing_metrics_from_stats(listings, hosts, listing_review_stats(reviews))
+    return listing_metrics_from_stats(listings, hosts, listing_review_stats(reviews), zero_division)
 
 
-def listing_metrics_from_stats(listings: DataFrame, hosts: DataFrame, stats: DataFrame) -> DataFrame:
+def listing_metrics_from_stats(listings: DataFrame, hosts: DataFrame, stats: DataFrame,
+                               zero_division: str = "null") -> DataFrame:
     """:func:`listing_metrics` from per-listing review counts already reduced."""
     joined = (
         listings.select("listing_id", "listing_name", "room_type", "price", "host_id")
@@ -65,28 +72,41 @@ def listing_metrics_from_stats(listings: DataFrame, hosts: DataFrame, stats: Dat
         F.sum(F.coalesce(F.col("positive_reviews"), F.lit(0)) * weight).alias("positive_reviews"),
         F.sum(F.coalesce(F.col("negative_reviews"), F.lit(0)) * weight).alias("negative_reviews"),
     )
-    return listing_measures(grouped)
+    return listing_measures(grouped, zero_division)
+
+
+def _check_mode(zero_division: str) -> None:
+    if zero_division not in ZERO_DIVISION_MODES:
+        raise ValueError(f"zero_division must be one of {ZERO_DIVISION_MODES}, got {zero_division!r}")
 
 
-def listing_measures(grouped: DataFrame) -> DataFrame:
+def listing_measures(grouped: DataFrame, zero_division: str = "null") -> DataFrame:
     """Satisfaction and price per review from the summed counts of a listing group."""
+    _check_mode(zero_division)
     n = F.col("total_reviews")
+    if zero_division == "ieee":
+        per_review = F.when(n != 1, round_float(ieee_divide(F.col("price"), n), 2))
+    else:
+        per_review = F.when(n > 1, round_float(F.col("price").cast("double") / n.cast("double"), 2))
     return grouped.select(
         *LISTING_KEYS,
         "total_reviews",
         "positive_reviews",
         "negative_reviews",
         percent(F.col("positive_reviews"), n, 1).alias("satisfaction_rate_pct"),
-        F.when(n > 1, round_float(F.col("price").cast("double") / n.cast("double"), 2)).alias("price_per_review"),
+        per_review.alias("price_per_review"),
     )
 
 
-def host_metrics(hosts: DataFrame, listings: DataFrame, reviews: DataFrame) -> DataFrame:
+def host_metrics(hosts: DataFrame, listings: DataFrame, reviews: DataFrame, zero_division: str = "null") -> DataFrame:
     """Host mart: listing count, review-weighted mean price, review counts, satisfaction, engagement, performance.
 
     The mean price is taken over the joined review rows, so a listing weighs
-    as many times as it has reviews (once when it has none).
+    as many times as it has reviews (once when it has none). The performance
+    index is NULL for one named review; for none it is NULL, or with
+    ``zero_division="ieee"`` the IEEE product (inf or NaN).
     """
+    _check_mode(zero_division)
     stats = listing_review_stats(reviews)
     per_listing = (
         listings.filter(F.col("host_id").isNotNull())
@@ -115,6 +135,12 @@ def host_metrics(hosts: DataFrame, listings: DataFrame, reviews: DataFrame) -> D
     neg = F.coalesce(F.col("_neg"), F.lit(0)) * m
     nb = F.coalesce(F.col("_nb_listings"), F.lit(0))
     mean_price = F.when(F.col("_price_weight") > 0, F.col("_price_weighted") / F.col("_price_weight"))
+    if zero_division == "ieee":
+        share = ieee_divide(pos, n).cast("float").cast("double")
+        performance = F.when(n != 1, round_half_away(mean_price * share, 2))
+    else:
+        share = (pos.cast("double") / n.cast("double")).cast("float").cast("double")
+        performance = F.when(n > 1, round_half_away(mean_price * share, 2))
     return joined.select(
         *HOST_KEYS,
         nb.alias("nb_listings"),
@@ -124,10 +150,7 @@ def host_metrics(hosts: DataFrame, listings: DataFrame, reviews: DataFrame) -> D
         neg.alias("negative_reviews"),
         percent(pos, n, 1).alias("satisfaction_rate_pct"),
         F.when(nb > 0, round_float(n.cast("double") / nb.cast("double"), 2)).alias("engagement_per_listing"),
-        F.when(
-            n > 1,
-            round_half_away(mean_price * (pos.cast("double") / n.cast("double")).cast("float").cast("double"), 2),
-        ).alias("performance_index"),
+        performance.alias("performance_index"),
     )
 
 

@@ -14,14 +14,19 @@ from lodgeframe.functions.numeric import round_half_away
 from lodgeframe.sources.store import latest_per_key
 
 
+# How snapshots of one id are ordered, latest last.
+LISTING_SNAPSHOT_ORDER = ["last_scraped", "updated_at"]
+HOST_SNAPSHOT_ORDER = ["updated_at"]
+
+
 def current_listings(listings: DataFrame) -> DataFrame:
     """The latest snapshot of every listing id: latest ``last_scraped``, then latest ``updated_at``."""
-    return latest_per_key(listings, "id", ["last_scraped", "updated_at"])
+    return latest_per_key(listings, "id", LISTING_SNAPSHOT_ORDER)
 
 
 def current_hosts(hosts: DataFrame) -> DataFrame:
     """The latest snapshot of every host id by ``updated_at``."""
-    return latest_per_key(hosts, "id", ["updated_at"])
+    return latest_per_key(hosts, "id", HOST_SNAPSHOT_ORDER)
 
 
 def listing_snapshot_history(listings: DataFrame) -> DataFrame:

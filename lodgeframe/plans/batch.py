@@ -309,7 +309,7 @@ def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = Raw(spark, data_dir).listings
     table = unique_table_name("current_listings")
     for _ in range(2):
-        store.merge_latest(spark, listings, table, "id", ["last_scraped", "updated_at"])
+        store.merge_latest(spark, listings, table, "id", snapshots.LISTING_SNAPSHOT_ORDER)
     return store.read_merged(spark, table)
 
 
@@ -318,7 +318,7 @@ def upsert_current_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     hosts = Raw(spark, data_dir).hosts
     table = unique_table_name("current_hosts")
     for _ in range(2):
-        store.merge_latest(spark, hosts, table, "id", ["updated_at"])
+        store.merge_latest(spark, hosts, table, "id", snapshots.HOST_SNAPSHOT_ORDER)
     return store.read_merged(spark, table)
 
 

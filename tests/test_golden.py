@@ -109,3 +109,15 @@ def test_quality_checks(layers):
     assert len(checks) == 14
     failing = [(r.relation, r.column, r.check, r.failures) for r in checks if not r.passed]
     assert failing == [("host_metrics", "is_superhost", "not_null", 1)]
+
+
+def test_ieee_zero_division(layers):
+    import math
+
+    lm = marts.listing_metrics(layers["listings"], layers["hosts"], layers["reviews"], zero_division="ieee")
+    got = {r.listing_id: r.price_per_review for r in lm.collect()}
+    assert got[10] == 50.0 and got[12] is None and got[14] == 30.0
+    assert math.isinf(got[11]) and math.isinf(got[13])
+    hm = marts.host_metrics(layers["hosts"], layers["listings"], layers["reviews"], zero_division="ieee")
+    perf = {r.host_id: r.performance_index for r in hm.collect()}
+    assert perf[1] == 127.5 and perf[2] is None and math.isnan(perf[3]) and perf[4] is None
