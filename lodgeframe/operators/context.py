@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgeframe.functions.numeric import round_half_away
 from lodgeframe.operators.clean import CLEAN_CTES
 from lodgeframe.operators.marts import HOST_METRICS_SQL, labelled, with_share
+from lodgeframe.operators.stats import percentile_disc
 
 # Score of each accepted label when averaging sentiment.
 SENTIMENT_SCORES = {"positive": 1.0, "neutral": 0.0, "negative": -1.0}
@@ -146,6 +147,28 @@ def host_portfolio_concentration(listings: DataFrame) -> DataFrame:
     ).orderBy(F.desc("portfolio_size"))
 
 
+def listing_activation_lag(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Days from a listing's creation to its first review, per room type.
+
+    A listing is a (listing id, room type) of the clean listings, created at
+    its earliest ``created_at``; its first review is the earliest clean review
+    of that id. Per room type: listings, listings with a review, the lower
+    median and the mean of the days to the first review (calendar days in
+    UTC). Reviews are reduced to one row per listing before the join.
+    """
+    first = reviews.groupBy("listing_id").agg(F.min("review_date").alias("_first_review"))
+    per_listing = listings.groupBy("listing_id", "room_type").agg(F.min("created_at").alias("_created"))
+    lagged = per_listing.join(first, "listing_id", "left").withColumn(
+        "_lag", F.datediff(F.to_date("_first_review"), F.to_date("_created"))
+    )
+    return lagged.groupBy("room_type").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("_first_review").alias("reviewed_listings"),
+        percentile_disc("_lag", 0.5).cast("int").alias("median_days_to_first_review"),
+        F.avg("_lag").alias("mean_days_to_first_review"),
+    )
+
+
 # Reference SQL.
 REVIEWS_WITH_CONTEXT_SQL = f"""
 WITH {CLEAN_CTES}
@@ -198,3 +221,22 @@ SELECT portfolio_size, hosts, listings,
            AS cumulative_listing_pct
 FROM sizes ORDER BY portfolio_size DESC
 """
+
+LISTING_ACTIVATION_LAG_SQL = f"""
+WITH {CLEAN_CTES},
+first AS (SELECT listing_id, MIN(review_date) AS first_review FROM clean_reviews GROUP BY listing_id),
+per_listing AS (SELECT listing_id, room_type, MIN(created_at) AS created FROM clean_listings GROUP BY ALL),
+lagged AS (
+  SELECT p.room_type, f.first_review,
+         date_diff('day', CAST(p.created AS DATE), CAST(f.first_review AS DATE)) AS lag
+  FROM per_listing p LEFT JOIN first f ON p.listing_id = f.listing_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY room_type ORDER BY lag) AS pos,
+         COUNT(lag) OVER (PARTITION BY room_type) AS n
+  FROM lagged)
+SELECT room_type, COUNT(*) AS listings, COUNT(first_review) AS reviewed_listings,
+       CAST(MIN(lag) FILTER (WHERE lag IS NOT NULL AND pos = CAST(ceil(n / 2.0) AS BIGINT)) AS INTEGER)
+           AS median_days_to_first_review,
+       AVG(lag) AS mean_days_to_first_review
+FROM ranked GROUP BY room_type
+"""

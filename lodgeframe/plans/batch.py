@@ -337,6 +337,11 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.listing_price_changes(Raw(spark, data_dir).listings)
 
 
+def listing_activation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return context.listing_activation_lag(raw.clean_listings, raw.clean_reviews)
+
+
 def superhost_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.superhost_status_changes(Raw(spark, data_dir).hosts)
 

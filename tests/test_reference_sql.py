@@ -33,6 +33,7 @@ CASES = [
     (batch.listing_price_range, snapshots.LISTING_PRICE_RANGE_SQL),
     (batch.listing_price_changes, snapshots.LISTING_PRICE_CHANGES_SQL),
     (batch.superhost_status_changes, snapshots.SUPERHOST_STATUS_CHANGES_SQL),
+    (batch.listing_activation_lag, context.LISTING_ACTIVATION_LAG_SQL),
     (batch.host_portfolio_concentration, context.HOST_PORTFOLIO_CONCENTRATION_SQL),
     (batch.listing_mean_sentiment, context.LISTING_MEAN_SENTIMENT_SQL),
     (batch.host_key_uniqueness, quality.HOST_KEY_UNIQUENESS_SQL),
