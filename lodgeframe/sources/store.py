@@ -106,10 +106,39 @@ def write_version(spark: SparkSession, rows: DataFrame, table: str, version_colu
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _full_versions_table(table: str) -> str:
+    return f"{table}__full_versions"
+
+
+def compact_versions(spark: SparkSession, table: str, key: str | Sequence[str], version_column: str,
+                     version: int) -> None:
+    """Rewrite version ``version`` of a change-log table as the full current state.
+
+    Readers then start from that version and skip every older one (partition
+    pruning), so reads stay proportional to the state plus the changes since
+    the last compaction. Older versions stay on disk for a retention job to
+    remove. The state is checkpointed before the overwrite; repeating a
+    compaction gives the same version, and a compaction that stops before it
+    is recorded only leaves readers starting from an older full version.
+    """
+    state = read_latest(spark, table, key, version_column).checkpoint(eager=True)
+    write_version(spark, state, table, version_column, version)
+    marker = spark.createDataFrame([(True,)], "full boolean")
+    write_version(spark, marker, _full_versions_table(table), version_column, version)
+
+
 def read_latest(spark: SparkSession, table: str, key: str | Sequence[str], version_column: str) -> DataFrame:
-    """The current state of a change-log table: per key, the row of the highest version."""
-    latest = latest_per_key(spark.table(table), key, [version_column])
-    return latest.drop(version_column)
+    """The current state of a change-log table: per key, the row of the highest version.
+
+    Versions older than the latest full (compacted) version are not read.
+    """
+    rows = spark.table(table)
+    markers = _full_versions_table(table)
+    if spark.catalog.tableExists(markers):
+        start = spark.table(markers).agg(F.max(version_column)).first()[0]
+        if start is not None:
+            rows = rows.filter(F.col(version_column) >= F.lit(start))
+    return latest_per_key(rows, key, [version_column]).drop(version_column)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:

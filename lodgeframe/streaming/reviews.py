@@ -29,7 +29,7 @@ from lodgeframe.operators.marts import labelled, listing_review_stats
 from lodgeframe.operators.moon import match_counts
 from lodgeframe.schemas import REVIEWS_SCHEMA
 from lodgeframe.sources.repair import repair_csv
-from lodgeframe.sources.store import read_latest, replace_table, write_version
+from lodgeframe.sources.store import compact_versions, read_latest, replace_table, write_version
 
 AVAILABLE_NOW = {"availableNow": True}
 BATCH_COLUMN = "_batch_id"
@@ -64,16 +64,24 @@ def ingest_reviews(spark: SparkSession, source: str, clean_path: str, quarantine
     ]
 
 
-def _upsert_changes(table: str, key: list[str]):
+COMPACT_EVERY = 50
+
+
+def _upsert_changes(table: str, key: list[str], compact_every: int = COMPACT_EVERY):
     """Record each micro-batch's changed keys as one version of a change-log table.
 
     The stream's update output holds the current totals of every key the
     micro-batch changed, so the latest version of a key is its current row
     (:func:`read_upserted`). A micro-batch writes only its changed rows, and a
-    replay after a restart rewrites the same version.
+    replay after a restart rewrites the same version. Every ``compact_every``
+    micro-batches the version is rewritten as the full state, and readers
+    start from there.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.sparkSession, batch, table, BATCH_COLUMN, batch_id)
+        spark = batch.sparkSession
+        write_version(spark, batch, table, BATCH_COLUMN, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact_versions(spark, table, key, BATCH_COLUMN, batch_id)
 
     return upsert
 

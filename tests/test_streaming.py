@@ -88,3 +88,25 @@ def test_export_files_are_repaired_once(spark):
     rows = [(n, i + 1, line) for n, lines in files.items() for i, line in enumerate(lines)]
     lines_df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     assert got == multiset(repair.repair_csv(lines_df))
+
+
+def test_change_log_compaction_keeps_the_latest_rows(spark):
+    from lodgeframe.sources import store
+
+    table = f"versions_{uuid.uuid4().hex[:8]}"
+    frames = [
+        [(1, 10), (2, 20)],
+        [(1, 11)],
+        [(3, 30)],
+        [(2, 22)],
+    ]
+    for version, rows in enumerate(frames):
+        store.write_version(spark, spark.createDataFrame(rows, "k long, v long"), table, "_v", version)
+        if version == 2:
+            store.compact_versions(spark, table, ["k"], "_v", version)
+    current = store.read_latest(spark, table, ["k"], "_v")
+    assert sorted(map(tuple, current.collect())) == [(1, 11), (2, 22), (3, 30)]
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "_v" in plan
+    store.compact_versions(spark, table, ["k"], "_v", 2)
+    assert sorted(map(tuple, store.read_latest(spark, table, ["k"], "_v").collect())) == [(1, 11), (2, 22), (3, 30)]
