@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeframe.operators import marts, moon, quality, reports
+from lodgeframe.operators import clean, marts, moon, quality, reports
 from lodgeframe.plans.batch import Raw
 from lodgeframe.session import new_work_path
 from lodgeframe.sources import csv_io, repair, store
@@ -43,6 +43,17 @@ def mart_relations(hosts: DataFrame, listings: DataFrame, reviews: DataFrame,
     }
 
 
+def layers(hosts: DataFrame, listings: DataFrame, reviews: DataFrame, calendar: DataFrame) -> dict[str, DataFrame]:
+    """The four cleaned relations and four marts, by name, from raw DataFrames (lazy)."""
+    cleaned = {
+        "clean_hosts": clean.clean_hosts(hosts),
+        "clean_listings": clean.clean_listings(listings),
+        "clean_reviews": clean.clean_reviews(reviews),
+        "clean_calendar": clean.clean_calendar(calendar),
+    }
+    return {**cleaned, **mart_relations(*cleaned.values())}
+
+
 def build_rental_marts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Batch build: raw exports to four saved cleaned tables and four saved marts.
 

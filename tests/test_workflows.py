@@ -54,3 +54,10 @@ def test_build_is_not_confused_by_published_views(spark, small_dir, medium_dir):
     built = counts(workflows.build_rental_marts(spark, small_dir, None))
     assert built["clean_reviews"] == batch.Raw(spark, small_dir).clean_reviews.count()
     assert built["listing_metrics"] == batch.Raw(spark, small_dir).listing_metrics.count()
+
+
+def test_layers_from_dataframes(spark, small_dir):
+    raw = batch.Raw(spark, small_dir)
+    built = workflows.layers(raw.hosts, raw.listings, raw.reviews, raw.calendar)
+    assert set(built) == set(workflows.CLEAN_RELATIONS + workflows.MART_RELATIONS)
+    assert built["host_metrics"].count() == raw.host_metrics.count()
