@@ -106,8 +106,13 @@ def host_metrics(hosts: DataFrame, listings: DataFrame, reviews: DataFrame, zero
     index is NULL for one named review; for none it is NULL, or with
     ``zero_division="ieee"`` the IEEE product (inf or NaN).
     """
+    return host_metrics_from_stats(hosts, listings, listing_review_stats(reviews), zero_division)
+
+
+def host_metrics_from_stats(hosts: DataFrame, listings: DataFrame, stats: DataFrame,
+                            zero_division: str = "null") -> DataFrame:
+    """:func:`host_metrics` from per-listing review counts already reduced (with ``review_rows``)."""
     _check_mode(zero_division)
-    stats = listing_review_stats(reviews)
     per_listing = (
         listings.filter(F.col("host_id").isNotNull())
         .select("host_id", "listing_id", "price")

@@ -243,9 +243,13 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen mart checks. Per-listing review counts feed both the listing and the host
+    mart, so they are computed once and checkpointed (listing-sized) instead of once per mart."""
     raw = Raw(spark, data_dir)
-    return quality.check_marts(raw.listing_metrics, raw.host_metrics, raw.sentiment_by_room_type,
-                               raw.sentiment_by_moon_proximity)
+    stats = marts.listing_review_stats(raw.clean_reviews).checkpoint(eager=True)
+    listing_mart = marts.listing_metrics_from_stats(raw.clean_listings, raw.clean_hosts, stats)
+    host_mart = marts.host_metrics_from_stats(raw.clean_hosts, raw.clean_listings, stats)
+    return quality.check_marts(listing_mart, host_mart, raw.sentiment_by_room_type, raw.sentiment_by_moon_proximity)
 
 
 # Statistics, sketches and samples.

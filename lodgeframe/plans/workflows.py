@@ -233,11 +233,13 @@ def loaded_row_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One refresh with the default filter. The two large marts are checkpointed to the
-    shared folder once, so the seven panels read them instead of rebuilding them."""
+    """One refresh with the default filter. Per-listing review counts and the two large marts
+    are checkpointed to the shared folder once, so the seven panels read them instead of
+    rebuilding them from the reviews."""
     raw = Raw(spark, data_dir)
-    listing_mart = raw.listing_metrics.checkpoint(eager=True)
-    host_mart = raw.host_metrics.checkpoint(eager=True)
+    stats = marts.listing_review_stats(raw.clean_reviews).checkpoint(eager=True)
+    listing_mart = marts.listing_metrics_from_stats(raw.clean_listings, raw.clean_hosts, stats).checkpoint(eager=True)
+    host_mart = marts.host_metrics_from_stats(raw.clean_hosts, raw.clean_listings, stats).checkpoint(eager=True)
     return dashboard_refresh(listing_mart, host_mart, raw.sentiment_by_room_type, raw.sentiment_by_moon_proximity)
 
 
