@@ -39,13 +39,16 @@ def load_csv(spark: SparkSession, path: str, column_types: Mapping[str, T.DataTy
 
     Inference reads the data once (``sampling_ratio`` of it); the files are
     then read with the inferred schema patched by the declared types, so a
-    declared column is never inferred wrongly from odd values. Empty fields
-    are NULL.
+    declared column is never inferred wrongly from odd values. When every
+    column of the header is declared, inference is skipped. Empty fields are
+    NULL.
     """
-    inferred = _reader(spark).option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path).schema
-    fields = [
-        T.StructField(f.name, column_types.get(f.name, f.dataType), True) for f in inferred.fields
-    ]
+    header = _reader(spark).csv(path).columns
+    if all(name in column_types for name in header):
+        fields = [T.StructField(name, column_types[name], True) for name in header]
+    else:
+        inferred = _reader(spark).option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path)
+        fields = [T.StructField(f.name, column_types.get(f.name, f.dataType), True) for f in inferred.schema.fields]
     return _reader(spark).schema(T.StructType(fields)).option("mode", "FAILFAST").csv(path)
 
 

@@ -70,3 +70,12 @@ def test_typed_load_with_overrides(spark):
     rows = df.orderBy("id").collect()
     assert rows[0].name == 'Flat, "sunny"' and rows[0].host_since is None
     assert rows[1].name is None and rows[1].host_id is None
+
+
+def test_fully_declared_load_skips_inference(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(folder, "x.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("a,b\n1,x\n2,\n")
+    df = csv_io.load_csv(spark, folder, {"a": T.StringType(), "b": T.StringType()})
+    assert [f.dataType for f in df.schema.fields] == [T.StringType(), T.StringType()]
+    assert [tuple(r) for r in df.orderBy("a").collect()] == [("1", "x"), ("2", None)]
