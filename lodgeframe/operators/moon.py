@@ -87,7 +87,8 @@ def match_counts(reviews: DataFrame, calendar: DataFrame, days: int = 3) -> Data
     day = F.to_date("review_date")
     at_midnight = F.col("review_date") == F.to_timestamp(day)
     joined = reviews.withColumn("_day", day).join(lookup, F.col("_day") == lookup["day"], "left")
-    matches = F.coalesce(F.col("cover"), F.lit(0)) + F.when(at_midnight, F.coalesce(F.col("edge"), F.lit(0))).otherwise(0)
+    edge = F.when(at_midnight, F.coalesce(F.col("edge"), F.lit(0))).otherwise(0)
+    matches = F.coalesce(F.col("cover"), F.lit(0)) + edge
     return joined.withColumn("matches", matches.cast("bigint")).drop("_day", "day", "cover", "edge")
 
 

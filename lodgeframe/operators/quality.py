@@ -230,7 +230,10 @@ def column_completeness(table_name: str, df: DataFrame) -> DataFrame:
 
 def column_completeness_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`column_completeness` of several raw tables, in table then column order."""
-    parts = [column_completeness(name, df).withColumn("_table", F.lit(i)) for i, (name, df) in enumerate(tables.items())]
+    parts = [
+        column_completeness(name, df).withColumn("_table", F.lit(i))
+        for i, (name, df) in enumerate(tables.items())
+    ]
     return (
         reduce(DataFrame.unionByName, parts)
         .orderBy("_table", "position")
@@ -361,7 +364,8 @@ def _check_marts_sql() -> str:
     ]
     failure = {
         "not_null": "SELECT COUNT(*) FROM ({sql}) t WHERE {c} IS NULL",
-        "unique": "SELECT COUNT(*) FROM (SELECT {c} FROM ({sql}) t WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1)",
+        "unique": "SELECT COUNT(*) FROM (SELECT {c} FROM ({sql}) t WHERE {c} IS NOT NULL "
+                  "GROUP BY {c} HAVING COUNT(*) > 1)",
         "accepted_values": "SELECT COUNT(DISTINCT {c}) FROM ({sql}) t "
                            "WHERE {c} IS NOT NULL AND {c} NOT IN ('positive', 'negative', 'neutral')",
     }

@@ -86,7 +86,8 @@ def listing_price_changes(listings: DataFrame) -> DataFrame:
     )
     change = F.when(
         F.col("previous_price") != 0,
-        (F.col("price") - F.col("previous_price")).cast("double") * F.lit(100.0) / F.col("previous_price").cast("double"),
+        (F.col("price") - F.col("previous_price")).cast("double") * F.lit(100.0)
+        / F.col("previous_price").cast("double"),
     )
     return with_previous.filter(
         F.col("_previous_snapshot").isNotNull() & ~F.col("price").eqNullSafe(F.col("previous_price"))

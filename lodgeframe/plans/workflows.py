@@ -1,4 +1,5 @@
-"""End-to-end jobs: build and publish the layers, load a review export, refresh the dashboard, run the quality report."""
+"""End-to-end jobs: build and publish the layers, load a review export, refresh the dashboard,
+run the quality report."""
 
 from __future__ import annotations
 

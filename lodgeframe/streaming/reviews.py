@@ -124,7 +124,8 @@ def daily_sentiment_stream(spark: SparkSession, source: str, table: str, checkpo
         counts = reviews.groupBy(*keys).agg(F.count(F.lit(1)).alias("nb_reviews")).select(
             F.to_date(F.col("_day.start")).alias("day"), "sentiment", "nb_reviews")
     else:
-        counts = reviews.groupBy(F.to_date("review_date").alias("day"), "sentiment").agg(F.count(F.lit(1)).alias("nb_reviews"))
+        counts = reviews.groupBy(F.to_date("review_date").alias("day"), "sentiment").agg(
+            F.count(F.lit(1)).alias("nb_reviews"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_changes(table, ["day", "sentiment"]))
     return _start(writer, checkpoint, trigger)
 
