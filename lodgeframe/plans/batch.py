@@ -281,12 +281,18 @@ def sample_reviews_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Context, trends and scores.
+def _saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Create or replace the named table (in the current database) from ``df`` and read it back."""
+    qualified = f"{spark.catalog.currentDatabase()}.{name}"
+    store.replace_table(df, qualified)
+    return spark.table(qualified)
+
+
 def reviews_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide review fact table, written as a table and read back."""
+    """The wide review fact table, saved as the ``reviews_with_context`` table and read back."""
     raw = Raw(spark, data_dir)
-    path = new_work_path(spark, "reviews_with_context")
-    store.write_table(context.reviews_with_context(raw.clean_reviews, raw.clean_listings, raw.clean_hosts), path)
-    return spark.read.parquet(path)
+    wide = context.reviews_with_context(raw.clean_reviews, raw.clean_listings, raw.clean_hosts)
+    return _saved(spark, wide, "reviews_with_context")
 
 
 def sentiment_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,10 +333,8 @@ def upsert_current_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validity history of listings, written as a table and read back."""
-    path = new_work_path(spark, "listing_snapshot_history")
-    store.write_table(snapshots.listing_snapshot_history(Raw(spark, data_dir).listings), path)
-    return spark.read.parquet(path)
+    """The validity history of listings, saved as the ``listing_snapshot_history`` table and read back."""
+    return _saved(spark, snapshots.listing_snapshot_history(Raw(spark, data_dir).listings), "listing_snapshot_history")
 
 
 def listing_price_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Saved tables: write, replace, count, and merge by key.
+"""Saved tables: replace, count, merge by key, and versioned change logs.
 
 Named tables live in the session catalog, so where their files go is the
 cluster's warehouse setting and replacing one is the catalog's job. Merges
@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 BUCKET_COLUMN = "_bucket"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as Parquet to a new folder; fails if something is already there."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def replace_table(df: DataFrame, name: str) -> None:
     """Create or fully replace the named table from ``df``; reruns never append."""
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
