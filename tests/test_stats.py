@@ -44,6 +44,10 @@ def test_approx_distinct_within_bounds(spark, medium_dir):
     err = (j.approx_reviewers - j.c).abs() / j.c.clip(lower=1)
     assert len(j) == exact.count()
     assert (err <= 0.2).all() and (err <= 0.05).mean() >= 0.95
+    sketch = stats.approx_distinct_reviewers_per_listing(reviews, method="sketch")
+    k = exact.join(sketch, "listing_id").toPandas()
+    sketch_err = (k.approx_reviewers - k.c).abs() / k.c.clip(lower=1)
+    assert (sketch_err <= 0.2).all() and (sketch_err <= 0.05).mean() >= 0.95
 
 
 def test_approx_quantiles_rank_error(spark, medium_dir):
