@@ -51,16 +51,17 @@ class HammingIndex:
         self.prints = prints
         cuts = np.linspace(0, 64, RADIUS + 2).astype(int)
         self.blocks = [(np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(cuts[:-1], cuts[1:])]
-        self.tables = [[np.flatnonzero((prints >> shift) & mask == value) for value in range(int(mask) + 1)]
+        self.tables = [np.arange(int(mask) + 1, dtype=np.uint64)[:, None] == ((prints >> shift) & mask)
                        for shift, mask in self.blocks]
 
-    def near(self, own: np.uint64) -> np.ndarray:
-        """Numbers of all fingerprints within the radius."""
-        hit = np.zeros(len(self.prints), dtype=bool)
+    def near(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs within the radius: numbers into ``own`` and into the index."""
+        hit = np.zeros((len(own), len(self.prints)), dtype=bool)
         for (shift, mask), table in zip(self.blocks, self.tables):
-            hit[table[int((own >> shift) & mask)]] = True
-        found = np.flatnonzero(hit)
-        return found[np.bitwise_count(self.prints[found] ^ own) <= RADIUS]
+            hit |= table[((own >> shift) & mask).astype(np.int64)]
+        a, b = np.nonzero(hit)
+        close = np.bitwise_count(own[a] ^ self.prints[b]) <= RADIUS
+        return a[close], b[close]
 
 
 class ItemIndex:
@@ -85,7 +86,10 @@ class ItemIndex:
         shared = self.marks[(grams >> np.uint64(44)).astype(np.int64)]
         if not shared.any():
             return {}
-        shared[shared] = np.isin(grams[shared], self.known)
+        maybe = grams[shared]
+        shared[shared] = self.known[np.minimum(np.searchsorted(self.known, maybe), len(self.known) - 1)] == maybe
+        if not shared.any():
+            return {}
         before = np.concatenate([[0], np.cumsum(shared)])
         best: dict[int, tuple[float, int, int]] = {}
         for n, index in self.prints.items():
@@ -94,12 +98,14 @@ class ItemIndex:
             starts = np.flatnonzero(before[length:] - before[:-length] >= least - 1e-9)
             if not len(starts):
                 continue
-            for start, own in zip(starts.tolist(), fingerprints(grams, starts, length)):
-                for number in index.near(own):
-                    found = weighted_similarity(grams[start: start + length], self.grams[n][number])
-                    item = self.ids[n][number]
-                    if found >= similarity and found > best.get(item, (0.0,))[0]:
-                        best[item] = (found, start, length + SHINGLE_WORDS - 1)
+            windows, numbers = index.near(fingerprints(grams, starts, length))
+            for start, number in zip(starts[windows].tolist(), numbers.tolist()):
+                item = self.ids[n][number]
+                if best.get(item, (0.0,))[0] == 1:
+                    continue
+                found = weighted_similarity(grams[start: start + length], self.grams[n][number])
+                if found >= similarity and found > best.get(item, (0.0,))[0]:
+                    best[item] = (found, start, length + SHINGLE_WORDS - 1)
         return best
 
 

@@ -57,11 +57,10 @@ class Words:
             code = (low[:-2] << np.uint32(16)) | (low[1:-1] << np.uint32(8)) | low[2:]
             grams[:-2] = (code * np.uint32(2654435761)) >> np.uint32(32 - _FEATURE_BITS)
         # A word's last two bytes, and what lies between words, begin no n-gram of the word.
-        inside = np.zeros(len(data) + 1, dtype=np.int32)
-        long = end - first > 2
-        np.add.at(inside, first[long], 1)
-        np.add.at(inside, end[long] - 2, -1)
-        grams[np.cumsum(inside[:-1]) == 0] = _NO_FEATURE
+        between = WHITE_SPACE[data]
+        between[end - 1] = True
+        between[np.maximum(end - 2, first)] = True
+        grams[between] = _NO_FEATURE
         return cls(features, grams, first, np.searchsorted(first, starts))
 
     def evidence(self, weights: np.ndarray) -> np.ndarray:
@@ -74,31 +73,34 @@ class Words:
         return out
 
 
-def forward_backward(evidence: np.ndarray, there: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities (sequences x words x languages) and expected transition counts.
+def forward_backward(evidence: np.ndarray, there: np.ndarray, transitions: np.ndarray,
+                     count: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities (sequences x words x languages) and, if asked for, expected transition counts.
 
     ``there`` marks the words of each sequence; absent ones come last.
     """
     size, steps, kinds = evidence.shape
     scores = np.exp(evidence - evidence.max(axis=2, keepdims=True))
-    move = np.exp(transitions - transitions.max())
+    move = np.exp(transitions - transitions.max()).astype(scores.dtype)
     forward = np.empty_like(scores)
     backward = np.ones_like(scores)
+    ones = np.ones((kinds, kinds), dtype=scores.dtype)  # a product with it sums over the languages, faster than sum()
     now = scores[:, 0]
-    forward[:, 0] = now / now.sum(axis=1, keepdims=True)
+    forward[:, 0] = now / (now @ ones)
     for t in range(1, steps):
         now = (forward[:, t - 1] @ move) * scores[:, t]
-        forward[:, t] = now / now.sum(axis=1, keepdims=True)
+        forward[:, t] = now / (now @ ones)
     counts = np.zeros((kinds, kinds))
     for t in range(steps - 2, -1, -1):
         later = scores[:, t + 1] * backward[:, t + 1]
         now = later @ move.T
         ahead = there[:, t + 1, None]
-        backward[:, t] = np.where(ahead, now / now.sum(axis=1, keepdims=True), 1)
-        total = (forward[:, t] * now).sum(axis=1, keepdims=True)
-        counts += (forward[:, t] * ahead / total).T @ later * move
+        backward[:, t] = np.where(ahead, now / (now @ ones), 1)
+        if count:
+            total = (forward[:, t] * now) @ ones
+            counts += (forward[:, t] * ahead / total).T @ later * move
     both = forward * backward
-    return both / both.sum(axis=2, keepdims=True), counts
+    return both / (both @ ones), counts
 
 
 def _sequences(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,7 +224,7 @@ def _fit(languages: tuple[str, ...], texts: list[str], labels: np.ndarray, round
             evidence = np.zeros((*numbers.shape, kinds), dtype=np.float32)
             evidence[there] = (np.add.reduceat(weights[grams], np.cumsum(spans) - spans, axis=0)
                                + weights[words.features[own]].sum(axis=1))
-            chances, counts = forward_backward(evidence, there, transitions)
+            chances, counts = forward_backward(evidence, there, transitions, count=True)
             miss = np.eye(kinds)[truth[there]] - chances[there]
             keys = np.concatenate([words.features[own].ravel(), grams])
             gains = np.concatenate([np.repeat(miss, words.features.shape[1], axis=0), np.repeat(miss, spans, axis=0)])

@@ -1,61 +1,101 @@
 """Token ids of whole texts, for use inside Spark tasks.
 
-The byte-level tokenizer never joins characters across a single space between
-two words, so a text can be encoded word by word and each word only once per
-worker. Texts where that does not hold (runs of white space, special tokens)
-are encoded whole. The ids are those of encoding every text in one piece.
+The byte-level tokenizer never joins characters across a single space or line
+feed between two words, so a text can be encoded word by word and each word only
+once per worker. Texts where that does not hold (other or repeated white space,
+special tokens) are encoded whole. The ids are those of encoding every text in one piece.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# What a tokenizer or Python may count as white space, other than the space itself.
-_WHITE_SPACE = [chr(c) for c in (*range(0x09, 0x0E), *range(0x1C, 0x20), 0x85, 0xA0, 0x1680,
+# White space other than the space and the line feed.
+_OTHER_SPACE = [chr(c) for c in (0x09, 0x0B, 0x0C, 0x0D, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680,
                                  *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
+_SPACE_BYTE = "\u0120"  # how a byte-level vocabulary writes the space
+
 
 class WordMemoEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``max_words`` words."""
 
-    def __init__(self, path: str, max_words: int = 400_000) -> None:
+    def __init__(self, path: str, max_words: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole_with = [*special, *_OTHER_SPACE, "\0"]
         self.max_words = max_words
-        self.known: dict[str, bytes] = {}
+        self.new_line = self._whole("\n")
+        self.known = {"\n": self.new_line}
+        self.begins_with_space = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.begins_with_space[[number for token, number in self.tokenizer.get_vocab().items() if token[0] == _SPACE_BYTE]] = True
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_apart(self, words: list[str]) -> None:
+        """Encode distinct words in two long texts and cut the ids where words begin."""
+        spaced, plain = [w for w in words if w[0] == " "], [w for w in words if w[0] != " "]
+        ids = self._whole("".join(spaced))
+        begins = 4 * np.flatnonzero(self.begins_with_space[np.frombuffer(ids, dtype="<u4")])
+        cuts = [*begins.tolist(), len(ids)]
+        self.known.update(zip(spaced, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
+        ids = self._whole("\n".join(plain))
+        ends = 4 * np.flatnonzero(np.frombuffer(ids, dtype="<u4") == np.frombuffer(self.new_line, dtype="<u4")[0])
+        cuts = [-4, *ends.tolist(), len(ids)]
+        self.known.update(zip(plain, (ids[a + 4: b] for a, b in zip(cuts[:-1], cuts[1:]))))
 
-    def _splits_at_spaces(self, text: str) -> bool:
-        if "  " in text or text[0] == " " or text[-1] == " " or any(s in text for s in self.special):
-            return False
-        return not any(c in text and (c + " " in text or " " + c in text) for c in _WHITE_SPACE)
+    def _learn(self, words: set[str]) -> None:
+        """Remember new words; punctuation after a letter or digit is always a token run of its own."""
+        known, new, ending = self.known, set(), []
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            if len(stem) < len(word) and stem and stem[-1].isalnum():
+                tail = word[len(stem):]
+                ending.append((word, stem, tail))
+                new.update(part for part in (stem, tail) if part not in known)
+            else:
+                new.add(word)
+        self._encode_apart(list(new))
+        for word, stem, tail in ending:
+            known[word] = known[stem] + known[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, four bytes an id."""
         known = self.known
         if len(known) > self.max_words:
             known.clear()
-        words: list[list[str] | None] = []
+            known["\n"] = self.new_line
+        split, found, missing = [], [], set()
         for text in texts:
-            if not text or not self._splits_at_spaces(text):
-                words.append(None)
+            if any(c in text for c in self.whole_with):
+                split.append(None)
+                found.append(None)
                 continue
-            first, *rest = text.split(" ")
-            words.append(["\n" + first, *rest])  # the first word has no space before it
-        missing = list({w for own in words if own for w in own if w not in known})
+            # Words keep the space before them; a line feed is a word. An empty word, or a space
+            # alone, shows white space next to white space or at an end of the text.
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+            own = list(map(known.get, words))
+            if None in own:
+                new = {word for word, ids in zip(words, own) if ids is None}
+                own = None
+                if "" in new or " " in new:
+                    words = None
+                else:
+                    missing |= new
+            split.append(words)
+            found.append(own)
         if missing:
-            # A memo key that starts with a line feed is a text's first word; no other key starts with white space.
-            plain = [w[1:] if w[0] == "\n" else " " + w for w in missing]
-            known.update(zip(missing, self._ids(plain)))
-        return [b"".join(map(known.__getitem__, own)) if own else self._ids([text])[0] if text else b""
-                for text, own in zip(texts, words)]
+            self._learn(missing)
+        return [b"".join(own or map(known.__getitem__, words)) if words else self._whole(text) if text else b""
+                for text, words, own in zip(texts, split, found)]
 
 
 @lru_cache(maxsize=1)
