@@ -56,26 +56,26 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     nodes = sets.filter((F.col("n") > 0) & F.col("doc_id").isNotNull()).groupBy(*signature).agg(F.min("doc_id").alias("node"))
     postings = (sets.join(nodes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
                 .select("doc_id", "n", F.posexplode("first").alias("at", "gram")))
-    repeated = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("gram")
-    postings = postings.join(repeated, "gram").checkpoint()
 
-    # Around each n-gram, the text with the fewest rarer n-grams is the centre; the others are compared with it.
-    centres = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "doc_id")).alias("centre"))
-    around = postings.join(centres, "gram").select(
-        "gram", "at", "n", "doc_id", *[F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("at", "n", "doc_id")])
+    # Around each n-gram, the text with the fewest rarer n-grams is the centre. One exchange serves both the
+    # minimum and the join; an n-gram has one row per text at most, so none outweighs the others by much.
+    postings = postings.repartition("gram")
+    centres = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"), F.min(F.struct("at", "n", "doc_id")).alias("centre"))
+    around = postings.join(centres.filter("texts > 1"), "gram").select(
+        "gram", "at", "n", "doc_id", *[F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("at", "n", "doc_id")]).checkpoint()
     tried = _pairs(around, "centre_", percent).checkpoint()
     links = _verified(chosen, tried, shingle_words, percent).checkpoint()
     labels = components(links)
 
     # What is still apart is compared across components: texts outside their centre's component with all others.
-    labelled = postings.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "gram", "at", "n", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    centre_component = centres.select("gram", F.col("centre.doc_id").alias("doc_id")).join(
-        labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "gram", F.coalesce("component", "doc_id").alias("centre_component"))
-    outside = (labelled.join(centre_component, "gram").filter("component != centre_component")
+    def labelled(rows: DataFrame, column: str, name: str) -> DataFrame:
+        own = labels.select(F.col("node").alias(column), F.col("component").alias(name))
+        return rows.join(own, column, "left").withColumn(name, F.coalesce(name, column))
+
+    placed = labelled(around, "doc_id", "component")
+    outside = (labelled(placed, "centre_doc_id", "centre_component").filter("component != centre_component")
                .select("gram", *[F.col(c).alias(f"other_{c}") for c in ("at", "n", "doc_id", "component")]))
-    across = labelled.join(outside, "gram").filter("component != other_component")
+    across = placed.join(outside, "gram").filter("component != other_component")
     more = _verified(chosen, _pairs(across, "other_", percent).join(tried, ["a", "b"], "left_anti").checkpoint(),
                      shingle_words, percent)
     final = components(links.unionByName(more).checkpoint())
@@ -115,7 +115,7 @@ def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                numbers = np.frombuffer(counts.as_py(), dtype="<i8")
+                numbers = np.frombuffer(counts.as_py(), dtype="<u4").astype(np.int64)
                 total[part] = total[part] + numbers if part in total else numbers
         for part, numbers in total.items():
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([_levels(numbers).tobytes()], pa.binary())],
@@ -131,7 +131,7 @@ def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
 
 def _parts(counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(range(len(counts)), pa.int32()),
-                            pa.array([part.astype("<i8").tobytes() for part in counts], pa.binary())], names=["part", "counts"])
+                            pa.array([part.astype("<u4").tobytes() for part in counts], pa.binary())], names=["part", "counts"])
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
@@ -208,12 +208,14 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
                                       names=["id", "fragment", "grams"])
 
     parts = some.mapInArrow(fragments, "id long, fragment int, grams array<long>")
-    parts = parts.join(members, "id", "left_semi").dropDuplicates(["id", "fragment"]).checkpoint()
+    parts = parts.checkpoint()
     left = parts.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = parts.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
-    summed = overlaps.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
+        "a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
+    # Repeated rows of a document give a fragment twice; it counts once.
+    counted = overlaps.groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("shared").alias("shared"))
+    summed = counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     return summed.filter(_similar(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
