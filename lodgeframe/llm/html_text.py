@@ -2,7 +2,7 @@
 
 Python's streaming HTML parser turns a page into lines, one per block of text,
 each with the length of its text and the number of tags met in it. The ratio of
-the two is smoothed over neighbouring lines with a Gaussian; lines above a
+the two is smoothed over a region's neighbouring lines with a Gaussian; lines above a
 threshold are content. A region of the page (an article, or a part of the body)
 that holds a content line is kept whole, so short paragraphs and headings
 between long ones stay. Elements that never belong to an article, such as
@@ -113,9 +113,6 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     lines = parser.lines
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]), sigma)
-    content = ratios >= threshold * ratios.mean()
-
     def region(path: tuple[int, ...], depth: int) -> int:
         return path[depth] if len(path) > depth else 0
 
@@ -126,10 +123,12 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
         if len(inside) > 1 or inside == {0} or inside & parser.articles:
             break
         depth += 1
-    articles = {region(path, depth) for _, _, path in lines} & parser.articles
-    kept = {region(path, depth) for (_, _, path), good in zip(lines, content) if good}
-    kept = kept & articles if kept & articles else articles or kept
-    return " ".join(text for text, _, path in lines if region(path, depth) in kept)
+    own = np.array([region(path, depth) for _, _, path in lines])
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    kept = {n for n in set(own.tolist()) if (smoothed(ratios[own == n], sigma) >= threshold * ratios.mean()).any()}
+    articles = set(own.tolist()) & parser.articles
+    kept = kept & articles or articles or kept
+    return " ".join(text for (text, _, _), n in zip(lines, own) if n in kept)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

@@ -114,12 +114,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, id_column:
 
     rows = chosen.mapInArrow(run, "label int, own binary").collect()
     rows.sort()  # the order of arrival must not change the model
-    raw = np.array([np.frombuffer(r.own, dtype="<f8") for r in rows]).reshape(len(rows), -1)
     good = np.array([r.label for r in rows]) == 1
     if good.all() or not good.any():
         width = features(pa.array([""])).shape[1]
         return QualityModel(np.zeros((width, _BINS)), np.zeros(width * (_BINS + 1)), 0.0)
-    return _fit(raw, good)
+    return _fit(np.array([np.frombuffer(r.own, dtype="<f8") for r in rows]), good)
 
 
 def _fit(raw: np.ndarray, good: np.ndarray, pairs: int = 20_000, steps: int = 200, penalty: float = 1e-4) -> QualityModel:
