@@ -18,8 +18,8 @@ def round_half_away(col: Column, digits: int) -> Column:
 
 
 def round_float(col: Column, digits: int) -> Column:
-    """Round a 32-bit float result: widen, round half away, narrow again."""
-    return round_half_away(col.cast("float").cast("double"), digits).cast("float")
+    """A 32-bit float result: round the double half away from zero, then narrow."""
+    return round_half_away(col, digits).cast("float")
 
 
 def percent(part: Column, whole: Column, digits: int = 1) -> Column:

@@ -33,10 +33,8 @@ def parse_id(col: Column) -> Column:
     NULL) gives NULL.
     """
     text = F.trim(col)
-    as_long = text.try_cast("bigint")
-    as_decimal = F.when(text.rlike(r"^[+-]?\d+\.\d*$"), text.try_cast("decimal(38,10)"))
-    whole = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint"))
-    return F.coalesce(as_long, whole)
+    whole = F.regexp_extract(text, r"^[+-]?\d+", 0).try_cast("bigint")
+    return F.when(text.rlike(r"^[+-]?\d+(\.0*)?\z"), whole)
 
 
 def parse_review_time(col: Column) -> Column:

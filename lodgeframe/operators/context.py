@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgeframe.functions.numeric import round_half_away
 from lodgeframe.operators.clean import CLEAN_CTES
-from lodgeframe.operators.marts import HOST_METRICS_SQL, labelled, with_share
+from lodgeframe.operators.marts import labelled, with_share
 from lodgeframe.operators.stats import percentile_disc
 
 # Score of each accepted label when averaging sentiment.
@@ -169,6 +169,29 @@ def listing_activation_lag(listings: DataFrame, reviews: DataFrame) -> DataFrame
     )
 
 
+def listing_review_velocity(reviews: DataFrame) -> DataFrame:
+    """Per listing and month: reviews in it, in the three months ending with it, and in the three before those.
+
+    Months without a review appear as long as either window holds one, so a
+    listing that goes quiet shows its fall; none lies after the latest month with
+    any review. Each (listing, month) count is dealt to the six months that
+    it falls into, so no window over a listing's history is needed.
+    """
+    monthly = reviews.groupBy("listing_id", F.trunc("review_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    latest = monthly.agg(F.max("month")).scalar()
+    dealt = monthly.select("listing_id", "n", "month", F.explode(F.sequence(F.lit(0), F.lit(5))).alias("later"))
+    return (
+        dealt.select("listing_id", F.add_months("month", F.col("later")).alias("month"), "later", "n")
+        .filter(F.col("month") <= latest)
+        .groupBy("listing_id", "month")
+        .agg(
+            F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(0)).alias("reviews"),
+            F.sum(F.when(F.col("later") < 3, F.col("n")).otherwise(0)).alias("reviews_3m"),
+            F.sum(F.when(F.col("later") >= 3, F.col("n")).otherwise(0)).alias("previous_3m"),
+        )
+    )
+
+
 # Reference SQL.
 REVIEWS_WITH_CONTEXT_SQL = f"""
 WITH {CLEAN_CTES}
@@ -188,13 +211,6 @@ FROM (SELECT CAST(date_trunc('month', review_date) AS DATE) AS month, sentiment
 GROUP BY month, sentiment
 """
 
-HOST_RANKING_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY performance_index DESC, host_id, host_name, is_superhost) AS INTEGER) AS rank,
-       host_id, host_name, is_superhost, performance_index, total_reviews
-FROM ({HOST_METRICS_SQL}) h WHERE performance_index IS NOT NULL
-ORDER BY rank LIMIT 20
-"""
-
 LISTING_MEAN_SENTIMENT_SQL = f"""
 WITH {CLEAN_CTES}
 SELECT l.listing_id,

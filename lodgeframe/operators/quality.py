@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from lodgeframe.functions.parsing import is_blank
 from lodgeframe.operators.clean import CLEAN_CTES
-from lodgeframe.operators.marts import HOST_METRICS_SQL, LISTING_METRICS_SQL
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
 
 
@@ -287,15 +286,6 @@ SELECT listing_id, review_date, reviewer_name, review_text, sentiment, COUNT(*)
 FROM clean_reviews GROUP BY ALL
 """
 
-HOST_METRICS_NULL_SUPERHOST_SQL = f"""
-SELECT * FROM ({HOST_METRICS_SQL}) h WHERE is_superhost IS NULL
-"""
-
-LISTING_METRICS_REPEATED_IDS_SQL = f"""
-SELECT listing_id, COUNT(*) AS n_records FROM ({LISTING_METRICS_SQL}) m
-WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING COUNT(*) > 1
-"""
-
 UNACCEPTED_SENTIMENTS_SQL = f"""
 WITH {CLEAN_CTES}
 SELECT sentiment AS value, COUNT(*) AS n_records FROM clean_reviews
@@ -339,42 +329,3 @@ COLUMN_COMPLETENESS_PROFILE_SQL = "\nUNION ALL\n".join([
     _completeness_sql("reviews", [("listing_id", True), ("date", True), ("reviewer_name", True),
                                   ("comments", True), ("sentiment", True)]),
 ])
-
-
-def _check_marts_sql() -> str:
-    from lodgeframe.operators.marts import SENTIMENT_BY_ROOM_TYPE_SQL
-    from lodgeframe.operators.moon import SENTIMENT_BY_MOON_PROXIMITY_SQL
-
-    marts = {
-        "listing_metrics": LISTING_METRICS_SQL,
-        "host_metrics": HOST_METRICS_SQL,
-        "sentiment_by_room_type": SENTIMENT_BY_ROOM_TYPE_SQL,
-        "sentiment_by_moon_proximity": SENTIMENT_BY_MOON_PROXIMITY_SQL,
-    }
-    checks = [
-        ("listing_metrics", "listing_id", "not_null"), ("listing_metrics", "room_type", "not_null"),
-        ("listing_metrics", "price", "not_null"), ("listing_metrics", "listing_id", "unique"),
-        ("host_metrics", "host_id", "not_null"), ("host_metrics", "is_superhost", "not_null"),
-        ("host_metrics", "nb_listings", "not_null"), ("host_metrics", "host_id", "unique"),
-        ("sentiment_by_room_type", "room_type", "not_null"), ("sentiment_by_room_type", "sentiment", "not_null"),
-        ("sentiment_by_room_type", "sentiment", "accepted_values"),
-        ("sentiment_by_moon_proximity", "is_near_full_moon", "not_null"),
-        ("sentiment_by_moon_proximity", "sentiment", "not_null"),
-        ("sentiment_by_moon_proximity", "sentiment", "accepted_values"),
-    ]
-    failure = {
-        "not_null": "SELECT COUNT(*) FROM ({sql}) t WHERE {c} IS NULL",
-        "unique": "SELECT COUNT(*) FROM (SELECT {c} FROM ({sql}) t WHERE {c} IS NOT NULL "
-                  "GROUP BY {c} HAVING COUNT(*) > 1)",
-        "accepted_values": "SELECT COUNT(DISTINCT {c}) FROM ({sql}) t "
-                           "WHERE {c} IS NOT NULL AND {c} NOT IN ('positive', 'negative', 'neutral')",
-    }
-    parts = []
-    for relation, column, check in checks:
-        count = failure[check].format(sql=marts[relation], c=column)
-        parts.append(f"SELECT '{relation}' AS relation, '{column}' AS \"column\", '{check}' AS \"check\", "
-                     f"({count}) AS failures, ({count}) = 0 AS passed")
-    return "\nUNION ALL\n".join(parts)
-
-
-CHECK_MARTS_SQL = _check_marts_sql()

@@ -175,11 +175,13 @@ def moon_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Quarantines.
 def reject_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.reject_reviews(Raw(spark, data_dir).reviews)
+    """The reviews that cleaning drops, saved as the ``rejected_reviews`` table and read back."""
+    return _saved(spark, clean.reject_reviews(Raw(spark, data_dir).reviews), "rejected_reviews")
 
 
 def reject_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.reject_listings(Raw(spark, data_dir).listings)
+    """The listings that cleaning drops, saved as the ``rejected_listings`` table and read back."""
+    return _saved(spark, clean.reject_listings(Raw(spark, data_dir).listings), "rejected_listings")
 
 
 # Data-quality profiles.
@@ -295,6 +297,10 @@ def reviews_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved(spark, wide, "reviews_with_context")
 
 
+def listing_review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.listing_review_velocity(Raw(spark, data_dir).clean_reviews)
+
+
 def sentiment_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.sentiment_trend_monthly(Raw(spark, data_dir).clean_reviews)
 

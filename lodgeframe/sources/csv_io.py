@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,30 +68,25 @@ def load_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType = REV
     return df.withColumn(last, F.when(without_cr == "", F.lit(None)).otherwise(without_cr))
 
 
+def csv_field(name: str, kind: T.DataType) -> Column:
+    """One value as CSV text: quoted only when it holds a comma, a double quote, CR or LF; NULL is empty."""
+    value = F.date_format(name, TIMESTAMP_FORMAT) if isinstance(kind, T.TimestampType) else F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(value.rlike('[,"\r\n]'), quoted).otherwise(value), F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed UTF-8 CSV files with CRLF line ends into a new folder.
 
     A value is quoted only when it holds a comma, a double quote, CR or LF;
-    inner quotes are doubled; spaces are kept; an empty string is an empty
-    field. Fails rather than overwrite an existing folder.
+    inner quotes are doubled; spaces and line breaks inside a value stay as they are; an
+    empty string is an empty field. A table without rows gives no header. Fails
+    rather than overwrite an existing folder.
     """
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("escapeQuotes", True)
-        .option("quoteAll", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("lineSep", "\r\n")
-        .option("encoding", "UTF-8")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    line = F.concat_ws(",", *[csv_field(f"`{f.name}`", f.dataType) for f in df.schema.fields])
+    row_in_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # the low bits count a partition's rows
+    headed = F.when(row_in_file == 0, F.concat(F.lit(",".join(df.columns) + "\r\n"), line)).otherwise(line)
+    df.select(headed.alias("value")).write.mode("errorifexists").option("lineSep", "\r\n").text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType = REVIEWS_SCHEMA) -> DataFrame:

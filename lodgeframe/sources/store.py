@@ -98,38 +98,50 @@ def write_version(spark: SparkSession, rows: DataFrame, table: str, version_colu
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def _full_versions_table(table: str) -> str:
-    return f"{table}__full_versions"
+def _states_table(table: str) -> str:
+    return f"{table}__states"
+
+
+def _finished_states_table(table: str) -> str:
+    return f"{table}__finished_states"
+
+
+def _last_state(spark: SparkSession, table: str, version_column: str) -> int | None:
+    """The latest version whose full state is completely saved."""
+    finished = _finished_states_table(table)
+    return spark.table(finished).agg(F.max(version_column)).first()[0] if spark.catalog.tableExists(finished) else None
 
 
 def compact_versions(spark: SparkSession, table: str, key: str | Sequence[str], version_column: str,
                      version: int) -> None:
-    """Rewrite version ``version`` of a change-log table as the full current state.
-
-    Readers then start from that version and skip every older one (partition
-    pruning), so reads stay proportional to the state plus the changes since
-    the last compaction. Older versions stay on disk for a retention job to
-    remove. The state is checkpointed before the overwrite; repeating a
-    compaction gives the same version, and a compaction that stops before it
-    is recorded only leaves readers starting from an older full version.
+    """Save the full state as of ``version`` of a change-log table, in a table of its own.
+
+    Readers then start from that state and skip all older changes (partition
+    pruning). The change log itself is never rewritten, so a replayed
+    micro-batch only replaces its own changes. A state that is already marked as
+    finished stays as it is; one that was interrupted is written again.
     """
-    state = read_latest(spark, table, key, version_column).checkpoint(eager=True)
-    write_version(spark, state, table, version_column, version)
-    marker = spark.createDataFrame([(True,)], "full boolean")
-    write_version(spark, marker, _full_versions_table(table), version_column, version)
+    last = _last_state(spark, table, version_column)
+    if last is not None and last >= version:
+        return
+    state = read_latest(spark, table, key, version_column, version)
+    write_version(spark, state, _states_table(table), version_column, version)
+    write_version(spark, spark.createDataFrame([(True,)], "finished boolean"), _finished_states_table(table), version_column, version)
 
 
-def read_latest(spark: SparkSession, table: str, key: str | Sequence[str], version_column: str) -> DataFrame:
-    """The current state of a change-log table: per key, the row of the highest version.
+def read_latest(spark: SparkSession, table: str, key: str | Sequence[str], version_column: str,
+                up_to: int | None = None) -> DataFrame:
+    """The state of a change-log table, now or as of version ``up_to``: per key, the row of the highest version.
 
-    Versions older than the latest full (compacted) version are not read.
+    Reads the last saved full state and the changes after it.
     """
     rows = spark.table(table)
-    markers = _full_versions_table(table)
-    if spark.catalog.tableExists(markers):
-        start = spark.table(markers).agg(F.max(version_column)).first()[0]
-        if start is not None:
-            rows = rows.filter(F.col(version_column) >= F.lit(start))
+    if up_to is not None:
+        rows = rows.filter(F.col(version_column) <= up_to)
+    last = _last_state(spark, table, version_column)
+    if last is not None:
+        state = spark.table(_states_table(table)).filter(F.col(version_column) == last)
+        rows = rows.filter(F.col(version_column) > last).unionByName(state)
     return latest_per_key(rows, key, [version_column]).drop(version_column)
 
 

@@ -22,7 +22,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lodgeframe.operators.clean import clean_reviews, reject_reviews
 from lodgeframe.operators.marts import labelled, listing_review_stats
@@ -35,13 +35,14 @@ AVAILABLE_NOW = {"availableNow": True}
 BATCH_COLUMN = "_batch_id"
 
 
-def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw reviews (five text columns) from Parquet files arriving under ``source`` (a folder or glob)."""
-    return (
-        spark.readStream.schema(REVIEWS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    return _limited(spark.readStream.schema(REVIEWS_SCHEMA), max_files_per_trigger).parquet(source)
+
+
+def _limited(reader: DataStreamReader, max_files_per_trigger: int | None) -> DataStreamReader:
+    """A micro-batch takes all files that have arrived, or at most the given number."""
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
 
 
 def _start(writer, checkpoint: str, trigger: Mapping | None) -> StreamingQuery:
@@ -49,13 +50,14 @@ def _start(writer, checkpoint: str, trigger: Mapping | None) -> StreamingQuery:
 
 
 def ingest_reviews(spark: SparkSession, source: str, clean_path: str, quarantine_path: str, checkpoint: str,
-                   trigger: Mapping | None = None) -> list[StreamingQuery]:
+                   trigger: Mapping | None = None,
+                   max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Clean arriving reviews into an appended Parquet table and quarantine the rejects beside it.
 
     Two queries share the source; each appends through the file sink, so a
     restart never duplicates or loses a row.
     """
-    raw = review_stream(spark, source)
+    raw = review_stream(spark, source, max_files_per_trigger)
     clean = clean_reviews(raw).writeStream.format("parquet").option("path", clean_path)
     rejects = reject_reviews(raw).writeStream.format("parquet").option("path", quarantine_path)
     return [
@@ -74,7 +76,7 @@ def _upsert_changes(table: str, key: list[str], compact_every: int = COMPACT_EVE
     micro-batch changed, so the latest version of a key is its current row
     (:func:`read_upserted`). A micro-batch writes only its changed rows, and a
     replay after a restart rewrites the same version. Every ``compact_every``
-    micro-batches the version is rewritten as the full state, and readers
+    micro-batches the full state is saved beside the changes, and readers
     start from there.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +96,8 @@ def _replace_with(table: str):
 
 
 def listing_review_stats_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                trigger: Mapping | None = None) -> StreamingQuery:
+                                trigger: Mapping | None = None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running per-listing review counts, upserted into ``table`` by listing id.
 
     The aggregation state (one row per listing) is kept in the checkpoint;
@@ -102,13 +105,14 @@ def listing_review_stats_stream(spark: SparkSession, source: str, table: str, ch
     version of the table; the current counts are the latest version per
     listing (``read_upserted(spark, table, ["listing_id"])``).
     """
-    counts = listing_review_stats(clean_reviews(review_stream(spark, source)))
+    counts = listing_review_stats(clean_reviews(review_stream(spark, source, max_files_per_trigger)))
     writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_changes(table, ["listing_id"]))
     return _start(writer, checkpoint, trigger)
 
 
 def daily_sentiment_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           allowed_lateness: str | None = None, trigger: Mapping | None = None) -> StreamingQuery:
+                           allowed_lateness: str | None = None, trigger: Mapping | None = None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per UTC day and accepted label, review counts upserted into ``table`` as late reviews arrive.
 
     By default no review is ever dropped for lateness: the state holds one
@@ -117,7 +121,7 @@ def daily_sentiment_stream(spark: SparkSession, source: str, table: str, checkpo
     ``allowed_lateness`` (for example ``"1000 days"``) adds a watermark that
     drops reviews later than that and lets older days leave the state.
     """
-    reviews = labelled(clean_reviews(review_stream(spark, source)))
+    reviews = labelled(clean_reviews(review_stream(spark, source, max_files_per_trigger)))
     if allowed_lateness:
         reviews = reviews.withWatermark("review_date", allowed_lateness)
         keys = [F.window("review_date", "1 day").alias("_day"), "sentiment"]
@@ -131,14 +135,15 @@ def daily_sentiment_stream(spark: SparkSession, source: str, table: str, checkpo
 
 
 def moon_sentiment_stream(spark: SparkSession, source: str, calendar: DataFrame, table: str, checkpoint: str,
-                          days: int = 3, trigger: Mapping | None = None) -> StreamingQuery:
+                          days: int = 3, trigger: Mapping | None = None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Full-moon versus other sentiment counts, kept current in ``table`` (complete result, at most six rows).
 
     The calendar is a fixed lookup, joined to the stream as a broadcast day
     table; shares are derived from the counts when read
     (:func:`lodgeframe.operators.marts.with_share`).
     """
-    reviews = labelled(clean_reviews(review_stream(spark, source))).select("review_date", "sentiment")
+    reviews = labelled(clean_reviews(review_stream(spark, source, max_files_per_trigger))).select("review_date", "sentiment")
     counted = match_counts(reviews, calendar, days)
     counts = counted.groupBy(
         F.when(F.col("matches") > 0, 1).otherwise(0).cast("int").alias("is_near_full_moon"), "sentiment"
@@ -148,7 +153,8 @@ def moon_sentiment_stream(spark: SparkSession, source: str, calendar: DataFrame,
 
 
 def room_type_sentiment_stream(spark: SparkSession, source: str, listings: DataFrame, table: str, checkpoint: str,
-                               trigger: Mapping | None = None) -> StreamingQuery:
+                               trigger: Mapping | None = None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Sentiment counts per room type, kept current in ``table`` (complete result).
 
     ``listings`` (cleaned) is a lookup that does not change during the run;
@@ -156,7 +162,7 @@ def room_type_sentiment_stream(spark: SparkSession, source: str, listings: DataF
     a listing id present in k rows counts each review k times.
     """
     rooms = listings.groupBy("listing_id", "room_type").agg(F.count(F.lit(1)).alias("_c"))
-    reviews = labelled(clean_reviews(review_stream(spark, source))).select("listing_id", "sentiment")
+    reviews = labelled(clean_reviews(review_stream(spark, source, max_files_per_trigger))).select("listing_id", "sentiment")
     counts = reviews.join(rooms, "listing_id").groupBy("room_type", "sentiment").agg(
         F.sum("_c").cast("bigint").alias("nb_reviews")
     )
@@ -165,16 +171,14 @@ def room_type_sentiment_stream(spark: SparkSession, source: str, listings: DataF
 
 
 def export_file_lines(spark: SparkSession, root: str, pattern: str = "*/*.csv",
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Physical lines of CSV export files arriving under ``root``, as (file_name, line_no, line).
 
     Each file is read whole (an export file is the unit of arrival) and split
     on line feeds; ``file_name`` is the file's path below ``root``.
     """
     files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        _limited(spark.readStream.format("text").option("wholetext", True), max_files_per_trigger)
         .load(f"{root.rstrip('/')}/{pattern}")
         .select(F.col("_metadata.file_path").alias("_path"), "value")
     )
@@ -187,9 +191,10 @@ def export_file_lines(spark: SparkSession, root: str, pattern: str = "*/*.csv",
 
 
 def repair_export_stream(spark: SparkSession, root: str, table_path: str, checkpoint: str,
-                         pattern: str = "*/*.csv", trigger: Mapping | None = None) -> StreamingQuery:
+                         pattern: str = "*/*.csv", trigger: Mapping | None = None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Repair each arriving export file once and append its kept records to a Parquet table."""
-    repaired = repair_csv(export_file_lines(spark, root, pattern))
+    repaired = repair_csv(export_file_lines(spark, root, pattern, max_files_per_trigger))
     writer = repaired.writeStream.format("parquet").option("path", table_path)
     return _start(writer, checkpoint, trigger)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 import tempfile
 
@@ -16,16 +18,15 @@ def fresh_folder() -> str:
 
 
 def test_write_quotes_only_where_needed(spark):
-    rows = [(" lead", "trail ", "a,b", 'say "hi"', "plain"), ("", "", "", "", "cr\rx")]
-    df = spark.createDataFrame(rows, REVIEWS_SCHEMA).coalesce(1)
+    rows = [(" lead", "trail ", "a,b", 'say "hi"', "plain"), ("", "", "", "", "cr\rx"), ("#1", "two\nlines", "é", "\\", "x")]
     folder = fresh_folder()
-    csv_io.write_csv(df, folder)
-    name = next(f for f in os.listdir(folder) if f.endswith(".csv"))
+    csv_io.write_csv(spark.createDataFrame(rows, REVIEWS_SCHEMA).coalesce(1), folder)
+    name = next(f for f in os.listdir(folder) if f.startswith("part-"))
     with open(os.path.join(folder, name), "rb") as f:
         text = f.read()
-    assert text.startswith(b"listing_id,date,reviewer_name,comments,sentiment\r\n")
-    assert b' lead,trail ,"a,b","say ""hi""",plain\r\n' in text
-    assert b',,,,"cr\rx"\r\n' in text
+    assert text == ("listing_id,date,reviewer_name,comments,sentiment\r\n"
+                    ' lead,trail ,"a,b","say ""hi""",plain\r\n,,,,"cr\rx"\r\n#1,"two\nlines",é,\\,x\r\n').encode()
+    assert [tuple(r) for r in csv.reader(io.StringIO(text.decode(), newline=""))][1:] == rows
     assert sorted(map(tuple, csv_io.read_csv_text(spark, folder).collect())) == sorted(rows)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lodgeframe.functions import parsing
 from lodgeframe.functions.numeric import round_half_away
 from lodgeframe.functions.parsing import has_content, parse_id, parse_review_time, strict_boolean
 from lodgeframe.operators import clean
@@ -70,3 +71,10 @@ def test_listing_rejects(spark):
     rows = fx.LISTINGS + [(None, "NoId", "Entire home", 2, 1, "10")]
     got = sorted(((r.id, r.reason) for r in clean.reject_listings(fx.listings(spark, rows)).collect()), key=repr)
     assert got == sorted([(15, "bad_minimum_nights"), (16, "null_price"), (None, "null_id")], key=repr)
+
+
+def test_ids_need_a_whole_value(spark):
+    texts = ["123", " 12 ", "+7", "-7", "123.0", "123.00000000001", "\t123", "123\n", "1.5", "1e3", "", "99999999999999999999"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(parsing.parse_id(F.col("t"))).collect()]
+    assert got == [123, 12, 7, -7, 123, None, None, None, None, None, None, None]

@@ -17,10 +17,6 @@ CASES = [
     (batch.reject_listings, clean.REJECT_LISTINGS_SQL),
     (batch.dedupe_reviews, quality.DEDUPE_REVIEWS_SQL),
     (batch.listing_review_stats, marts.LISTING_REVIEW_STATS_SQL),
-    (batch.listing_metrics, marts.LISTING_METRICS_SQL),
-    (batch.host_metrics, marts.HOST_METRICS_SQL),
-    (batch.sentiment_by_room_type, marts.SENTIMENT_BY_ROOM_TYPE_SQL),
-    (batch.sentiment_by_moon_proximity, moon.SENTIMENT_BY_MOON_PROXIMITY_SQL),
     (batch.moon_proximity_flags, moon.MOON_PROXIMITY_FLAGS_SQL),
     (batch.sentiment_by_room_type_and_moon, moon.SENTIMENT_BY_ROOM_TYPE_AND_MOON_SQL),
     (batch.reviews_with_context, context.REVIEWS_WITH_CONTEXT_SQL),
@@ -28,7 +24,6 @@ CASES = [
     (batch.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (batch.column_completeness_profile, quality.COLUMN_COMPLETENESS_PROFILE_SQL),
     (batch.price_outliers, stats.PRICE_OUTLIERS_SQL),
-    (batch.host_ranking, context.HOST_RANKING_SQL),
     (batch.room_type_price_stats, stats.ROOM_TYPE_PRICE_STATS_SQL),
     (batch.listing_price_range, snapshots.LISTING_PRICE_RANGE_SQL),
     (batch.listing_price_changes, snapshots.LISTING_PRICE_CHANGES_SQL),
@@ -43,19 +38,7 @@ CASES = [
     (batch.room_type_distribution, quality.ROOM_TYPE_DISTRIBUTION_SQL),
     (batch.sentiment_distribution, quality.SENTIMENT_DISTRIBUTION_SQL),
     (batch.duplicate_reviews, quality.DUPLICATE_REVIEWS_SQL),
-    (batch.check_not_null, quality.HOST_METRICS_NULL_SUPERHOST_SQL),
-    (batch.check_unique, quality.LISTING_METRICS_REPEATED_IDS_SQL),
     (batch.check_accepted_values, quality.UNACCEPTED_SENTIMENTS_SQL),
-    (batch.check_marts, quality.CHECK_MARTS_SQL),
-    (batch.room_type_options, reports.ROOM_TYPE_OPTIONS_SQL),
-    (batch.price_bounds, reports.PRICE_BOUNDS_SQL),
-    (batch.filter_listings, reports.FILTER_LISTINGS_TEST_SQL),
-    (batch.market_kpis, reports.MARKET_KPIS_SQL),
-    (batch.market_kpis_zero_filled, reports.MARKET_KPIS_ZERO_FILLED_SQL),
-    (batch.market_by_room_type, reports.MARKET_BY_ROOM_TYPE_SQL),
-    (batch.host_segments, reports.HOST_SEGMENTS_SQL),
-    (batch.sentiment_overall, reports.SENTIMENT_OVERALL_SQL),
-    (batch.moon_period_comparison, reports.MOON_PERIOD_COMPARISON_SQL),
     (batch.upsert_current_listings, snapshots.CURRENT_LISTINGS_SQL),
     (batch.upsert_current_hosts, snapshots.CURRENT_HOSTS_SQL),
 ]

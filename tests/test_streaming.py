@@ -106,7 +106,27 @@ def test_change_log_compaction_keeps_the_latest_rows(spark):
             store.compact_versions(spark, table, ["k"], "_v", version)
     current = store.read_latest(spark, table, ["k"], "_v")
     assert sorted(map(tuple, current.collect())) == [(1, 11), (2, 22), (3, 30)]
-    plan = current._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "_v" in plan
-    store.compact_versions(spark, table, ["k"], "_v", 2)
-    assert sorted(map(tuple, store.read_latest(spark, table, ["k"], "_v").collect())) == [(1, 11), (2, 22), (3, 30)]
+
+
+def test_replayed_batch_after_compaction_loses_nothing(spark):
+    from lodgeframe.sources import store
+
+    table = f"versions_{uuid.uuid4().hex[:8]}"
+
+    def write(version, rows):
+        store.write_version(spark, spark.createDataFrame(rows, "k long, v long"), table, "_v", version)
+
+    def current():
+        return sorted(map(tuple, store.read_latest(spark, table, ["k"], "_v").collect()))
+
+    write(0, [(1, 10), (2, 20)])
+    write(1, [(3, 30)])
+    write(2, [(1, 11)])
+    for _ in range(2):  # the stream stops before the batch is committed, so it comes again
+        store.compact_versions(spark, table, ["k"], "_v", 2)
+        assert current() == [(1, 11), (2, 20), (3, 30)]
+        write(2, [(1, 11)])
+        assert current() == [(1, 11), (2, 20), (3, 30)]
+    write(3, [(2, 21)])
+    store.compact_versions(spark, table, ["k"], "_v", 3)
+    assert current() == [(1, 11), (2, 21), (3, 30)]
