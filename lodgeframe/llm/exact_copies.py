@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeframe.session import new_work_path
@@ -103,11 +103,24 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         dealt.join(full, "bucket", "left_semi").drop("bucket").write.parquet(f"{work}/level-{level + 1}")
         waiting = spark.read.parquet(f"{work}/level-{level + 1}")
 
-    joined = members.select("id", "row", "representative", "text_sha256").join(found, "representative")
+    # The texts have done their part: keep only the narrow columns and free the shared folder of them.
+    found.write.parquet(f"{work}/groups")
+    members.select("id", "row", "representative", "text_sha256").write.parquet(f"{work}/rows")
+    _remove_texts(spark, work)
+    joined = spark.read.parquet(f"{work}/rows").join(spark.read.parquet(f"{work}/groups"), "representative")
     return joined.select(F.col("id").alias("doc_id"), "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
                          "text_sha256")
 
 
+def _remove_texts(spark: SparkSession, work: str) -> None:
+    """Delete the tables of texts that this run wrote to its own new folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(work)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in store.listStatus(folder):
+        if status.getPath().getName() == "members" or status.getPath().getName().startswith("level-"):
+            store.delete(status.getPath(), True)
+
+
 def _reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every row with the representative of its text in the batch; representatives carry the text and the totals."""
     for batch in batches:

@@ -209,9 +209,11 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
 
     parts = some.mapInArrow(fragments, "id long, fragment int, grams array<long>")
     parts = parts.checkpoint()
+    # Both joins use the same key, so one exchange of the fragments serves them.
+    each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << _FRAGMENT_BITS) - 1))))
     left = parts.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = parts.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
+    overlaps = each.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select(
         "a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
     # Repeated rows of a document give a fragment twice; it counts once.
     counted = overlaps.groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("shared").alias("shared"))

@@ -41,9 +41,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     named = captures.select("page_id", "url", "digest", base32_sha1(F.col("payload")).alias("payload_digest"),
                             F.octet_length("payload").cast("long").alias("payload_bytes"))
     first = named.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    # Joined by page id, so copies of one payload meet in many tasks; repeated rows of a first page are reduced below.
-    kept = captures.join(first.select("first_id"), captures.page_id.eqNullSafe(F.col("first_id")), "left_semi")
-    kept.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    # Copies are dropped within each task first, so a payload that very many pages share is never gathered.
+    captures.select("digest", "payload").dropDuplicates(["digest"]).write.option("compression", "zstd").parquet(f"{path}/payloads")
 
     refers = (F.col("payload_bytes") >= min_revisit_bytes) & (F.col("page_id") != F.col("first_id"))
     records = named.join(first, "digest").withColumn("refers_to", F.when(refers, F.col("first_id")))
