@@ -2,9 +2,10 @@
 
 All n-grams get one global order, rare ones first. Two sets can only be similar
 if they share an n-gram among the first few of each, so only those beginnings are
-compared to find candidates. To verify candidates, the n-grams are cut into
-fragments; each fragment counts its part of a pair's overlap separately and the
-parts are summed per pair.
+compared to find candidates. A bitmap of the parity of n-grams per class bounds how
+much two sets can share and drops most candidates at little cost, none of them
+similar. To verify the others, the n-grams are cut into fragments; each fragment
+counts its part of a pair's overlap separately and the parts are summed per pair.
 
 Copies would make a number of pairs that grows with the square of their number.
 Texts with equal sets are therefore one node, each n-gram first links its
@@ -48,22 +49,26 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     levels = spark.sparkContext.broadcast(_frequency_levels(chosen, shingle_words))
     work = new_work_path(spark, "similar-texts")
     chosen.mapInArrow(_beginnings(levels, shingle_words, percent),
-                      "doc_id long, n long, sum long, xor long, first array<long>").write.parquet(f"{work}/sets")
+                      "doc_id long, n long, sum long, xor long, parity array<long>, first array<long>").write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
 
     # Equal sets are one node, named by the smallest id.
     signature = ["n", "sum", "xor"]
     nodes = sets.filter((F.col("n") > 0) & F.col("doc_id").isNotNull()).groupBy(*signature).agg(F.min("doc_id").alias("node"))
-    postings = (sets.join(nodes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
-                .select("doc_id", "n", F.posexplode("first").alias("at", "gram")))
+    has_place = (F.col("n") > 0) & F.col("doc_id").isNotNull()
+    copies = sets.filter(has_place).select("doc_id", *signature).join(nodes, signature).filter("doc_id != node").drop("node")
+    single = sets.filter(has_place).join(copies, ["doc_id", *signature], "left_anti")
+    postings = single.select("doc_id", "n", F.posexplode("first").alias("at", "gram"))
 
     # Around each n-gram, the text with the fewest rarer n-grams is the centre. One exchange serves both the
     # minimum and the join; an n-gram has one row per text at most, so none outweighs the others by much.
     postings = postings.repartition("gram")
     centres = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"), F.min(F.struct("at", "n", "doc_id")).alias("centre"))
-    around = postings.join(centres.filter("texts > 1"), "gram").select(
-        "gram", "at", "n", "doc_id", *[F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("at", "n", "doc_id")]).checkpoint()
-    tried = _pairs(around, "centre_", percent).checkpoint()
+    postings.join(centres.filter("texts > 1"), "gram").select(
+        "gram", "at", "n", "doc_id", *[F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("at", "n", "doc_id")]
+    ).write.parquet(f"{work}/around")
+    around = spark.read.parquet(f"{work}/around")
+    tried = _possible(_pairs(around, "centre_", percent), sets, percent).checkpoint()
     links = _verified(chosen, tried, shingle_words, percent).checkpoint()
     labels = components(links)
 
@@ -76,12 +81,11 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     outside = (labelled(placed, "centre_doc_id", "centre_component").filter("component != centre_component")
                .select("gram", *[F.col(c).alias(f"other_{c}") for c in ("at", "n", "doc_id", "component")]))
     across = placed.join(outside, "gram").filter("component != other_component")
-    more = _verified(chosen, _pairs(across, "other_", percent).join(tried, ["a", "b"], "left_anti").checkpoint(),
-                     shingle_words, percent)
+    untried = _pairs(across, "other_", percent).join(tried, ["a", "b"], "left_anti")
+    more = _verified(chosen, _possible(untried, sets, percent).checkpoint(), shingle_words, percent)
     final = components(links.unionByName(more).checkpoint())
 
     grouped = nodes.join(final, "node", "left").select(*signature, F.coalesce("component", "node").alias("component"))
-    has_place = (F.col("n") > 0) & F.col("doc_id").isNotNull()
     placed = sets.filter(has_place).select("doc_id", *signature).join(grouped, signature)
     alone = sets.filter(~has_place).select("doc_id", "n", F.col("doc_id").alias("component"))
     return placed.select("doc_id", "n", "component").unionByName(alone).select(
@@ -139,12 +143,12 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 
 def _beginnings(levels, words: int, percent: int):
-    """Per text: the size and signature of its set, and as many of its first n-grams as a similar set must meet."""
+    """Per text: the size, signature and parities of its set, and as many of its first n-grams as a similar set must meet."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = levels.value
         for batch in batches:
-            sizes, sums, xors, firsts = [], [], [], []
+            sizes, sums, xors, parities, firsts = [], [], [], [], []
             for grams in shingle_sets(batch.column(1), words):
                 n = len(grams)
                 keep = n - -(-percent * n // 100) + 1 if n else 0
@@ -153,16 +157,29 @@ def _beginnings(levels, words: int, percent: int):
                 sizes.append(n)
                 sums.append(grams.sum(dtype=np.uint64))
                 xors.append(np.bitwise_xor.reduce(mix(grams)) if n else np.uint64(0))
+                parities.append(_parity(grams))
                 firsts.append(chosen.view(np.int64))
-            ends = np.cumsum([0, *map(len, firsts)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(firsts) if firsts else [], pa.int64()))
             signed = [pa.array(np.array(x, dtype=np.uint64).view(np.int64)) for x in (sums, xors)]
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), *signed, lists],
-                                  names=["doc_id", "n", "sum", "xor", "first"])
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), *signed, _lists(parities), _lists(firsts)],
+                                  names=["doc_id", "n", "sum", "xor", "parity", "first"])
 
     return run
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows) if rows else [], pa.int64()))
+
+
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """One bit per class of n-grams, set if the text has an odd number of them; one to two bits per n-gram, in 64-bit words."""
+    bits = 64
+    while bits < len(grams):
+        bits *= 2
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def _pairs(found: DataFrame, other: str, percent: int) -> DataFrame:
     """Distinct pairs (a < b) whose sizes, and places of the shared n-gram, leave room for enough overlap."""
     n, m = F.col("n"), F.col(f"{other}n")
@@ -173,6 +190,29 @@ def _pairs(found: DataFrame, other: str, percent: int) -> DataFrame:
                          F.when(first, n).otherwise(m).alias("n_a"), F.when(first, m).otherwise(n).alias("n_b")).distinct()
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their parities leave room for; no similar pair is lost.
+
+    Every bit in which two bitmaps differ stands for an n-gram at least that only
+    one of the texts has. Of bitmaps of two lengths the longer one is folded once;
+    pairs that differ more in length are kept.
+    """
+    for side in ("a", "b"):
+        own = sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}"))
+        pairs = pairs.join(own, [side, f"n_{side}"])
+    size = F.least(F.size("parity_a"), F.size("parity_b"))
+
+    def folded(name: str) -> Column:
+        halves = F.slice(name, F.lit(1), size), F.slice(name, size + 1, size)
+        return F.when(F.size(name) == 2 * size, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(name))
+
+    differing = F.zip_with(folded("parity_a"), folded("parity_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+    n, m = F.col("n_a"), F.col("n_b")
+    room = F.coalesce(_similar(F.floor((n + m - apart) / 2), n, m, percent), F.lit(True))
+    return pairs.filter(room).select("a", "b", "n_a", "n_b").distinct()
+
+
 def _similar(overlap: Column, n: Column, m: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (n + m - overlap)
 
