@@ -90,8 +90,8 @@ def clean_reviews(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def reject_reviews(reviews: DataFrame) -> DataFrame:
-    """Raw reviews that :func:`clean_reviews` drops, with the first failing test as ``reason``."""
+def reject_reviews(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw reviews that :func:`clean_reviews` drops, with the first failing test as ``reason``; ``keep`` as there."""
     reason = (
         F.when(F.col("_listing_id").isNull(), "bad_listing_id")
         .when(F.col("_review_date").isNull(), "bad_date")
@@ -101,7 +101,7 @@ def reject_reviews(reviews: DataFrame) -> DataFrame:
         _parsed_reviews(reviews)
         .withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
-        .select("listing_id", "date", "reviewer_name", "comments", "sentiment", "reason")
+        .select("listing_id", "date", "reviewer_name", "comments", "sentiment", "reason", *keep)
     )
 
 

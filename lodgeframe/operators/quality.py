@@ -155,6 +155,38 @@ def check_marts(listing_mart: DataFrame, host_mart: DataFrame, room_type_sentime
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
+def missing_references(relation: str, df: DataFrame, column: str, known: DataFrame, known_column: str) -> DataFrame:
+    """How many rows hold a non-NULL ``column`` that is no value of ``known``; rows are reduced per value first."""
+    used = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    missing = used.join(known.select(F.col(known_column).alias(column)).distinct(), column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures")).select(
+        F.lit(relation).alias("relation"), F.lit(column).alias("column"), F.lit("relationships").alias("check"), "failures")
+
+
+def check_cleaned_tables(hosts: DataFrame, listings: DataFrame, reviews: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The seventeen checks declared on the cleaned tables: one row each, with its number of failures.
+
+    Repeated reviews are found by a digest of their text, so texts are not shuffled.
+    """
+    text = F.sha2("review_text", 256)
+    repeats = (
+        reviews.groupBy("listing_id", "review_date", "reviewer_name", "sentiment", text.alias("_text"))
+        .agg(F.count(F.lit(1)).alias("_rows")).agg(F.count_if(F.col("_rows") > 1).alias("failures"))
+        .select(F.lit("clean_reviews").alias("relation"), F.lit("*").alias("column"), F.lit("unique").alias("check"), "failures")
+    )
+    parts = [
+        check_failures("clean_hosts", hosts, ["host_id", "is_superhost"], "host_id"),
+        check_failures("clean_listings", listings, ["listing_id", "room_type", "price"], "listing_id"),
+        missing_references("clean_listings", listings, "host_id", hosts, "host_id"),
+        check_failures("clean_reviews", reviews, ["listing_id", "review_date", "review_text", "sentiment"],
+                       accepted={"sentiment": ACCEPTED_SENTIMENTS}),
+        missing_references("clean_reviews", reviews, "listing_id", listings, "listing_id"),
+        repeats,
+        check_failures("clean_calendar", calendar, ["full_moon_date"], "full_moon_date"),
+    ]
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
+
+
 def referential_integrity_report(listings: DataFrame, hosts: DataFrame, reviews: DataFrame) -> DataFrame:
     """Clean listings of unknown hosts and clean reviews of unknown listings.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeframe.operators import clean, context, marts, moon, quality, reports, sentiment_model, snapshots, stats
+from lodgeframe.operators import clean, context, marts, moon, quality, reports, sentiment_model, snapshots, stats, trends
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
 from lodgeframe.session import configure, new_work_path, unique_table_name
 from lodgeframe.sources import repair, store, tables
@@ -173,6 +173,25 @@ def moon_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.moon_period_comparison(Raw(spark, data_dir).sentiment_by_moon_proximity)
 
 
+# Findings across all reviews.
+def review_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.review_anomalies(Raw(spark, data_dir).clean_reviews)
+
+
+def full_moon_effect_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return trends.full_moon_effect_test(raw.clean_reviews, raw.clean_calendar)
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.complaint_terms(Raw(spark, data_dir).clean_reviews)
+
+
+def market_by_moon_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return trends.market_by_moon_filter(raw.clean_listings, raw.clean_hosts, raw.clean_reviews, raw.clean_calendar)
+
+
 # Quarantines.
 def reject_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that cleaning drops, saved as the ``rejected_reviews`` table and read back."""
@@ -185,6 +204,11 @@ def reject_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Data-quality profiles.
+def check_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return quality.check_cleaned_tables(raw.clean_hosts, raw.clean_listings, raw.clean_reviews, raw.clean_calendar)
+
+
 def host_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.host_key_uniqueness(Raw(spark, data_dir).clean_hosts)
 

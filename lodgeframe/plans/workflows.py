@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeframe.operators import clean, marts, moon, quality, reports
+from lodgeframe.operators import clean, marts, moon, quality, reports, snapshots
 from lodgeframe.plans.batch import Raw
 from lodgeframe.session import new_work_path
 from lodgeframe.sources import csv_io, repair, store
@@ -80,6 +80,68 @@ def build_rental_marts(spark: SparkSession, data_dir: str, database: str | None
     return row_counts(spark, CLEAN_RELATIONS + MART_RELATIONS, lambda n: _qualified(spark, n, database))
 
 
+def build_current_marts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Batch build without repeats: the latest row per host and listing, each distinct review once.
+
+    Saves the four cleaned tables and four marts under names that begin with
+    ``current_``; a rerun replaces them. Fails if an id occurs twice in the
+    listing or host mart. Returns the host mart.
+    """
+    raw = Raw(spark, data_dir)
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        table = _qualified(spark, f"current_{name}", database)
+        store.replace_table(df, table)
+        return spark.table(table)
+
+    cleaned = [
+        save("clean_hosts", clean.clean_hosts(snapshots.current_hosts(raw.hosts))),
+        save("clean_listings", clean.clean_listings(snapshots.current_listings(raw.listings))),
+        save("clean_reviews", quality.dedupe_reviews(raw.clean_reviews).drop("occurrences")),
+        save("clean_calendar", raw.clean_calendar),
+    ]
+    built = {name: save(name, df) for name, df in mart_relations(*cleaned).items()}
+    for name, key in (("listing_metrics", "listing_id"), ("host_metrics", "host_id")):
+        if not quality.check_unique(built[name], key).isEmpty():
+            raise ValueError(f"{key} is not unique in {name}")
+    return built["host_metrics"]
+
+
+def add_review_export(lines: DataFrame, listings: DataFrame, hosts: DataFrame, folder: str) -> DataFrame:
+    """Add a review export to the saved reviews of ``folder`` and return the listing mart brought up to date.
+
+    ``folder`` holds ``reviews``, ``quarantine`` and ``listing_metrics``. Reviews and
+    rejected lines are kept per export file, and a file that comes again
+    replaces its own rows only, so adding an export twice changes nothing. Every line
+    but headers and empty ones is either a review or in quarantine with a reason.
+    """
+    spark = lines.sparkSession
+    records = repair.repair_csv(lines)
+    fields = [c for c in records.columns if c not in ("file_name", "line_no")]
+    records = records.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in fields})
+    place = ["file_name", "line_no"]
+    rejected = clean.reject_reviews(records, keep=place).select(*place, "reason")
+    unreadable = repair.unreadable_lines(lines).withColumn("reason", F.lit("unreadable"))
+    _replace_files(clean.clean_reviews(records, keep=["file_name"]), f"{folder}/reviews")
+    _replace_files(rejected.unionByName(unreadable), f"{folder}/quarantine")
+    mart = marts.listing_metrics(listings, hosts, spark.read.parquet(f"{folder}/reviews"))
+    mart.write.mode("overwrite").parquet(f"{folder}/listing_metrics")
+    return spark.read.parquet(f"{folder}/listing_metrics")
+
+
+def _replace_files(rows: DataFrame, path: str) -> None:
+    """Write rows into one partition per export file, replacing only the partitions of files that ``rows`` holds."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
+
+
+def add_review_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the loaded reviews in a new folder, then add the raw export lines to them."""
+    raw = Raw(spark, data_dir)
+    folder = new_work_path(spark, "reviews")
+    _replace_files(raw.clean_reviews.withColumn("file_name", F.lit("loaded")), f"{folder}/reviews")
+    return add_review_export(raw.review_lines, raw.clean_listings, raw.clean_hosts, folder)
+
+
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the four cleaned relations and four marts as temporary views for SQL users.
 

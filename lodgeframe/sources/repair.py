@@ -79,6 +79,12 @@ def repair_csv(lines: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> Dat
     )
 
 
+def unreadable_lines(lines: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
+    """Place (file_name, line_no) of every line that is not empty and that :func:`repair_csv` cannot read."""
+    written = lines.filter(F.regexp_replace("line", r"[\r\n]+$", "") != "")
+    return _with_fields(written, columns).filter(~F.col("_complete")).select("file_name", "line_no")
+
+
 def repair_report(lines: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """Per export file: lines kept (complete records, header lines included) and lines skipped."""
     return (
