@@ -12,6 +12,7 @@ few shingles with all items to be similar to any get no fingerprint.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -128,40 +129,62 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, items
     """
     spark = docs.sparkSession
     chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    wanted = items.select(F.col(item_id_column).cast("long"), item_text_column).dropna().toLocalIterator()
     schema = (f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, item_id long, similarity double, "
               "start_word long, words long")
-    found, block = None, []
-
-    def scan(index: ItemIndex) -> DataFrame:
-        return chosen.mapInArrow(_scan(spark.sparkContext.broadcast(index), similarity), schema)
-
-    for row in wanted:
-        block.append(tuple(row))
-        if len(block) == items_at_once:
-            part = scan(ItemIndex(block))
-            found, block = part if found is None else found.unionByName(part), []
-    if block or found is None:
-        part = scan(ItemIndex(block))
+    found = None
+    for index in _indexes(items.select(F.col(item_id_column).cast("long"), item_text_column), items_at_once):
+        part = chosen.mapInArrow(_scan(spark.sparkContext.broadcast(index), similarity), schema)
         found = part if found is None else found.unionByName(part)
     return found
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, items_at_once: int = 20_000,
+                  text_column: str = "text", item_id_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which ``find_leaks`` finds no item, with all their columns.
+
+    Each row is judged by its own text, whatever its id, and no row moves between tasks.
+    """
+    at, schema = docs.columns.index(text_column), docs.schema
+    for index in _indexes(items.select(F.col(item_id_column).cast("long"), item_text_column), items_at_once):
+        docs = docs.mapInArrow(_drop(docs.sparkSession.sparkContext.broadcast(index), at, similarity), schema)
+    return docs
+
+
+def _indexes(items: DataFrame, items_at_once: int) -> Iterator[ItemIndex]:
+    """Indexes of blocks of items; one without items if there are none."""
+    rows = map(tuple, items.dropna().toLocalIterator())
+    yield ItemIndex(islice(rows, items_at_once))
+    while block := list(islice(rows, items_at_once)):
+        yield ItemIndex(block)
+
+
+def _hits(index: ItemIndex, texts: pa.Array, similarity: float) -> Iterator[tuple[int, dict[int, tuple[float, int, int]]]]:
+    """(place of the text, items found in it) for every text of five words or more."""
+    for row, data, starts in slices(texts):
+        words, firsts = word_hashes(data, starts, WHITE_SPACE_OR_PUNCTUATION)
+        for at, (a, b) in enumerate(zip(firsts[:-1], firsts[1:])):
+            if b - a >= SHINGLE_WORDS:
+                yield row + at, index.find(shingle_hashes(words[a:b], SHINGLE_WORDS), similarity)
+
+
 def _scan(shared, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
         for batch in batches:
-            rows, hits = [], []
-            for row, data, starts in slices(batch.column(1)):
-                words, firsts = word_hashes(data, starts, WHITE_SPACE_OR_PUNCTUATION)
-                for at, (a, b) in enumerate(zip(firsts[:-1], firsts[1:])):
-                    if b - a >= SHINGLE_WORDS:
-                        for item, hit in index.find(shingle_hashes(words[a:b], SHINGLE_WORDS), similarity).items():
-                            rows.append(row + at)
-                            hits.append((item, *hit))
-            if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*hits), (pa.int64(), pa.float64(), pa.int64(), pa.int64()))]
+            found = [(row, item, *hit) for row, items in _hits(shared.value, batch.column(1), similarity) for item, hit in items.items()]
+            if found:
+                rows, *hits = zip(*found)
+                columns = [pa.array(c, t) for c, t in zip(hits, (pa.int64(), pa.float64(), pa.int64(), pa.int64()))]
                 yield pa.record_batch([batch.column(0).take(pa.array(rows)), *columns],
                                       names=["doc_id", "item_id", "similarity", "start_word", "words"])
 
     return run
+
+
+def _drop(shared, text_at: int, similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, dtype=bool)
+            clean[[row for row, items in _hits(shared.value, batch.column(text_at), similarity) if items]] = False
+            yield batch.filter(pa.array(clean))
+
+    return run

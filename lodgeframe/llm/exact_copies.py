@@ -16,11 +16,12 @@ Hashes only place texts; equality always compares all of their bytes.
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeframe.session import new_work_path
@@ -112,6 +113,29 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                          "text_sha256")
 
 
+def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns.
+
+    A row is known by its id and its text, so other texts under the same id stay. Of
+    rows that repeat both, one stays.
+    """
+    dropped = exact_copies(docs, id_column, text_column).filter("not kept").select("doc_id", "keep_id", "text_sha256")
+    digest = F.sha2(F.translate(F.coalesce(F.col(text_column), F.lit("")), string.ascii_uppercase, string.ascii_lowercase), 256)
+    repeated = dropped.filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).distinct()
+
+    # Rows travel as one column, so no column of theirs clashes with the names here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), digest.alias("digest"))
+
+    def same(others: DataFrame) -> Column:
+        return rows["id"].eqNullSafe(others["doc_id"]) & (rows["digest"] == others["text_sha256"])
+
+    kept = rows.join(dropped, same(dropped), "left_anti").select("row.*")
+    if repeated.isEmpty():
+        return kept
+    once = rows.join(repeated, same(repeated), "left_semi").groupBy("id", "digest").agg(F.first("row").alias("row"))
+    return kept.unionByName(once.select("row.*"))
+
+
 def _remove_texts(spark: SparkSession, work: str) -> None:
     """Delete the tables of texts that this run wrote to its own new folder."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(work)
