@@ -101,17 +101,10 @@ def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
     size = 1 << _COUNTER_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, dtype=np.int64)
+        counts = np.zeros(size, dtype=np.uint32)
         for batch in batches:
-            waiting, held = [], 0
             for grams in shingle_sets(batch.column(0), words):
-                waiting.append((grams >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64))
-                held += len(grams)
-                if held > size:
-                    counts += np.bincount(np.concatenate(waiting), minlength=size)
-                    waiting, held = [], 0
-            if held:
-                np.add.at(counts, np.concatenate(waiting), 1)
+                np.add.at(counts, grams >> np.uint64(64 - _COUNTER_BITS), np.uint32(1))
         if counts.any():
             yield _parts(counts.reshape(_COUNTER_PARTS, -1))
 
@@ -147,7 +140,7 @@ def _beginnings(levels, words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = levels.value
-        for batch in batches:
+        for batch in _few_rows(batches):
             sizes, sums, xors, parities, firsts = [], [], [], [], []
             for grams in shingle_sets(batch.column(1), words):
                 n = len(grams)
@@ -166,6 +159,13 @@ def _beginnings(levels, words: int, percent: int):
     return run
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches: n-grams take several times the memory of their texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, rows)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows) if rows else [], pa.int64()))
@@ -231,7 +231,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = (np.arange(1, 1 << _FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - _FRAGMENT_BITS))
-        for batch in batches:
+        for batch in _few_rows(batches):
             at = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((shared.value[at >> 5] >> (at & 31)) & 1 == 1))
             ids, numbers, grams = [], [], []
