@@ -171,16 +171,19 @@ class LanguageModel:
 def fit(docs: DataFrame, texts_per_language: int = 400, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Learn from the texts and languages of ``docs``; rows without either are left out.
 
-    For each language at most ``texts_per_language`` whole texts are used, picked
-    by a hash of the text. Without any, the model knows no language and
+    For each language at most ``texts_per_language`` different whole texts are used,
+    picked by a hash of the text. Without any, the model knows no language and
     answers ``und``.
     """
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
     languages = tuple(sorted(r.lang for r in labelled.select("lang").distinct().collect()))
     texts, labels = [], []
+    order = F.xxhash64("text")
     for number, name in enumerate(languages):
-        order = F.xxhash64("text")
-        for row in labelled.filter(F.col("lang") == name).orderBy(order, "text").limit(texts_per_language).collect():
+        own = labelled.filter(F.col("lang") == name).select("text")
+        # Copies count once. Only hashes are compared over all rows, so few texts move.
+        last = own.select(order.alias("hash")).distinct().orderBy("hash").limit(texts_per_language).agg(F.max("hash")).first()[0]
+        for row in own.filter(order <= F.lit(last)).distinct().orderBy(order, "text").limit(texts_per_language).collect():
             texts.append(row.text)
             labels.append(number)
     return _fit(languages, texts, np.array(labels, dtype=np.int64))

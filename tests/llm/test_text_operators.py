@@ -212,3 +212,12 @@ def test_language_on_held_out_texts(spark, medium_dir, empty):
     labels = model.label_words(language.Words.of(data, np.array([0, len(data)]))).argmax(axis=1)
     names = [model.languages[k] for k in labels]
     assert names[:25].count("en") >= 22 and names[25:].count("fr") >= 22
+
+
+def test_language_learns_from_different_texts(spark, monkeypatch):
+    texts = [prose(seed, 5) for seed in range(30)]
+    rows = [(text, "x") for text in texts for _ in range(20)]
+    learned = []
+    monkeypatch.setattr(language, "_fit", lambda languages, texts, labels: learned.extend(texts))
+    language.fit(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=10)
+    assert len(learned) == len(set(learned)) == 10
