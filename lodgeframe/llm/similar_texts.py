@@ -92,6 +92,25 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
         "doc_id", F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
+def without_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
+    """One row of each group of similar texts, with all its columns: the one with the smallest id, null ids last.
+
+    Every row is judged by its own text, so repeated and null ids neither hide a copy nor drop another text.
+    """
+    spark = docs.sparkSession
+    path = f"{new_work_path(spark, 'numbered-texts')}/rows"
+    # Saved, because numbers given again after a lost task could differ.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    texts = rows.select("row", F.col("doc")[text_column].alias("text"))
+    groups = similar_groups(texts, shingle_words, percent, "row", "text").select(F.col("doc_id").alias("row"), "component_id")
+    own = groups.join(rows.select("row", F.col("doc")[id_column].alias("id")), "row")
+    first = own.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row")).alias("first"))
+    dropped = groups.select("row").join(first.select("first.row"), "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
+
+
 def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
     """For each of 4 million classes of n-grams, the rounded logarithm of how often they occur in all texts.
 

@@ -57,6 +57,17 @@ def test_near_copies_leave_the_smallest_id(spark, docs, folder):
     assert sorted(r.doc_id for r in result.collect()) == [5, 7, 8, 9, 10]
 
 
+def test_near_copies_are_judged_row_by_row(spark, docs, folder):
+    result = corpus_pipeline.drop_near_copies(spark, docs, folder)
+    assert result.columns == docs.columns
+    # Texts 1 differ in case only; 6 ends in one more word; 2 and null also stand for other texts.
+    groups = {}
+    for doc, text in TEXTS:
+        key = (text or "").lower().removesuffix(" end") or (doc, text)
+        groups.setdefault(key, []).append((doc is None, doc or 0, (text or "").lower()))
+    assert kept(result) == sorted(min(group)[1:] for group in groups.values())
+
+
 def test_leaks_go_row_by_row(spark, docs, folder):
     result = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
     assert result.columns == docs.columns
