@@ -7,6 +7,8 @@ threshold are content. A region of the page (an article, or a part of the body)
 that holds a content line is kept whole, so short paragraphs and headings
 between long ones stay. Elements that never belong to an article, such as
 navigation, forms, adverts and reader comments, are left out wherever they are.
+An article inside such an element, or a form around the whole page, shows that it only
+wraps the page; its text is used if the page has no other article or longer text outside.
 """
 
 from __future__ import annotations
@@ -34,61 +36,118 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAME_WORDS = re.compile(r"[a-z]+")
 _CLOSED_EARLY = ("html", "body")  # text after </body> still belongs to the body
+_HEAD_ONLY = frozenset("base basefont bgsound head html link meta noscript script style template title".split())
+# Where HTML lets an end tag be left out: a start tag closes the elements named first, but none outside the ones named second.
+_SCOPE = frozenset("applet caption html marquee object table td template th".split())
+_BLOCKS = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+                    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+_IN_LISTS = _SCOPE | _BLOCKS - {"address", "div", "p"}
+_ROWS = frozenset("caption colgroup td th tr".split())
+_PARTS = frozenset("tbody thead tfoot".split())
+_CLOSES = ({"li": ({"li"}, _IN_LISTS - {"li"}), "tr": (_ROWS, _PARTS | {"table", "template"})}
+           | dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _IN_LISTS - {"dd", "dt"}))
+           | dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table", "template"}))
+           | dict.fromkeys(_PARTS, (_ROWS | _PARTS, {"table", "template"})))
+_PARAGRAPH = ({"p"}, _SCOPE | {"button"})
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region path) per block of the page."""
+    """Collects (text, tags, region path, wrappers around it) per block of the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, skipped, number of the region or 0
+        self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
+        self.open: list[tuple[str, int, bool, int]] = []  # element, number of the region or 0; skipped and wrappers before it
         self.articles: set[int] = set()
-        self.skipped = self.regions = self.tags = 0
+        self.skipped = False
+        self.wrappers = self.regions = self.tags = 0
         self.parts: list[str] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for _, _, n in self.open if n)))
+            self.lines.append((text, self.tags, tuple(n for _, n, _, _ in self.open if n), self.wrappers))
             self.tags = 0
         self.parts = []
 
+    def close_from(self, at: int) -> None:
+        """Closes an open element and all inside it."""
+        _, _, self.skipped, self.wrappers = self.open[at]
+        del self.open[at:]
+
+    def close_implied(self, names: frozenset[str] | set[str], bounds: frozenset[str] | set[str]) -> None:
+        """Closes the outermost open element of ``names`` that lies inside the innermost one of ``bounds``."""
+        found = None
+        for at in range(len(self.open) - 1, -1, -1):
+            name = self.open[at][0]
+            if name in names:
+                found = at
+            elif name in bounds:
+                break
+        if found is not None:
+            self.close_from(found)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
         elif tag not in _INLINE:
             self.end_line()
-        if tag in _VOID:
+        if tag == "body":
+            self.close_implied({"head"}, {"body"})
+        elif self.open and self.open[-1][0] == "head" and tag not in _HEAD_ONLY:
+            self.close_from(-1)
+        if tag in _CLOSES:
+            self.close_implied(*_CLOSES[tag])
+        if tag in _BLOCKS:
+            self.close_implied(*_PARAGRAPH)
+        if tag in _VOID or tag in _CLOSED_EARLY:
             return
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME_WORDS.findall(v.lower())}
-        skip = tag in _SKIPPED or bool(names & _SKIPPED_NAMES) and tag not in ("html", "body", *_ARTICLES)
-        if skip or tag in _REGIONS or tag not in _INLINE and tag not in ("p", "li", "tr", *_CLOSED_EARLY):
-            region = 0
-            if tag in _REGIONS and not skip:
-                self.regions += 1
-                region = self.regions
-                if tag in _ARTICLES:
-                    self.articles.add(region)
-            self.open.append((tag, skip, region))
-            self.skipped += skip
+        named = bool(names & _SKIPPED_NAMES)
+        skip = tag in _SKIPPED or named and tag not in ("html", "body", *_ARTICLES)
+        if not skip and not self.skipped and tag in _INLINE:
+            return
+        region, before = 0, (self.skipped, self.wrappers)
+        if skip:
+            # A form around a whole page has all of its text; any other form has little.
+            self.skipped = self.skipped or tag != "form" or named
+            self.wrappers += 1
+        elif tag in _REGIONS:
+            self.regions += 1
+            region = self.regions
+            if tag in _ARTICLES:
+                self.articles.add(region)
+                if not named and all(name != "template" for name, *_ in self.open):
+                    self.skipped = False
+        self.open.append((tag, region, *before))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in _INLINE and tag != "br":
             self.end_line()
-        if any(tag == name for name, _, _ in self.open):
-            while True:  # closes what was left open inside, too
-                name, skip, _ = self.open.pop()
-                self.skipped -= skip
-                if name == tag:
-                    break
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] == tag:
+                self.close_from(at)  # closes what was left open inside, too
+                break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self.close_from(-1)
         if not self.skipped:
             self.parts.append(data)
 
+    def page_lines(self) -> list[tuple[str, int, tuple[int, ...], int]]:
+        """The lines within as many wrappers as the page's text has: at most as many as around its outermost article."""
+        sizes: dict[int, int] = {}
+        for text, _, _, wrappers in self.lines:
+            sizes[wrappers] = sizes.get(wrappers, 0) + len(text)
+        if len(sizes) < 2:
+            return self.lines
+        most = min((w for _, _, path, w in self.lines if not self.articles.isdisjoint(path)), default=max(sizes))
+        chosen = max((w for w in sizes if w <= most), key=lambda w: (sizes[w], -w))
+        return [line for line in self.lines if line[3] == chosen]
+
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian smoothing over the lines; lines beyond the page's ends have no weight."""
@@ -110,7 +169,7 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.page_lines()
     if not lines:
         return ""
     def region(path: tuple[int, ...], depth: int) -> int:
@@ -119,16 +178,16 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     # Go down while all text lies in one region, but not into an article.
     depth = 0
     while True:
-        inside = {region(path, depth) for _, _, path in lines}
+        inside = {region(path, depth) for _, _, path, _ in lines}
         if len(inside) > 1 or inside == {0} or inside & parser.articles:
             break
         depth += 1
-    own = np.array([region(path, depth) for _, _, path in lines])
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    own = np.array([region(path, depth) for _, _, path, _ in lines])
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
     kept = {n for n in set(own.tolist()) if (smoothed(ratios[own == n], sigma) >= threshold * ratios.mean()).any()}
     articles = set(own.tolist()) & parser.articles
     kept = kept & articles or articles or kept
-    return " ".join(text for (text, _, _), n in zip(lines, own) if n in kept)
+    return " ".join(text for (text, *_), n in zip(lines, own) if n in kept)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

@@ -153,6 +153,22 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<nav>a</nav>", "just text &am")] == ["", "", "", "", "just text &am"]
 
 
+@pytest.mark.parametrize("page", [
+    '<body><a href="#a">Skip</a><div class="page has-sidebar"><nav>Home</nav><article><p>{}</p></article><div>Side</div></div>',
+    '<body><form action="/"><nav>Home</nav><div><article><p>{}</p></article></div><input></form>',
+    '<body><form action="/"><nav>Home</nav><div><p>{}</p></div><select><option>One</select></form>',
+    '<html><head><title>T</title><meta charset="utf-8"><body><p>{}</p>',
+    '<head><noscript><img src="x"></noscript><title>T</title><p>{}</p>',
+    '<body><p class="ad">x<p>{}</p>',
+    '<body><ul><li class="ad"><ul><li>x</li><li>y</li></ul><li>{}</ul>',
+    '<body><table><tr class="ad"><td>x<tr><td>{}</table>',
+    '<body><article><p>{}</p><form>Your mail</form></article><div class="comments"><article>I disagree</article></div>',
+    '<body><div><p>{}</p></div><form><label>Search</label></form><aside><article>Another story</article></aside>',
+])
+def test_main_text_beside_skipped_elements(page):
+    assert html_text.main_text(page.format(BASE)) == BASE
+
+
 def test_archive_round_trip(spark):
     rows = [(3, "http://a.example/1", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "x\r\ny", None), (5, "u", ""), (4, "v", "other")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
