@@ -2,10 +2,11 @@
 
 Python's streaming HTML parser turns a page into lines, one per block of text,
 each with the length of its text and the number of tags met in it. The ratio of
-the two is smoothed over a region's neighbouring lines with a Gaussian; lines above a
+the two is smoothed over neighbouring lines with a Gaussian; lines above a
 threshold are content. A region of the page (an article, or a part of the body)
 that holds a content line is kept whole, so short paragraphs and headings
-between long ones stay. Elements that never belong to an article, such as
+between long ones stay. So do short regions beside or between content, unless
+they are mostly links. Elements that never belong to an article, such as
 navigation, forms, adverts and reader comments, are left out wherever they are.
 An article inside such an element, or a form around the whole page, shows that it only
 wraps the page; its text is used if the page has no other article or longer text outside.
@@ -52,23 +53,25 @@ _PARAGRAPH = ({"p"}, _SCOPE | {"button"})
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region path, wrappers around it) per block of the page."""
+    """Collects (text, tags, region path, wrappers around it, characters in links) per block of the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], int, int]] = []
         self.open: list[tuple[str, int, bool, int]] = []  # element, number of the region or 0; skipped and wrappers before it
         self.articles: set[int] = set()
         self.skipped = False
-        self.wrappers = self.regions = self.tags = 0
+        self.in_link = False
+        self.wrappers = self.regions = self.tags = self.linked = 0
         self.parts: list[str] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for _, n, _, _ in self.open if n), self.wrappers))
+            self.lines.append((text, self.tags, tuple(n for _, n, _, _ in self.open if n), self.wrappers, self.linked))
             self.tags = 0
         self.parts = []
+        self.linked = 0
 
     def close_from(self, at: int) -> None:
         """Closes an open element and all inside it."""
@@ -89,6 +92,8 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
         if tag == "br":
             self.parts.append(" ")
         elif tag not in _INLINE:
@@ -124,6 +129,8 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         if tag not in _INLINE and tag != "br":
             self.end_line()
         for at in range(len(self.open) - 1, -1, -1):
@@ -136,15 +143,17 @@ class _Lines(HTMLParser):
             self.close_from(-1)
         if not self.skipped:
             self.parts.append(data)
+            if self.in_link:
+                self.linked += len(data.strip())
 
-    def page_lines(self) -> list[tuple[str, int, tuple[int, ...], int]]:
+    def page_lines(self) -> list[tuple[str, int, tuple[int, ...], int, int]]:
         """The lines within as many wrappers as the page's text has: at most as many as around its outermost article."""
         sizes: dict[int, int] = {}
-        for text, _, _, wrappers in self.lines:
+        for text, _, _, wrappers, _ in self.lines:
             sizes[wrappers] = sizes.get(wrappers, 0) + len(text)
         if len(sizes) < 2:
             return self.lines
-        most = min((w for _, _, path, w in self.lines if not self.articles.isdisjoint(path)), default=max(sizes))
+        most = min((w for _, _, path, w, _ in self.lines if not self.articles.isdisjoint(path)), default=max(sizes))
         chosen = max((w for w in sizes if w <= most), key=lambda w: (sizes[w], -w))
         return [line for line in self.lines if line[3] == chosen]
 
@@ -178,15 +187,25 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     # Go down while all text lies in one region, but not into an article.
     depth = 0
     while True:
-        inside = {region(path, depth) for _, _, path, _ in lines}
+        inside = {region(path, depth) for _, _, path, *_ in lines}
         if len(inside) > 1 or inside == {0} or inside & parser.articles:
             break
         depth += 1
-    own = np.array([region(path, depth) for _, _, path, _ in lines])
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
-    kept = {n for n in set(own.tolist()) if (smoothed(ratios[own == n], sigma) >= threshold * ratios.mean()).any()}
-    articles = set(own.tolist()) & parser.articles
-    kept = kept & articles or articles or kept
+    own = [region(path, depth) for _, _, path, *_ in lines]
+    regions: dict[int, list[int]] = {}
+    for at, n in enumerate(own):
+        regions.setdefault(n, []).append(at)
+    ratios = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
+    least = threshold * ratios.mean()
+    in_page = smoothed(ratios, sigma) >= least
+    unlinked = np.array([len(text) - 2 * linked for text, *_, linked in lines])
+    articles = regions.keys() & parser.articles
+    prose = {n for n, at in regions.items() if unlinked[at].sum() > 0}
+    kept = {n for n, at in regions.items() if (smoothed(ratios[at], sigma) >= least).any() or n in prose and in_page[at].all()}
+    places = [at for at, n in enumerate(own) if n in kept]
+    if places:
+        kept |= prose & set(own[places[0]: places[-1]])
+    kept = (kept | prose) & articles or articles or kept
     return " ".join(text for (text, *_), n in zip(lines, own) if n in kept)
 
 

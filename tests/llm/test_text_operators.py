@@ -169,6 +169,15 @@ def test_main_text_beside_skipped_elements(page):
     assert html_text.main_text(page.format(BASE)) == BASE
 
 
+@pytest.mark.parametrize("tag", ["div", "section", "article"])
+def test_main_text_keeps_short_regions(tag):
+    texts = [BASE[:400].strip(), "A short block.", BASE[400:800].strip(), "One.", "Two.", "Three.", "Four.", BASE[800:1200].strip(), "The end."]
+    links = f'<{tag}><a href="/1">Other story</a> <a href="/2">Next story</a></{tag}>'
+    blocks = [f"<{tag}><p>{text}</p></{tag}>" for text in texts]
+    page = "<html><body>" + links + "".join(blocks[:3]) + links + "".join(blocks[3:]) + links
+    assert html_text.main_text(page) == " ".join(texts)
+
+
 def test_archive_round_trip(spark):
     rows = [(3, "http://a.example/1", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "x\r\ny", None), (5, "u", ""), (4, "v", "other")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
