@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeframe.llm import (decontamination, exact_copies, html_text, language, packing, quality_score, similar_texts,
+from lodgeframe.llm import (decontamination, exact_copies, html_text, infilling, language, packing, quality_score, similar_texts,
                             token_files, tokens, url_rules, web_archive)
 from lodgeframe.session import new_work_path
 from lodgeframe.sources.tables import table_path
@@ -83,3 +83,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = language.fit(docs.filter(~held_out))
     return model.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with checksums of the result and of the text restored from it."""
+    moved = infilling.rearrange(read(spark, folder, "documents"))
+    back = F.sha2(infilling.restored(F.col("output"), F.col("form")).cast("binary"), 256)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", back.alias("restored_sha256"))

@@ -1,107 +1,72 @@
-"""Token ids of whole texts, for use inside Spark tasks.
+"""Token ids of whole texts with a byte-level BPE vocabulary, for use inside Spark tasks.
 
-The byte-level tokenizer never joins characters across a single space or line
-feed between two words, so a text can be encoded word by word and each word only
-once per worker. Texts where that does not hold (other or repeated white space,
-special tokens) are encoded whole. The ids are those of encoding every text in one piece.
+The ids are those that the ``tokenizers`` library gives for the same vocabulary file.
+They come from ``tiktoken``, which needs about a third of the time and merges in the same order,
+as long as later merges have higher ids; that is checked when a file is loaded.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import string
-from array import array
+import re
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-# White space other than the space and the line feed.
-_OTHER_SPACE = [chr(c) for c in (0x09, 0x0B, 0x0C, 0x0D, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680,
-                                 *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+# How byte-level vocabularies of this family split a text: contractions, words, numbers and other signs, each with one
+# space before it, and white space. Where white space stands in front of a word, its last character is a piece of its own.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+_ANY_SPACE, _SINGLE_SPACE = r"|\s+(?!\S)|\s+", r"|\s"
+_SPACE_RUN = re.compile(r"\s\s")
 
-_SPACE_BYTE = "\u0120"  # how a byte-level vocabulary writes the space
 
+def byte_letters() -> dict[str, int]:
+    """The characters by which vocabulary files write the 256 bytes: printable Latin-1 stands for itself."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
 
-class WordMemoEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``max_words`` words."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000) -> None:
+class TextEncoder:
+    """Encodes and decodes whole texts; special tokens written out in a text get their own ids."""
+
+    def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole_with = [*special, *_OTHER_SPACE, "\0"]
-        self.max_words = max_words
-        self.new_line = self._whole("\n")
-        self.known = {"\n": self.new_line}
-        self.begins_with_space = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        self.begins_with_space[[number for token, number in self.tokenizer.get_vocab().items() if token[0] == _SPACE_BYTE]] = True
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
-
-    def _encode_apart(self, words: list[str]) -> None:
-        """Encode distinct words in two long texts and cut the ids where words begin."""
-        spaced, plain = [w for w in words if w[0] == " "], [w for w in words if w[0] != " "]
-        ids = self._whole("".join(spaced))
-        begins = 4 * np.flatnonzero(self.begins_with_space[np.frombuffer(ids, dtype="<u4")])
-        cuts = [*begins.tolist(), len(ids)]
-        self.known.update(zip(spaced, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
-        ids = self._whole("\n".join(plain))
-        ends = 4 * np.flatnonzero(np.frombuffer(ids, dtype="<u4") == np.frombuffer(self.new_line, dtype="<u4")[0])
-        cuts = [-4, *ends.tolist(), len(ids)]
-        self.known.update(zip(plain, (ids[a + 4: b] for a, b in zip(cuts[:-1], cuts[1:]))))
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember new words; punctuation after a letter or digit is always a token run of its own."""
-        known, new, ending = self.known, set(), []
-        for word in words:
-            stem = word.rstrip(string.punctuation)
-            if len(stem) < len(word) and stem and stem[-1].isalnum():
-                tail = word[len(stem):]
-                ending.append((word, stem, tail))
-                new.update(part for part in (stem, tail) if part not in known)
-            else:
-                new.add(word)
-        self._encode_apart(list(new))
-        for word, stem, tail in ending:
-            known[word] = known[stem] + known[tail]
+        special = {number: token.content for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("later merges must have higher ids")
+        letters = byte_letters()
+        ranks = {bytes(map(letters.__getitem__, token)): number for token, number in model["vocab"].items() if number not in special}
+        self.special = list(special.values())
+        self.token_bytes = [b""] * self.tokenizer.get_vocab_size()
+        for token, number in [*ranks.items(), *((text.encode(), number) for number, text in special.items())]:
+            self.token_bytes[number] = token
+        # Looking ahead makes splitting slower, and only runs of white space need it.
+        self.any_text = tiktoken.Encoding("any", pat_str=_SPLIT + _ANY_SPACE, mergeable_ranks=ranks, special_tokens={})
+        self.single_spaced = tiktoken.Encoding("single", pat_str=_SPLIT + _SINGLE_SPACE, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of one text as unsigned 32-bit numbers."""
+        if any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return (self.any_text if _SPACE_RUN.search(text) else self.single_spaced).encode_to_numpy(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, four bytes an id."""
-        known = self.known
-        if len(known) > self.max_words:
-            known.clear()
-            known["\n"] = self.new_line
-        split, found, missing = [], [], set()
-        for text in texts:
-            if any(c in text for c in self.whole_with):
-                split.append(None)
-                found.append(None)
-                continue
-            # Words keep the space before them; a line feed is a word. An empty word, or a space
-            # alone, shows white space next to white space or at an end of the text.
-            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-            own = list(map(known.get, words))
-            if None in own:
-                new = {word for word, ids in zip(words, own) if ids is None}
-                own = None
-                if "" in new or " " in new:
-                    words = None
-                else:
-                    missing |= new
-            split.append(words)
-            found.append(own)
-        if missing:
-            self._learn(missing)
-        return [b"".join(own or map(known.__getitem__, words)) if words else self._whole(text) if text else b""
-                for text, words, own in zip(texts, split, found)]
+        """The ids of each text, four bytes an id, little-endian."""
+        return [self.ids(text).tobytes() for text in texts]
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> WordMemoEncoder:
+def encoder(path: str) -> TextEncoder:
     """This worker's encoder, loaded once per Python process."""
-    return WordMemoEncoder(path)
+    return TextEncoder(path)
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
