@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeframe.llm import (decontamination, exact_copies, html_text, infilling, language, packing, quality_score, similar_texts,
-                            token_files, tokens, url_rules, web_archive)
+from lodgeframe.llm import (decontamination, exact_copies, html_text, infilling, language, lexicon, packing, quality_score,
+                            similar_texts, token_files, tokens, url_rules, web_archive)
 from lodgeframe.session import new_work_path
 from lodgeframe.sources.tables import table_path
 
@@ -90,3 +90,12 @@ def documents_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
     moved = infilling.rearrange(read(spark, folder, "documents"))
     back = F.sha2(infilling.restored(F.col("output"), F.col("form")).cast("binary"), 256)
     return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", back.alias("restored_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a lexicon of all documents' frequent words, decode it again and report checksums of both."""
+    docs, vocabulary = read(spark, folder, "documents"), tokens.tokenizer_path()
+    encoded = lexicon.encode_documents(docs, vocabulary, lexicon.build_lexicon(docs, vocabulary))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(lexicon.decoder(vocabulary)("ids").cast("binary"), 256).alias("decoded_sha256"))
