@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeframe.llm import (decontamination, exact_copies, html_text, infilling, language, lexicon, packing, quality_score,
-                            similar_texts, token_files, tokens, url_rules, web_archive)
+                            ranked_search, similar_texts, token_files, tokens, url_rules, web_archive)
 from lodgeframe.session import new_work_path
 from lodgeframe.sources.tables import table_path
 
@@ -99,3 +99,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(lexicon.decoder(vocabulary)("ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

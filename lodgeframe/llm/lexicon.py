@@ -181,7 +181,7 @@ def frequent_words(docs: DataFrame, limit: int, text_column: str = "text") -> li
     return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
 
 
-def build_lexicon(docs: DataFrame, tokenizer: str, limit: int = 1 << 15, text_column: str = "text") -> str:
+def build_lexicon(docs: DataFrame, tokenizer: str, limit: int = 1 << 16, text_column: str = "text") -> str:
     """Compile the ``limit`` most frequent words, hand the file to all executors and return its name."""
     exact = encoder(tokenizer)
     words = sorted(word.encode() for word in frequent_words(docs, limit, text_column))
