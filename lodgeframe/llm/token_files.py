@@ -29,7 +29,7 @@ from lodgeframe.llm.tokens import encoder
 BLOCK_IDS = 1 << 16
 _MAGIC = 0x314B4F54
 _LISTING = "file string, first_doc {kind}, documents long, ids long"
-_ROWS_AT_ONCE = 256
+_IDS_A_FILE = 1 << 26  # a file ends with the document that reaches this
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -119,6 +119,13 @@ class TokenFile:
         return self.ids(int(self.ends[row - 1]) if row else 0, int(self.ends[row]))
 
 
+def _listed(name: str, file: TokenFileWriter) -> pa.RecordBatch:
+    """Close a file and describe it for the list of finished files."""
+    file.close()
+    return pa.record_batch([pa.array([name]), pa.array([file.docs[0]], pa.int64()), pa.array([len(file.docs)], pa.int64()),
+                            pa.array([file.count], pa.int64())], names=["file", "first_doc", "documents", "ids"])
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_column: str = "doc_id",
                       text_column: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the ids in ascending order of the integer document id.
@@ -130,23 +137,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     root = path.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, out = encoder(tokenizer), None
-        bits = max(1, (memo.tokenizer.get_vocab_size() - 1).bit_length())
+        texts, out, task, files = encoder(tokenizer), None, uuid.uuid4().hex, 0
+        bits = max(1, (texts.tokenizer.get_vocab_size() - 1).bit_length())
         for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                part = batch.slice(at, _ROWS_AT_ONCE)
+            for doc, text in zip(batch.column(0), batch.column(1)):
                 if out is None:
                     store, folder = fs.FileSystem.from_uri(f"{root}/data")
                     store.create_dir(folder, recursive=True)
-                    name = f"{uuid.uuid4().hex}.tok"
+                    name = f"{task}-{files:06}.tok"  # in order, also where rows of one id meet in two files
+                    files += 1
                     out = TokenFileWriter(store.open_output_stream(f"{folder}/{name}"), bits)
-                for doc, ids in zip(part.column(0).to_pylist(), memo.encode([t or "" for t in part.column(1).to_pylist()])):
-                    out.add(-1 if doc is None else doc, np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(end_id)))
+                out.add(doc.as_py() if doc.is_valid else -1, np.append(texts.ids(text.as_py() or ""), np.uint32(end_id)))
+                if out.count >= _IDS_A_FILE:
+                    yield _listed(name, out)
+                    out = None
         if out is not None:
-            out.close()
-            yield pa.record_batch([pa.array([name]), pa.array([out.docs[0]], pa.int64()),
-                                   pa.array([len(out.docs)], pa.int64()), pa.array([out.count], pa.int64())],
-                                  names=["file", "first_doc", "documents", "ids"])
+            yield _listed(name, out)
 
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     ordered = chosen.repartitionByRange("doc_id").sortWithinPartitions("doc_id")

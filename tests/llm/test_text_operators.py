@@ -64,7 +64,9 @@ def test_packing_gives_back_every_id(docs, empty):
     assert packing.pack_documents(empty, tokens.tokenizer_path()).count() == 0
 
 
-def test_token_files_round_trip(spark, docs, empty):
+@pytest.mark.parametrize("ids_a_file", [1 << 26, 500, 1])
+def test_token_files_round_trip(spark, monkeypatch, docs, empty, ids_a_file):
+    monkeypatch.setattr(token_files, "_IDS_A_FILE", ids_a_file)
     root = tempfile.mkdtemp(prefix="run-")
     token_files.write_token_files(docs, f"{root}/a", tokens.tokenizer_path())
     rows = sorted(token_files.read_token_files(spark, f"{root}/a").collect(), key=lambda r: r.start)
