@@ -163,7 +163,7 @@ def _lexicon(name: str, tokenizer: str) -> Lexicon:
 
 
 def frequent_words(docs: DataFrame, limit: int, text_column: str = "text") -> list[str]:
-    """At most ``limit`` words, the most frequent of all texts first.
+    """The words that make up at least one in ``limit`` of all words of all texts, so at most ``limit`` words.
 
     Every batch of rows is counted; a word that occurs only once in a batch adds nothing to its count there.
     """
@@ -174,15 +174,18 @@ def frequent_words(docs: DataFrame, limit: int, text_column: str = "text") -> li
             for text in batch.column(0):
                 if text.is_valid:
                     seen.update(("\n" + text.as_py()).replace(" ", "\0 ").replace("\n", "\0\n").split("\0"))
-            often = {word: n for word, n in seen.items() if n > 1 and 1 < len(word) <= _LONGEST_WORD}
+            often = {word: n for word, n in seen.items() if n > 1 and 1 < len(word) <= _LONGEST_WORD} | {"": seen.total()}
             yield pa.record_batch([pa.array(list(often), pa.string()), pa.array(list(often.values()), pa.int64())], names=["word", "n"])
 
-    counts = docs.select(text_column).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    path = new_work_path(docs.sparkSession, "words")
+    docs.select(text_column).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
+    total = counts.filter(F.col("word") == "").first()  # of all words
+    return [row.word for row in counts.filter((F.col("word") != "") & (F.col("n") * limit >= total.n)).collect()] if total else []
 
 
-def build_lexicon(docs: DataFrame, tokenizer: str, limit: int = 1 << 16, text_column: str = "text") -> str:
-    """Compile the ``limit`` most frequent words, hand the file to all executors and return its name."""
+def build_lexicon(docs: DataFrame, tokenizer: str, limit: int = 1 << 19, text_column: str = "text") -> str:
+    """Compile the frequent words, at most ``limit``, hand the file to all executors and return its name."""
     exact = encoder(tokenizer)
     words = sorted(word.encode() for word in frequent_words(docs, limit, text_column))
     words = [word for word in words if len(word.split()) == 1 and word[:1] in (b" ", b"\n")]
