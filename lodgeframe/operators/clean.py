@@ -30,10 +30,11 @@ def _listing_kept() -> F.Column:
     return F.col("id").isNotNull() & F.col("price").isNotNull() & (F.col("minimum_nights") > 0)
 
 
-def clean_listings(listings: DataFrame) -> DataFrame:
+def clean_listings(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed listings with an id, a price and a positive minimum stay; price as a 32-bit float.
 
-    Zero and negative prices pass; listings of unknown or NULL hosts stay.
+    Zero and negative prices pass; listings of unknown or NULL hosts stay. ``keep`` names
+    further columns to pass through.
     """
     return listings.filter(_listing_kept()).select(
         F.col("id").alias("listing_id"),
@@ -45,6 +46,7 @@ def clean_listings(listings: DataFrame) -> DataFrame:
         F.col("price").cast("float").alias("price"),
         "created_at",
         "updated_at",
+        *keep,
     )
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeframe.operators import clean, context, marts, moon, quality, reports, sentiment_model, snapshots, stats, trends
+from lodgeframe.operators import (clean, context, guest_sketches, history, marts, moon, price_model, quality, reports, sentiment_model,
+                                  snapshots, stats, trends)
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
 from lodgeframe.session import configure, new_work_path, unique_table_name
 from lodgeframe.sources import repair, store, tables
@@ -388,6 +389,42 @@ def host_portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFram
     return context.host_portfolio_concentration(Raw(spark, data_dir).clean_listings)
 
 
+# Prices, guests and listings over time.
+def review_price_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return history.review_price_at_date(raw.clean_reviews, raw.listings)
+
+
+def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return history.market_history(raw.clean_reviews, raw.listings)
+
+
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return history.listing_survival(raw.clean_reviews, raw.listings)
+
+
+def sentiment_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.sentiment_change_points(Raw(spark, data_dir).clean_reviews)
+
+
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price model over the latest row per listing and host and each distinct review once."""
+    raw = Raw(spark, data_dir)
+    return price_model.price_drivers(clean.clean_listings(snapshots.current_listings(raw.listings)),
+                                     clean.clean_hosts(snapshots.current_hosts(raw.hosts)), quality.dedupe_reviews(raw.clean_reviews))
+
+
+def reviewer_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save summaries of the reviews up to 2020, add those of later reviews, and answer from the saved summaries."""
+    raw = Raw(spark, data_dir)
+    path = new_work_path(spark, "guest_summaries")
+    for part in ("review_date < '2021-01-01'", "review_date >= '2021-01-01'"):
+        guest_sketches.add_reviews(path, raw.clean_reviews.filter(part), raw.clean_listings)
+    return guest_sketches.guests_by_month(spark.read.parquet(path))
+
+
 # CSV repair.
 def repair_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_csv(Raw(spark, data_dir).review_lines)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lodgeframe.operators import clean, context, marts, moon, quality, reports, snapshots, stats
+from lodgeframe.operators import clean, context, history, marts, moon, quality, reports, snapshots, stats
 from lodgeframe.plans import batch
 from tests.oracle import assert_same_rows, run_sql
 
@@ -39,6 +39,9 @@ CASES = [
     (batch.sentiment_distribution, quality.SENTIMENT_DISTRIBUTION_SQL),
     (batch.duplicate_reviews, quality.DUPLICATE_REVIEWS_SQL),
     (batch.check_accepted_values, quality.UNACCEPTED_SENTIMENTS_SQL),
+    (batch.review_price_at_date, history.REVIEW_PRICE_AT_DATE_SQL),
+    (batch.market_history, history.MARKET_HISTORY_SQL),
+    (batch.listing_survival, history.LISTING_SURVIVAL_SQL),
     (batch.upsert_current_listings, snapshots.CURRENT_LISTINGS_SQL),
     (batch.upsert_current_hosts, snapshots.CURRENT_HOSTS_SQL),
 ]
