@@ -45,7 +45,7 @@ def _limited(reader: DataStreamReader, max_files_per_trigger: int | None) -> Dat
     return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
 
 
-def _start(writer, checkpoint: str, trigger: Mapping | None) -> StreamingQuery:
+def start_query(writer, checkpoint: str, trigger: Mapping | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
@@ -61,15 +61,15 @@ def ingest_reviews(spark: SparkSession, source: str, clean_path: str, quarantine
     clean = clean_reviews(raw).writeStream.format("parquet").option("path", clean_path)
     rejects = reject_reviews(raw).writeStream.format("parquet").option("path", quarantine_path)
     return [
-        _start(clean, f"{checkpoint}/clean", trigger),
-        _start(rejects, f"{checkpoint}/quarantine", trigger),
+        start_query(clean, f"{checkpoint}/clean", trigger),
+        start_query(rejects, f"{checkpoint}/quarantine", trigger),
     ]
 
 
 COMPACT_EVERY = 50
 
 
-def _upsert_changes(table: str, key: list[str], compact_every: int = COMPACT_EVERY):
+def upsert_changes(table: str, key: list[str], compact_every: int = COMPACT_EVERY):
     """Record each micro-batch's changed keys as one version of a change-log table.
 
     The stream's update output holds the current totals of every key the
@@ -106,8 +106,8 @@ def listing_review_stats_stream(spark: SparkSession, source: str, table: str, ch
     listing (``read_upserted(spark, table, ["listing_id"])``).
     """
     counts = listing_review_stats(clean_reviews(review_stream(spark, source, max_files_per_trigger)))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_changes(table, ["listing_id"]))
-    return _start(writer, checkpoint, trigger)
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_changes(table, ["listing_id"]))
+    return start_query(writer, checkpoint, trigger)
 
 
 def daily_sentiment_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -130,8 +130,8 @@ def daily_sentiment_stream(spark: SparkSession, source: str, table: str, checkpo
     else:
         counts = reviews.groupBy(F.to_date("review_date").alias("day"), "sentiment").agg(
             F.count(F.lit(1)).alias("nb_reviews"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_changes(table, ["day", "sentiment"]))
-    return _start(writer, checkpoint, trigger)
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_changes(table, ["day", "sentiment"]))
+    return start_query(writer, checkpoint, trigger)
 
 
 def moon_sentiment_stream(spark: SparkSession, source: str, calendar: DataFrame, table: str, checkpoint: str,
@@ -149,7 +149,7 @@ def moon_sentiment_stream(spark: SparkSession, source: str, calendar: DataFrame,
         F.when(F.col("matches") > 0, 1).otherwise(0).cast("int").alias("is_near_full_moon"), "sentiment"
     ).agg(F.sum(F.when(F.col("matches") > 0, F.col("matches")).otherwise(1)).cast("bigint").alias("nb_reviews"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_replace_with(table))
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger)
 
 
 def room_type_sentiment_stream(spark: SparkSession, source: str, listings: DataFrame, table: str, checkpoint: str,
@@ -167,7 +167,7 @@ def room_type_sentiment_stream(spark: SparkSession, source: str, listings: DataF
         F.sum("_c").cast("bigint").alias("nb_reviews")
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_replace_with(table))
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger)
 
 
 def export_file_lines(spark: SparkSession, root: str, pattern: str = "*/*.csv",
@@ -196,7 +196,7 @@ def repair_export_stream(spark: SparkSession, root: str, table_path: str, checkp
     """Repair each arriving export file once and append its kept records to a Parquet table."""
     repaired = repair_csv(export_file_lines(spark, root, pattern, max_files_per_trigger))
     writer = repaired.writeStream.format("parquet").option("path", table_path)
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger)
 
 
 def read_upserted(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
