@@ -50,6 +50,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     work = new_work_path(spark, "similar-texts")
     chosen.mapInArrow(_beginnings(levels, shingle_words, percent),
                       "doc_id long, n long, sum long, xor long, parity array<long>, first array<long>").write.parquet(f"{work}/sets")
+    levels.unpersist()
     sets = spark.read.parquet(f"{work}/sets")
 
     # Equal sets are one node, named by the smallest id.
@@ -99,16 +100,15 @@ def without_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Every row is judged by its own text, so repeated and null ids neither hide a copy nor drop another text.
     """
     spark = docs.sparkSession
-    path = f"{new_work_path(spark, 'numbered-texts')}/rows"
+    work = new_work_path(spark, "numbered-texts")
     # Saved, because numbers given again after a lost task could differ.
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
     texts = rows.select("row", F.col("doc")[text_column].alias("text"))
-    groups = similar_groups(texts, shingle_words, percent, "row", "text").select(F.col("doc_id").alias("row"), "component_id")
-    own = groups.join(rows.select("row", F.col("doc")[id_column].alias("id")), "row")
+    similar_groups(texts, shingle_words, percent, "row", "text").select(F.col("doc_id").alias("row"), "component_id").write.parquet(f"{work}/groups")
+    own = spark.read.parquet(f"{work}/groups").join(rows.select("row", F.col("doc")[id_column].alias("id")), "row")
     first = own.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row")).alias("first"))
-    dropped = groups.select("row").join(first.select("first.row"), "row", "left_anti")
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
@@ -241,10 +241,9 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     members = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     place = F.pmod(F.xxhash64("id"), F.lit(1 << _MEMBER_BITS))
     marks = members.groupBy(F.shiftright(place, 5).cast("int").alias("word")).agg(
-        F.bit_or(F.pow(F.lit(2), place.bitwiseAND(31)).cast("long")).alias("bits")).collect()
+        F.bit_or(F.pow(F.lit(2), place.bitwiseAND(31)).cast("long")).alias("bits")).toArrow()
     wanted = np.zeros(1 << (_MEMBER_BITS - 5), dtype=np.int64)  # fixed size; lets through every member and few others
-    for word, bits in marks:
-        wanted[word] = bits
+    wanted[marks["word"].to_numpy()] = marks["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
     some = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << _MEMBER_BITS)).alias("place"))
 
@@ -268,6 +267,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
 
     parts = some.mapInArrow(fragments, "id long, fragment int, grams array<long>")
     parts = parts.checkpoint()
+    shared.unpersist()
     # Both joins use the same key, so one exchange of the fragments serves them.
     each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << _FRAGMENT_BITS) - 1))))
     left = parts.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
@@ -283,13 +283,12 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every linked node; a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: every node's larger
+    Alternates two steps until only stars are left: every node's larger
     neighbours, then its smaller ones, are linked to its smallest neighbour.
     Each step needs a minimum per node and a join, so no task holds a component.
     """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).filter("node != to").distinct()
-    state = None
-    while True:
+    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).filter("node != to").distinct().checkpoint()
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.min("to").alias("least")).select("node", F.least("least", "node").alias("least"))
         larger = (both.filter("to > node").join(least, "node")
@@ -298,9 +297,13 @@ def components(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "node")
         edges = (smaller.select(F.col("to").alias("node"), F.col("least").alias("to"))
                  .unionByName(smaller.select("node", F.col("least").alias("to"))).filter("node != to").distinct().checkpoint())
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
-        if now == state:
-            break
-        state = now
     found = edges.select("node", F.col("to").alias("component"))
     return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge and leads to a node that has none: then that is its component."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+                                         F.struct(F.col("to").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("in")))))
+    used = ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return used.filter((F.col("out") > 1) | (F.col("out") == 1) & (F.col("in") == 1)).isEmpty()
