@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from lodgeframe.functions.numeric import percent, round_half_away
 from lodgeframe.operators.marts import labelled, listing_metrics_from_stats
 from lodgeframe.operators.moon import match_counts
+from lodgeframe.operators.reports import filter_listings, market_by_room_type, market_kpis
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
 
 # A letter with the letters and combining marks that follow it.
@@ -128,3 +130,37 @@ def market_by_moon_filter(listings: DataFrame, hosts: DataFrame, reviews: DataFr
             F.count(F.lit(1)).alias("listings"), round_half_away(F.avg("price"), 2).alias("avg_price"),
             F.sum("total_reviews").alias("reviews"), *[F.sum(c).alias(c) for c in counts[1:]]))
     return reduce(DataFrame.unionByName, parts).withColumn("satisfaction", percent(F.col("positive_reviews"), F.col("reviews"), 1))
+
+
+def filtered_dashboard(listings: DataFrame, hosts: DataFrame, reviews: DataFrame, calendar: DataFrame, room_types: Sequence[str] | None = None,
+                       price_range: tuple[float, float] | None = None, superhost: str = "All", moon_filter: str = "All") -> DataFrame:
+    """Key figures, figures per room type and sentiment under all four filters, as (section, item, measure, value) rows.
+
+    The first three filters are those of ``filter_listings``. ``moon_filter`` lets through all reviews, those near a full moon
+    (``Yes``) or the others (``No``); under ``Yes`` and ``No`` only listings with such reviews count.
+    """
+    if moon_filter not in ("All", "Yes", "No"):
+        raise ValueError(f"moon_filter must be All, Yes or No, got {moon_filter!r}")
+    through = reviews.select("listing_id", "review_date", "reviewer_name", "sentiment")
+    if moon_filter != "All":
+        near = F.col("matches") > 0
+        through = match_counts(through, calendar).filter(near if moon_filter == "Yes" else ~near)
+    stats = through.groupBy("listing_id").agg(
+        F.count("reviewer_name").alias("total_reviews"), *[F.count_if(F.col("sentiment") == s).alias(f"{s}_reviews") for s in ACCEPTED_SENTIMENTS])
+    mart = listing_metrics_from_stats(listings, hosts, stats.drop("neutral_reviews"))
+    if moon_filter != "All":
+        mart = mart.filter("total_reviews > 0")
+    shown = filter_listings(mart, room_types, price_range, superhost)
+
+    drawn = stats.join(shown.select("listing_id").distinct(), "listing_id", "left_semi").agg(*[F.sum(f"{s}_reviews").alias(s) for s in ACCEPTED_SENTIMENTS])
+    total = reduce(Column.__add__, [F.col(s) for s in ACCEPTED_SENTIMENTS])
+    sentiment = drawn.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("sentiment"), F.col(s).alias("reviews"), percent(F.col(s), total, 1).alias("share")) for s in ACCEPTED_SENTIMENTS]))).filter("reviews > 0")
+
+    def section(name: str, figures: DataFrame, item: Column) -> DataFrame:
+        measures = [c for c in figures.columns if c not in ("room_type", "sentiment")]
+        each = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
+        return figures.select(F.lit(name).alias("section"), item.alias("item"), each)
+
+    return (section("kpis", market_kpis(shown), F.lit("all")).unionByName(section("room_type", market_by_room_type(shown), F.col("room_type")))
+            .unionByName(section("sentiment", sentiment, F.col("sentiment"))))

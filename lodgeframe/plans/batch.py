@@ -8,9 +8,11 @@ schemas, and returns the job's result as a lazy DataFrame.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeframe.operators import (clean, context, guest_sketches, history, marts, moon, price_model, quality, reports, sentiment_model,
+from lodgeframe.operators import (browse, clean, context, guest_sketches, history, marts, moon, price_model, quality, reports, sentiment_model,
                                   snapshots, stats, trends)
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
 from lodgeframe.session import configure, new_work_path, unique_table_name
@@ -389,6 +391,24 @@ def host_portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFram
     return context.host_portfolio_concentration(Raw(spark, data_dir).clean_listings)
 
 
+# Free filters.
+def browse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An example search: reviews since 2020, not positive, that mention a certain phrase."""
+    raw = Raw(spark, data_dir)
+    relations = {"clean_hosts": raw.clean_hosts, "clean_listings": raw.clean_listings, "clean_reviews": raw.clean_reviews,
+                 "clean_calendar": raw.clean_calendar, "listing_metrics": raw.listing_metrics, "host_metrics": raw.host_metrics,
+                 "sentiment_by_room_type": raw.sentiment_by_room_type, "sentiment_by_moon_proximity": raw.sentiment_by_moon_proximity}
+    return browse.browse(relations, "clean_reviews", [
+        ("review_date", "≥", datetime(2020, 1, 1, tzinfo=UTC)), ("sentiment", "in", ["negative", "neutral"]), ("review_text", "contains", 'the "SEA view"')])
+
+
+def filtered_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard for two room types, 50 to 200 a night, superhosts only, counting reviews near a full moon."""
+    raw = Raw(spark, data_dir)
+    return trends.filtered_dashboard(raw.clean_listings, raw.clean_hosts, raw.clean_reviews, raw.clean_calendar,
+                                     ["Entire home", "Private room"], (50, 200), "Yes", "Yes")
+
+
 # Prices, guests and listings over time.
 def review_price_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Raw(spark, data_dir)

@@ -119,8 +119,25 @@ def test_export_is_added_once(spark, small_dir, tmp_path):
     first = rows(workflows.add_review_export(raw.review_lines, raw.clean_listings, raw.clean_hosts, str(tmp_path)))
     again = rows(workflows.add_review_export(raw.review_lines, raw.clean_listings, raw.clean_hosts, str(tmp_path)))
     assert first == again
-    added = spark.read.parquet(f"{tmp_path}/reviews").count()
-    held_back = spark.read.parquet(f"{tmp_path}/quarantine").count()
+    added = workflows.saved_rows(spark, f"{tmp_path}/reviews").count()
+    held_back = workflows.saved_rows(spark, f"{tmp_path}/quarantine").count()
     header = "listing_id,date,reviewer_name,comments,sentiment"
     lines = [r.line.rstrip("\r\n") for r in raw.review_lines.collect()]
     assert added + held_back == sum(line not in ("", header) for line in lines) and added and held_back
+
+
+def test_corrected_export_file_replaces_its_rows_in_both_tables(spark, tmp_path):
+    # Made up: file a is damaged first and corrected later, file b the other way round; file c comes once.
+    header, good, bad = "listing_id,date,reviewer_name,comments,sentiment", "1,2020-01-01,Ann,fine,positive", "1,never,Ann,fine,positive"
+    listings = spark.createDataFrame([(1, "flat", "Shared room", 10.0, 1)], "listing_id long, listing_name string, room_type string, price float, host_id long")
+    hosts = spark.createDataFrame([(1, "Bo", True)], "host_id long, host_name string, is_superhost boolean")
+
+    def places(table: str) -> list[str]:
+        return sorted(r.file_name for r in workflows.saved_rows(spark, f"{tmp_path}/{table}").collect())
+
+    for a, b, c, reviewed, held_back in ((bad, good, good, ["b", "c"], ["a"]), (good, bad, None, ["a", "c"], ["b"]), (good, "x", None, ["a", "c"], ["b"])):
+        files = {"a": a, "b": b, "c": c}
+        lines = [(name, n, line) for name, own in files.items() if own for n, line in enumerate((header, own), 1)]
+        mart = workflows.add_review_export(spark.createDataFrame(lines, "file_name string, line_no long, line string"), listings, hosts, str(tmp_path))
+        assert (places("reviews"), places("quarantine")) == (reviewed, held_back)
+        assert mart.first().total_reviews == 2
