@@ -10,11 +10,15 @@ they are mostly links. Elements that never belong to an article, such as
 navigation, forms, adverts and reader comments, are left out wherever they are.
 An article inside such an element, or a form around the whole page, shows that it only
 wraps the page; its text is used if the page has no other article or longer text outside.
+
+A name such as ``share-price`` only hints at such a part. Inside an article its text decides: the element
+stays if it has as much text per tag as content has, and is not mostly links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,6 +34,9 @@ _SKIPPED = frozenset("head script style noscript template nav header footer asid
 _SKIPPED_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                            "cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo "
                            "promoted related share sharing sidebar social sponsor sponsored subscribe toolbar".split())
+# Those of them that mark it in compound names too, such as ``ad-slot``, however much text it has.
+_SURE_NAMES = frozenset("ad ads advert adverts advertisement comment comments consent cookie cookies disqus newsletter promo promoted "
+                        "sidebar sponsor sponsored subscribe".split())
 _REGIONS = frozenset("article main section div td".split())
 _ARTICLES = frozenset(["article", "main"])
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark math output q "
@@ -53,33 +60,38 @@ _PARAGRAPH = ({"p"}, _SCOPE | {"button"})
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region path, wrappers around it, characters in links) per block of the page."""
+    """Collects (text, tags, region path, wrappers around it, characters in links, doubtful element or 0) per block of the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], int, int]] = []
-        self.open: list[tuple[str, int, bool, int]] = []  # element, number of the region or 0; skipped and wrappers before it
+        self.lines: list[tuple[str, int, tuple[int, ...], int, int, int]] = []
+        self.open: list[tuple[str, int, bool, int, int]] = []  # element, number of the region or 0; skipped, wrappers and doubt before it
+        self.names: Counter[str] = Counter()  # how many elements of each name are open
         self.articles: set[int] = set()
         self.skipped = False
         self.in_link = False
-        self.wrappers = self.regions = self.tags = self.linked = 0
+        self.wrappers = self.doubt = self.regions = self.tags = self.linked = 0
+        self.elements = 0  # doubtful ones so far
         self.parts: list[str] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for _, n, _, _ in self.open if n), self.wrappers, self.linked))
+            self.lines.append((text, self.tags, tuple(n for _, n, *_ in self.open if n), self.wrappers, self.linked, self.doubt))
             self.tags = 0
         self.parts = []
         self.linked = 0
 
     def close_from(self, at: int) -> None:
         """Closes an open element and all inside it."""
-        _, _, self.skipped, self.wrappers = self.open[at]
+        _, _, self.skipped, self.wrappers, self.doubt = self.open[at]
+        self.names.subtract(name for name, *_ in self.open[at:])
         del self.open[at:]
 
     def close_implied(self, names: frozenset[str] | set[str], bounds: frozenset[str] | set[str]) -> None:
         """Closes the outermost open element of ``names`` that lies inside the innermost one of ``bounds``."""
+        if not any(self.names[name] for name in names):
+            return
         found = None
         for at in range(len(self.open) - 1, -1, -1):
             name = self.open[at][0]
@@ -108,12 +120,17 @@ class _Lines(HTMLParser):
             self.close_implied(*_PARAGRAPH)
         if tag in _VOID or tag in _CLOSED_EARLY:
             return
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME_WORDS.findall(v.lower())}
-        named = bool(names & _SKIPPED_NAMES)
-        skip = tag in _SKIPPED or named and tag not in ("html", "body", *_ARTICLES)
+        names = [set(_NAME_WORDS.findall(one)) for k, v in attrs if k in ("class", "id", "role") and v for one in v.lower().split()]
+        named = any(words & _SKIPPED_NAMES for words in names)
+        doubtful = named and tag not in (*_SKIPPED, *_INLINE, *_ARTICLES) and not self.skipped and not any(
+            words & _SURE_NAMES or len(words) == 1 and words & _SKIPPED_NAMES for words in names) and any(n in self.articles for _, n, *_ in self.open)
+        skip = tag in _SKIPPED or named and not doubtful and tag not in ("html", "body", *_ARTICLES)
         if not skip and not self.skipped and tag in _INLINE:
             return
-        region, before = 0, (self.skipped, self.wrappers)
+        region, before = 0, (self.skipped, self.wrappers, self.doubt)
+        if doubtful and not self.doubt:
+            self.elements += 1
+            self.doubt = self.elements
         if skip:
             # A form around a whole page has all of its text; any other form has little.
             self.skipped = self.skipped or tag != "form" or named
@@ -126,6 +143,7 @@ class _Lines(HTMLParser):
                 if not named and all(name != "template" for name, *_ in self.open):
                     self.skipped = False
         self.open.append((tag, region, *before))
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -133,7 +151,7 @@ class _Lines(HTMLParser):
             self.in_link = False
         if tag not in _INLINE and tag != "br":
             self.end_line()
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1, -1, -1) if self.names[tag] else ():
             if self.open[at][0] == tag:
                 self.close_from(at)  # closes what was left open inside, too
                 break
@@ -146,14 +164,14 @@ class _Lines(HTMLParser):
             if self.in_link:
                 self.linked += len(data.strip())
 
-    def page_lines(self) -> list[tuple[str, int, tuple[int, ...], int, int]]:
+    def page_lines(self) -> list[tuple[str, int, tuple[int, ...], int, int, int]]:
         """The lines within as many wrappers as the page's text has: at most as many as around its outermost article."""
         sizes: dict[int, int] = {}
-        for text, _, _, wrappers, _ in self.lines:
+        for text, _, _, wrappers, *_ in self.lines:
             sizes[wrappers] = sizes.get(wrappers, 0) + len(text)
         if len(sizes) < 2:
             return self.lines
-        most = min((w for _, _, path, w, _ in self.lines if not self.articles.isdisjoint(path)), default=max(sizes))
+        most = min((w for _, _, path, w, *_ in self.lines if not self.articles.isdisjoint(path)), default=max(sizes))
         chosen = max((w for w in sizes if w <= most), key=lambda w: (sizes[w], -w))
         return [line for line in self.lines if line[3] == chosen]
 
@@ -166,6 +184,17 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(ratios, kernel)[middle] / np.convolve(np.ones_like(ratios), kernel)[middle]
 
 
+def _without_doubtful(lines: list[tuple], threshold: float) -> list[tuple]:
+    """The lines without doubtful elements that have little text per tag, or mostly links, by the measure of the others."""
+    sure = [len(text) / max(1, tags) for text, tags, *_, doubt in lines if not doubt]
+    sizes: dict[int, np.ndarray] = {}
+    for text, tags, _, _, linked, doubt in lines:
+        sizes[doubt] = sizes.get(doubt, 0) + np.array([len(text), tags, len(text) - 2 * linked])
+    least = threshold * sum(sure) / max(1, len(sure))
+    kept = {doubt for doubt, (size, tags, unlinked) in sizes.items() if not doubt or unlinked > 0 and size >= least * max(1, tags)}
+    return [line for line in lines if line[-1] in kept]
+
+
 def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> str:
     """The page's article as one line of text; empty if there is none.
 
@@ -178,9 +207,10 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.page_lines()
+    lines = _without_doubtful(parser.page_lines(), threshold)
     if not lines:
         return ""
+
     def region(path: tuple[int, ...], depth: int) -> int:
         return path[depth] if len(path) > depth else 0
 
@@ -198,7 +228,7 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     ratios = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
     least = threshold * ratios.mean()
     in_page = smoothed(ratios, sigma) >= least
-    unlinked = np.array([len(text) - 2 * linked for text, *_, linked in lines])
+    unlinked = np.array([len(text) - 2 * linked for text, _, _, _, linked, _ in lines])
     articles = regions.keys() & parser.articles
     prose = {n for n, at in regions.items() if unlinked[at].sum() > 0}
     kept = {n for n, at in regions.items() if (smoothed(ratios[at], sigma) >= least).any() or n in prose and in_page[at].all()}

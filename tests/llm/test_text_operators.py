@@ -171,6 +171,23 @@ def test_main_text_beside_skipped_elements(page):
     assert html_text.main_text(page.format(BASE)) == BASE
 
 
+@pytest.mark.parametrize("element, stays", [
+    ('<div class="share-price"><p>{}</p></div>', True), ('<section id="related-work"><h2>Related work</h2><p>{}</p></section>', True),
+    ('<div class="share-buttons"><a href="/t">Tweet</a> <a href="/p">Pin</a></div>', False), ('<div class="share"><p>{}</p></div>', False),
+    ('<div class="related-posts"><ul><li><a href="/1">One story</a><li><a href="/2">Another story</a></ul></div>', False),
+    ('<div class="ad-slot"><p>{}</p></div>', False), ('<section class="comment-list"><p>{}</p></section>', False),
+])
+def test_text_decides_about_doubtful_names_inside_an_article(element, stays):
+    inner = element.format(BASE)
+    found = html_text.main_text(f"<body><article><p>{BASE}</p>{inner}<p>{BASE}</p></article>")
+    assert found == " ".join([BASE, *([re.sub("<[^>]*>", " ", inner).strip().replace("  ", " ")] if stays else []), BASE]).replace("  ", " ")
+
+
+def test_deeply_nested_page_takes_linear_time():
+    assert html_text.main_text("<div>" * 100_000 + BASE) == BASE
+    assert html_text.main_text("<div>" * 50_000 + "</b></i>" * 50_000 + BASE) == BASE
+
+
 @pytest.mark.parametrize("tag", ["div", "section", "article"])
 def test_main_text_keeps_short_regions(tag):
     texts = [BASE[:400].strip(), "A short block.", BASE[400:800].strip(), "One.", "Two.", "Three.", "Four.", BASE[800:1200].strip(), "The end."]
