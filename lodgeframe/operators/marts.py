@@ -85,9 +85,10 @@ def listing_measures(grouped: DataFrame, zero_division: str = "null") -> DataFra
     _check_mode(zero_division)
     n = F.col("total_reviews")
     if zero_division == "ieee":
-        per_review = F.when(n != 1, round_float(ieee_divide(F.col("price"), n), 2))
+        per_review = F.when(n != 1, ieee_divide(F.col("price"), n))
     else:
-        per_review = F.when(n > 1, round_float(F.col("price").cast("double") / n.cast("double"), 2))
+        per_review = F.when(n > 1, F.col("price").cast("double") / n.cast("double"))
+    per_review = round_float(per_review.cast("float"), 2)  # the ratio is a 32-bit float already before it is rounded
     return grouped.select(
         *LISTING_KEYS,
         "total_reviews",

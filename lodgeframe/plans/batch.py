@@ -271,14 +271,24 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_accepted_values(Raw(spark, data_dir).clean_reviews, "sentiment", ACCEPTED_SENTIMENTS)
 
 
+def all_marts(raw: Raw) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The listing, host, room type and moon marts from a single scan of the raw reviews.
+
+    The cleaned reviews are saved once without their texts, and the marts read that far smaller
+    table. Its counts per listing serve both the listing and the host mart.
+    """
+    path = new_work_path(raw.spark, "short_reviews")
+    raw.clean_reviews.select("listing_id", "review_date", "reviewer_name", "sentiment").write.parquet(path)
+    reviews = raw.spark.read.parquet(path)
+    per_listing = marts.listing_review_stats(reviews).checkpoint(eager=True)
+    return (marts.listing_metrics_from_stats(raw.clean_listings, raw.clean_hosts, per_listing),
+            marts.host_metrics_from_stats(raw.clean_hosts, raw.clean_listings, per_listing),
+            marts.sentiment_by_room_type(reviews, raw.clean_listings), moon.sentiment_by_moon_proximity(reviews, raw.clean_calendar))
+
+
 def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen mart checks. Per-listing review counts feed both the listing and the host
-    mart, so they are computed once and checkpointed (listing-sized) instead of once per mart."""
-    raw = Raw(spark, data_dir)
-    stats = marts.listing_review_stats(raw.clean_reviews).checkpoint(eager=True)
-    listing_mart = marts.listing_metrics_from_stats(raw.clean_listings, raw.clean_hosts, stats)
-    host_mart = marts.host_metrics_from_stats(raw.clean_hosts, raw.clean_listings, stats)
-    return quality.check_marts(listing_mart, host_mart, raw.sentiment_by_room_type, raw.sentiment_by_moon_proximity)
+    """The fourteen mart checks."""
+    return quality.check_marts(*all_marts(Raw(spark, data_dir)))
 
 
 # Statistics, sketches and samples.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeframe.operators import clean, marts, moon, quality, reports, snapshots
-from lodgeframe.plans.batch import Raw
+from lodgeframe.plans.batch import Raw, all_marts
 from lodgeframe.session import new_work_path
 from lodgeframe.sources import csv_io, repair, store
 
@@ -308,14 +308,10 @@ def loaded_row_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One refresh with the default filter. Per-listing review counts and the two large marts
-    are checkpointed to the shared folder once, so the seven panels read them instead of
-    rebuilding them from the reviews."""
-    raw = Raw(spark, data_dir)
-    stats = marts.listing_review_stats(raw.clean_reviews).checkpoint(eager=True)
-    listing_mart = marts.listing_metrics_from_stats(raw.clean_listings, raw.clean_hosts, stats).checkpoint(eager=True)
-    host_mart = marts.host_metrics_from_stats(raw.clean_hosts, raw.clean_listings, stats).checkpoint(eager=True)
-    return dashboard_refresh(listing_mart, host_mart, raw.sentiment_by_room_type, raw.sentiment_by_moon_proximity)
+    """One refresh with the default filter. The two large marts are checkpointed to the shared
+    folder once, so the seven panels read them instead of rebuilding them from the reviews."""
+    listing_mart, host_mart, room_types, moons = all_marts(Raw(spark, data_dir))
+    return dashboard_refresh(listing_mart.checkpoint(eager=True), host_mart.checkpoint(eager=True), room_types, moons)
 
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeframe.functions.numeric import round_float
+from lodgeframe.operators import marts
 from lodgeframe.plans import batch
 
 LABELS = ("positive", "negative", "neutral")
@@ -52,7 +53,7 @@ class Plain:
         for key, rows in groups.items():
             n = sum(r.reviewer_name is not None for r in rows)
             labels = Counter(r.sentiment for r in rows)
-            each = float(np.float32(half_away(key[3] / n, 2))) if n > 1 and key[3] is not None else None
+            each = float(np.float32(half_away(float(np.float32(key[3] / n)), 2))) if n > 1 and key[3] is not None else None
             out.append((*key, n, labels["positive"], labels["negative"], share(labels["positive"], n), each))
         return out
 
@@ -164,3 +165,12 @@ def test_review_velocity(spark, tables):
 def test_rounds_before_narrowing(spark):
     row = spark.range(1).select(round_float(F.lit(401.0) / F.lit(40.0), 2), round_float(F.lit(26.75) / F.lit(10.0), 2)).first()
     assert [round(x, 4) for x in row] == [half_away(401 / 40, 2), half_away(2.675, 2)]
+
+
+def test_price_per_review_is_narrowed_before_rounding(spark):
+    counts = [(1, 26.75, 10), (2, 11.25, 50), (3, 30.0, 4), (4, 30.0, 1)]
+    rows = [(i, None, None, price, None, None, None, n, 0, 0) for i, price, n in counts]
+    grouped = spark.createDataFrame(rows, "listing_id long, listing_name string, room_type string, price float, host_id long, host_name string, "
+                                          "is_superhost boolean, total_reviews long, positive_reviews long, negative_reviews long")
+    got = [r.price_per_review and round(r.price_per_review, 4) for r in marts.listing_measures(grouped).orderBy("listing_id").collect()]
+    assert got == [2.67, 0.22, 7.5, None]
