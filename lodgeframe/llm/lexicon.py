@@ -223,7 +223,7 @@ def decoder(tokenizer: str) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         spelled = encoder(tokenizer).token_bytes
-        return pa.array([b"".join(map(spelled.__getitem__, row.values.to_pylist())).decode("utf-8", "replace") if row.is_valid else None
+        return pa.array([b"".join(map(spelled.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist())).decode("utf-8", "replace") if row.is_valid else None
                          for row in ids], pa.string())
 
     return decode
