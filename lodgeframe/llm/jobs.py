@@ -95,10 +95,10 @@ def documents_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with a lexicon of all documents' frequent words, decode it again and report checksums of both."""
     docs, vocabulary = read(spark, folder, "documents"), tokens.tokenizer_path()
-    encoded = lexicon.encode_documents(docs, vocabulary, lexicon.build_lexicon(docs, vocabulary))
+    encoded = lexicon.encode_documents(docs, vocabulary, lexicon.build_lexicon(docs, vocabulary), decoded=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2(lexicon.decoder(vocabulary)("ids").cast("binary"), 256).alias("decoded_sha256"))
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ _IRREGULAR = r"[ \n][ \n]|^[ \n]|[ \n]\z|[\t\x0B\f\r\x{85}\p{Zl}\p{Zp}]|[^ \P{Zs
 _LONGEST_WORD = 40  # bytes, of words in the lexicon
 _SKIPPED = 32  # bits of an arc that hold the number of words skipped
 _ROWS_AT_ONCE = 512
+_ROWS_COUNTED = 3000
 
 
 def compile_automaton(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,11 +166,11 @@ def _lexicon(name: str, tokenizer: str) -> Lexicon:
 def frequent_words(docs: DataFrame, limit: int, text_column: str = "text") -> list[str]:
     """The words that make up at least one in ``limit`` of all words of all texts, so at most ``limit`` words.
 
-    Every batch of rows is counted; a word that occurs only once in a batch adds nothing to its count there.
+    A few thousand texts are counted at a time; a word that occurs only once in them adds nothing to its count there.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS_COUNTED) for whole in batches for at in range(0, whole.num_rows, _ROWS_COUNTED)):
             seen: Counter[str] = Counter()
             for text in batch.column(0):
                 if text.is_valid:
@@ -200,9 +201,17 @@ def build_lexicon(docs: DataFrame, tokenizer: str, limit: int = 1 << 19, text_co
     return path.rpartition("/")[2]
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, lexicon: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _spelled(ids: pa.ListArray, token_bytes: list[bytes]) -> pa.StringArray:
+    """The text that each row's ids spell; bytes that are no UTF-8 become U+FFFD."""
+    return pa.array([b"".join(map(token_bytes.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist())).decode("utf-8", "replace")
+                     if row.is_valid else None for row in ids], pa.string())
+
+
+def encode_documents(docs: DataFrame, tokenizer: str, lexicon: str, id_column: str = "doc_id", text_column: str = "text",
+                     decoded: bool = False) -> DataFrame:
     """One row per row of ``docs``: doc_id and ids, as encoding every whole text at once gives them.
 
+    With ``decoded`` a column of that name holds the texts decoded from the ids, a few documents at a time.
     A null or empty text has no ids. Other columns of ``docs`` are not read.
     """
 
@@ -211,19 +220,19 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon: str, id_column: s
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 part = batch.slice(at, _ROWS_AT_ONCE)
-                yield pa.record_batch([part.column(0), words.encode(part.column(1))], names=["doc_id", "ids"])
+                ids = words.encode(part.column(1))
+                texts = {"decoded": _spelled(ids, words.exact.token_bytes)} if decoded else {}
+                yield pa.record_batch({"doc_id": part.column(0), "ids": ids, **texts})
 
     chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    return chosen.mapInArrow(encode, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return chosen.mapInArrow(encode, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", decoded string" * decoded)
 
 
 def decoder(tokenizer: str) -> Callable[[Column], Column]:
-    """A function from a column of ids to the texts that they spell; bytes that are no UTF-8 become U+FFFD."""
+    """A function from a column of ids, such as saved ones, to the texts that they spell."""
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        spelled = encoder(tokenizer).token_bytes
-        return pa.array([b"".join(map(spelled.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist())).decode("utf-8", "replace") if row.is_valid else None
-                         for row in ids], pa.string())
+        return _spelled(ids, encoder(tokenizer).token_bytes)
 
     return decode
