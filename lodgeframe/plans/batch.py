@@ -13,9 +13,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeframe.operators import (browse, clean, context, guest_sketches, history, marts, moon, price_model, quality, reports, sentiment_model,
-                                  snapshots, stats, trends)
+                                  snapshots, stats, term_sets, trends)
 from lodgeframe.schemas import ACCEPTED_SENTIMENTS
-from lodgeframe.session import configure, new_work_path, unique_table_name
+from lodgeframe.session import checkpoint_root, configure, new_work_path, unique_table_name
 from lodgeframe.sources import repair, store, tables
 
 
@@ -401,6 +401,14 @@ def host_portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFram
     return context.host_portfolio_concentration(Raw(spark, data_dir).clean_listings)
 
 
+# Complaints.
+def complaint_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that at least one in twenty negative reviews hold together."""
+    raw = Raw(spark, data_dir)
+    checkpoint_root(spark)
+    return term_sets.complaint_term_sets(raw.clean_reviews)
+
+
 # Free filters.
 def browse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """An example search: reviews since 2020, not positive, that mention a certain phrase."""

@@ -114,7 +114,7 @@ def add_review_export(lines: DataFrame, listings: DataFrame, hosts: DataFrame, f
     rejected lines are kept per export file, and a file that comes again, corrected or not,
     replaces all its own rows and no others, so adding an export twice changes nothing. Every line
     but headers and empty ones is either a review or in quarantine with a reason;
-    :func:`saved_rows` reads both tables.
+    :func:`~lodgeframe.sources.store.saved_rows` reads both tables.
     """
     spark = lines.sparkSession
     records = repair.repair_csv(lines)
@@ -124,33 +124,19 @@ def add_review_export(lines: DataFrame, listings: DataFrame, hosts: DataFrame, f
     rejected = clean.reject_reviews(records, keep=place).select(*place, "reason")
     unreadable = repair.unreadable_lines(lines).withColumn("reason", F.lit("unreadable"))
     files = lines.select("file_name").distinct()
-    _replace_files(clean.clean_reviews(records, keep=["file_name"]), files, f"{folder}/reviews")
-    _replace_files(rejected.unionByName(unreadable), files, f"{folder}/quarantine")
-    mart = marts.listing_metrics(listings, hosts, saved_rows(spark, f"{folder}/reviews"))
+    store.replace_partitions(clean.clean_reviews(records, keep=["file_name"]), files, f"{folder}/reviews")
+    store.replace_partitions(rejected.unionByName(unreadable), files, f"{folder}/quarantine")
+    mart = marts.listing_metrics(listings, hosts, store.saved_rows(spark, f"{folder}/reviews"))
     mart.write.mode("overwrite").parquet(f"{folder}/listing_metrics")
     return spark.read.parquet(f"{folder}/listing_metrics")
 
 
-def _replace_files(rows: DataFrame, files: DataFrame, path: str) -> None:
-    """Write rows into one partition per export file, replacing the partitions of all ``files`` and no others.
-
-    Every file also gets one row marked as empty, so that a file without rows replaces its old ones too.
-    """
-    marked = rows.withColumn("_empty", F.lit(False)).unionByName(files.withColumn("_empty", F.lit(True)), allowMissingColumns=True)
-    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
-
-
-def saved_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The reviews or the quarantine that :func:`add_review_export` keeps under ``path``."""
-    return spark.read.parquet(path).filter("NOT _empty").drop("_empty")
-
-
 def add_review_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the loaded reviews in a new folder, then add the raw export lines to them."""
     raw = Raw(spark, data_dir)
     folder = new_work_path(spark, "reviews")
     loaded = spark.createDataFrame([("loaded",)], "file_name string")
-    _replace_files(raw.clean_reviews.withColumn("file_name", F.lit("loaded")), loaded, f"{folder}/reviews")
+    store.replace_partitions(raw.clean_reviews.withColumn("file_name", F.lit("loaded")), loaded, f"{folder}/reviews")
     return add_review_export(raw.review_lines, raw.clean_listings, raw.clean_hosts, folder)
 
 

@@ -79,6 +79,21 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table: str, key: str
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def replace_partitions(rows: DataFrame, partitions: DataFrame, path: str) -> None:
+    """Write rows into one folder per value of the column of ``partitions``, replacing those of all its values and no others.
+
+    Every value also gets one row marked as empty, so that a partition without rows loses its old ones too. ``rows``
+    may be read from ``path`` itself, as old files stay until all new ones are written.
+    """
+    marked = rows.withColumn("_empty", F.lit(False)).unionByName(partitions.withColumn("_empty", F.lit(True)), allowMissingColumns=True)
+    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions.columns).parquet(path)
+
+
+def saved_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`replace_partitions` keeps under ``path``."""
+    return spark.read.parquet(path).filter("NOT _empty").drop("_empty")
+
+
 def write_version(spark: SparkSession, rows: DataFrame, table: str, version_column: str, version: int) -> None:
     """Store ``rows`` as version ``version`` of a change-log table partitioned by ``version_column``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgeframe.operators import marts, moon, trends
 from lodgeframe.plans import batch, workflows
+from lodgeframe.sources import store
 
 REVIEW = "listing_id long, review_date timestamp, reviewer_name string, review_text string, sentiment string"
 
@@ -119,8 +120,8 @@ def test_export_is_added_once(spark, small_dir, tmp_path):
     first = rows(workflows.add_review_export(raw.review_lines, raw.clean_listings, raw.clean_hosts, str(tmp_path)))
     again = rows(workflows.add_review_export(raw.review_lines, raw.clean_listings, raw.clean_hosts, str(tmp_path)))
     assert first == again
-    added = workflows.saved_rows(spark, f"{tmp_path}/reviews").count()
-    held_back = workflows.saved_rows(spark, f"{tmp_path}/quarantine").count()
+    added = store.saved_rows(spark, f"{tmp_path}/reviews").count()
+    held_back = store.saved_rows(spark, f"{tmp_path}/quarantine").count()
     header = "listing_id,date,reviewer_name,comments,sentiment"
     lines = [r.line.rstrip("\r\n") for r in raw.review_lines.collect()]
     assert added + held_back == sum(line not in ("", header) for line in lines) and added and held_back
@@ -133,7 +134,7 @@ def test_corrected_export_file_replaces_its_rows_in_both_tables(spark, tmp_path)
     hosts = spark.createDataFrame([(1, "Bo", True)], "host_id long, host_name string, is_superhost boolean")
 
     def places(table: str) -> list[str]:
-        return sorted(r.file_name for r in workflows.saved_rows(spark, f"{tmp_path}/{table}").collect())
+        return sorted(r.file_name for r in store.saved_rows(spark, f"{tmp_path}/{table}").collect())
 
     for a, b, c, reviewed, held_back in ((bad, good, good, ["b", "c"], ["a"]), (good, bad, None, ["a", "c"], ["b"]), (good, "x", None, ["a", "c"], ["b"])):
         files = {"a": a, "b": b, "c": c}
