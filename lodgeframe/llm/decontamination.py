@@ -6,7 +6,9 @@ looked up in an index of the items' fingerprints that is split into one block
 of bits more than the allowed distance: of two fingerprints within that
 distance, one block at least is equal, so the index misses none. Candidates
 are then compared exactly by their weighted shingles. Windows that share too
-few shingles with all items to be similar to any get no fingerprint.
+few shingles with all items to be similar to any get no fingerprint. Items of
+fewer than five words have no such shingle and are found where all their words
+stand in a row.
 """
 
 from __future__ import annotations
@@ -19,11 +21,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeframe.llm.shingles import WHITE_SPACE_OR_PUNCTUATION, shingle_hashes, slices, word_hashes
+from lodgeframe.llm.shingles import WHITE_SPACE_OR_PUNCTUATION, RunHashes, shingle_hashes, slices, word_bounds
 
 SHINGLE_WORDS = 5
 RADIUS = 20  # texts with a similarity of 0.8 differ in 10 of 64 bits on average, with a deviation of 3
 _BITS = np.arange(64, dtype=np.uint64)
+_WINDOWS_AT_ONCE = 1 << 13
+
+
+def words_of(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in UTF-8 texts that begin at ``starts`` and, per text, the index of its first word.
+
+    Chinese and Japanese do not part words by spaces, so there every character is a word and their punctuation is none.
+    """
+    first, end = word_bounds(data, starts, WHITE_SPACE_OR_PUNCTUATION)
+    at = np.flatnonzero((data >= 0xE3) & (data <= 0xE9) | (data == 0xEF))  # first bytes of U+3000 to U+9FFF and of U+F000 to U+FFFF
+    if len(at):
+        code = (data[at].astype(np.int32) & 15) << 12 | (data[at + 1].astype(np.int32) & 63) << 6 | data[at + 2] & 63
+        sign = (code < 0x3040) & (code != 0x3005) & (code != 0x3007) | (code > 0xFF00) & (code < 0xFF10) | (code > 0xFF19) & (code < 0xFF21)
+        alone = at[(code < 0xA000) | sign]
+        after = alone[alone + 3 < len(data)] + 3
+        begins = np.union1d(first, np.concatenate([alone, after[~WHITE_SPACE_OR_PUNCTUATION[data[after]]]]))
+        end = np.minimum(end[np.searchsorted(end, begins, side="right")], np.append(begins[1:], len(data)))
+        first = begins
+        kept = ~np.isin(first, at[sign])
+        first, end = first[kept], end[kept]
+    return RunHashes(data)(first, end), np.searchsorted(first, starts)
 
 
 def fingerprints(grams: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -71,9 +94,14 @@ class ItemIndex:
     def __init__(self, items: Iterable[tuple[int, str]]) -> None:
         self.grams: dict[int, list[np.ndarray]] = {}
         self.ids: dict[int, list[int]] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words, then by the hash of all words
         for item, text in items:
-            own = _shingles(text)
-            if len(own):
+            data = np.frombuffer(text.encode(), dtype=np.uint8)
+            words, _ = words_of(data, np.array([0, len(data)]))
+            own = shingle_hashes(words, SHINGLE_WORDS)
+            if 0 < len(words) < SHINGLE_WORDS:
+                self.short.setdefault(len(words), {}).setdefault(int(own[0]), []).append(item)
+            elif len(own):
                 self.grams.setdefault(len(own), []).append(own)
                 self.ids.setdefault(len(own), []).append(item)
         self.known = np.unique(np.concatenate([g for own in self.grams.values() for g in own])) if self.grams else np.empty(0, np.uint64)
@@ -82,8 +110,17 @@ class ItemIndex:
         self.marks = np.zeros(1 << 20, dtype=bool)
         self.marks[(self.known >> np.uint64(44)).astype(np.int64)] = True
 
-    def find(self, grams: np.ndarray, similarity: float) -> dict[int, tuple[float, int, int]]:
+    def find(self, words: np.ndarray, similarity: float) -> dict[int, tuple[float, int, int]]:
         """Per item in a text: the best similarity, and the first word and number of words where it is found."""
+        found = self._find_long(shingle_hashes(words, SHINGLE_WORDS), similarity) if len(words) >= SHINGLE_WORDS else {}
+        for n, items in self.short.items():
+            if len(words) >= n:
+                runs, firsts = np.unique(shingle_hashes(words, n), return_index=True)
+                for at in np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64))):
+                    found |= {item: (1.0, int(firsts[at]), n) for item in items[int(runs[at])]}
+        return found
+
+    def _find_long(self, grams: np.ndarray, similarity: float) -> dict[int, tuple[float, int, int]]:
         shared = self.marks[(grams >> np.uint64(44)).astype(np.int64)]
         if not shared.any():
             return {}
@@ -99,30 +136,26 @@ class ItemIndex:
             starts = np.flatnonzero(before[length:] - before[:-length] >= least - 1e-9)
             if not len(starts):
                 continue
-            windows, numbers = index.near(fingerprints(grams, starts, length))
-            for start, number in zip(starts[windows].tolist(), numbers.tolist()):
-                item = self.ids[n][number]
-                if best.get(item, (0.0,))[0] == 1:
-                    continue
-                found = weighted_similarity(grams[start: start + length], self.grams[n][number])
-                if found >= similarity and found > best.get(item, (0.0,))[0]:
-                    best[item] = (found, start, length + SHINGLE_WORDS - 1)
+            for near_starts in np.split(starts, np.flatnonzero(np.diff(starts // _WINDOWS_AT_ONCE)) + 1):
+                windows, numbers = index.near(fingerprints(grams, near_starts, length))
+                for start, number in zip(near_starts[windows].tolist(), numbers.tolist()):
+                    item = self.ids[n][number]
+                    if best.get(item, (0.0,))[0] == 1:
+                        continue
+                    found = weighted_similarity(grams[start: start + length], self.grams[n][number])
+                    if found >= similarity and found > best.get(item, (0.0,))[0]:
+                        best[item] = (found, start, length + SHINGLE_WORDS - 1)
         return best
 
 
-def _shingles(text: str) -> np.ndarray:
-    data = np.frombuffer(text.encode(), dtype=np.uint8)
-    words, _ = word_hashes(data, np.array([0, len(data)]), WHITE_SPACE_OR_PUNCTUATION) if len(data) else (np.empty(0, np.uint64), None)
-    return shingle_hashes(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else words[:0]
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, items_at_once: int = 20_000,
                id_column: str = "doc_id", text_column: str = "text", item_id_column: str = "item_id",
                item_text_column: str = "text") -> DataFrame:
     """One row per document row and item found in it: doc_id, item_id, similarity, start_word, words.
 
-    Case of A-Z, punctuation and white space do not matter. Items of fewer than
-    five words say too little to tell a leak and are never found; null texts
+    Case of A-Z, punctuation and white space do not matter. An item of fewer than
+    five words is found wherever exactly these words stand in a row, so leave out
+    items that are everyday words; null texts and texts without words
     hold and are nothing. Items are sent to the tasks in blocks of
     ``items_at_once``, each compared with all documents, so any number of items
     works. Other columns are not read.
@@ -159,12 +192,12 @@ def _indexes(items: DataFrame, items_at_once: int) -> Iterator[ItemIndex]:
 
 
 def _hits(index: ItemIndex, texts: pa.Array, similarity: float) -> Iterator[tuple[int, dict[int, tuple[float, int, int]]]]:
-    """(place of the text, items found in it) for every text of five words or more."""
+    """(place of the text, items found in it) for every text with words."""
     for row, data, starts in slices(texts):
-        words, firsts = word_hashes(data, starts, WHITE_SPACE_OR_PUNCTUATION)
+        words, firsts = words_of(data, starts)
         for at, (a, b) in enumerate(zip(firsts[:-1], firsts[1:])):
-            if b - a >= SHINGLE_WORDS:
-                yield row + at, index.find(shingle_hashes(words[a:b], SHINGLE_WORDS), similarity)
+            if b > a:
+                yield row + at, index.find(words[a:b], similarity)
 
 
 def _scan(shared, similarity: float):

@@ -7,8 +7,10 @@ import hashlib
 import os
 import random
 import re
+import string
 import tempfile
-from collections import defaultdict
+import tracemalloc
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -136,6 +138,51 @@ def test_leaks(spark, docs, empty):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_against_plain_comparison(spark):
+    """Every window of an item's length, compared by its counted shingles in plain Python."""
+    def words(text):
+        signs = "、。「」，？" + string.punctuation
+        return re.findall(r"[\u3040-\u9fff]|[^\s\u3040-\u9fff]+", "".join(" " if c in signs else c.lower() for c in text))
+
+    def grams(own, n):
+        return Counter(tuple(own[i: i + n]) for i in range(len(own) - n + 1))
+
+    def best(text, item):
+        own, asked = words(text), words(item)
+        size = min(5, len(asked))
+        length = min(len(own), len(asked))
+        pairs = [(grams(own[i: i + length], size), grams(asked, size)) for i in range(len(own) - length + 1)] if length >= size > 0 else []
+        return max((sum((a & b).values()) / sum((a | b).values()) for a, b in pairs), default=0)
+
+    pick = random.Random(5)
+    chinese = "".join(pick.sample([chr(c) for c in range(0x4E00, 0x4E80)], 60))
+    question = chinese[:12] + "，" + chinese[12:24] + "？"
+    items = [prose(70, 40), prose(71, 60), question, "Why Not", "one", "你好。", prose(70, 40), "?!"]
+    texts = [chinese, "x" + chinese[:24] + "y", chinese[:10], "你 好", "say 你好abc", "you", "So: why, not?", "whynot", "ONE", "", None, "?!", " ".join(items[:2])]
+    for item in items[:2]:  # made up: items with words replaced, some few enough to be found
+        for changes in range(5):
+            edited = item.split()
+            for at in pick.sample(range(len(edited)), changes):
+                edited[at] = "changed"
+            texts.append(f"{prose(72, 30)} {' '.join(edited)} {prose(73, 30)}")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    expected = {(d, i): best(text or "", item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert {(r.doc_id, r.item_id): pytest.approx(r.similarity) for r in found} == {pair: s for pair, s in expected.items() if s >= 0.8}
+    assert any(r.similarity < 1 for r in found)
+
+
+def test_leaks_at_both_ends_of_a_long_text():
+    item = prose(80, 30)
+    index = decontamination.ItemIndex([(1, item), (2, prose(81, 30))])
+    data = np.frombuffer(f"{prose(81, 30)} {prose(82, 300_000)} {item}".encode(), dtype=np.uint8)
+    words, _ = decontamination.words_of(data, np.array([0, len(data)]))
+    tracemalloc.start()
+    assert index.find(words, 0.8) == {2: (1.0, 0, 30), 1: (1.0, 300_030, 30)}
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def test_hamming_index_misses_nothing():
     pick = np.random.default_rng(0)
     prints = pick.integers(0, 1 << 63, 300, dtype=np.uint64)
