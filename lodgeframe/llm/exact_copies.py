@@ -103,6 +103,8 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             break
         dealt.join(full, "bucket", "left_semi").drop("bucket").write.parquet(f"{work}/level-{level + 1}")
         waiting = spark.read.parquet(f"{work}/level-{level + 1}")
+    else:
+        raise RuntimeError("buckets of different texts are still too large after 64 splits; raise bucket_bytes")
 
     # The texts have done their part: keep only the narrow columns and free the shared folder of them.
     found.write.parquet(f"{work}/groups")
