@@ -18,44 +18,56 @@ from lodgeframe.streaming.reviews import read_upserted, review_stream, start_que
 WEEK, EARLIER = 7, 84  # days; the twelve weeks before the week judged
 LEAST, TIMES_USUAL = 5, 3
 
-_CHANGES = "listing_id long, day date, week_reviews long, earlier_reviews long, stands boolean"
-_EPOCH = np.datetime64("1970-01-01")
+BUCKETS = 1024  # groups of listings whose daily counts are kept and judged together
 
+_COUNTS = ["listing_id", "day", "n"]
+_CHANGES = "listing_id long, day int, week_reviews long, earlier_reviews long, stands boolean"
+_APART = 10_000_000  # days between listings on one line of days, more than the calendar has
 
-def burst_days(days: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-    """The days with an alert, from a listing's days with reviews (ascending) and their counts."""
-    total = np.append(0, np.cumsum(counts))
-    since_week, since_earlier = np.searchsorted(days, days - WEEK + 1), np.searchsorted(days, days - WEEK - EARLIER + 1)
+
+def burst_days(daily: pd.DataFrame) -> pd.DataFrame:
+    """The alerts of daily counts (listing_id, day as a number, n), which are in ascending order of listing and day."""
+    listings, days = daily["listing_id"].to_numpy(), daily["day"].to_numpy()
+    place = np.cumsum(np.diff(listings, prepend=listings[:1]) != 0) * _APART + days
+    total = np.append(0, np.cumsum(daily["n"].to_numpy()))
+    since_week, since_earlier = np.searchsorted(place, place - WEEK + 1), np.searchsorted(place, place - WEEK - EARLIER + 1)
     week = total[1:] - total[since_week]
     earlier = total[since_week] - total[since_earlier]
     alert = (week >= LEAST) & (week * (EARLIER // WEEK) > TIMES_USUAL * earlier)
-    return pd.DataFrame({"day": days[alert], "week_reviews": week[alert], "earlier_reviews": earlier[alert]})
+    return pd.DataFrame({"listing_id": listings[alert], "day": days[alert], "week_reviews": week[alert], "earlier_reviews": earlier[alert]})
 
 
 def _count_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per listing and day of a batch, so that a much reviewed listing moves few rows."""
+    """One row per listing and day of about a million reviews, so that a much reviewed listing moves few rows."""
+    waiting, rows = [], 0
+
+    def counted() -> list[pa.RecordBatch]:
+        daily = pa.Table.from_batches(waiting).group_by(["bucket", "listing_id", "day"]).aggregate([([], "count_all")])
+        return daily.rename_columns(["bucket", *_COUNTS]).to_batches()
+
     for batch in batches:
-        counted = pa.table(batch).group_by(["listing_id", "day"]).aggregate([([], "count_all")])
-        yield from counted.rename_columns(["listing_id", "day", "n"]).to_batches()
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= 1_000_000:
+            yield from counted()
+            waiting, rows = [], 0
+    if waiting:
+        yield from counted()
 
 
 def _update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new reviews to a listing's daily counts and report every alert that is new, has other figures or is withdrawn."""
-    days, counts = (np.array(values, dtype="<i8") for values in (state.get if state.exists else ([], [])))
-    new = pd.concat(list(parts))
-    arrived = (new["day"].to_numpy().astype("datetime64[D]") - _EPOCH).astype("<i8")
-    before = burst_days(days, counts)
-    all_days, place = np.unique(np.append(days, arrived), return_inverse=True)
-    all_counts = np.bincount(place, weights=np.append(counts, new["n"].to_numpy()), minlength=len(all_days)).astype("<i8")
-    after = burst_days(all_days, all_counts)
-    state.update((all_days.tolist(), all_counts.tolist()))
-
-    gone = before[~before["day"].isin(after["day"])].assign(stands=False)
-    changed = after.merge(before.assign(known=True), how="left").assign(stands=True)
-    changed = pd.concat([changed[changed["known"].isna()].drop(columns="known"), gone])
-    changed["day"] = (_EPOCH + changed["day"].to_numpy(dtype="<i8")).astype("datetime64[s]")
-    changed.insert(0, "listing_id", key[0])
-    yield changed
+    """Add new reviews to the daily counts of a bucket and report every alert that is new, has other figures or is withdrawn."""
+    saved = state.get if state.exists else (b"",) * len(_COUNTS)
+    known = pd.DataFrame({name: np.frombuffer(values, dtype="<i8") for name, values in zip(_COUNTS, saved)})
+    daily = pd.concat([known, *(part[_COUNTS].astype("int64") for part in parts)]).groupby(["listing_id", "day"], as_index=False)["n"].sum()
+    state.update(tuple(daily[name].to_numpy(dtype="<i8").tobytes() for name in _COUNTS))
+
+    before, after = burst_days(known), burst_days(daily)
+    changed = after.merge(before, how="left", indicator="seen").query("seen == 'left_only'").assign(stands=True)
+    gone = before.merge(after[["listing_id", "day"]], how="left", indicator="seen").query("seen == 'left_only'").assign(stands=False)
+    for alerts in (changed, gone):
+        if len(alerts):
+            yield alerts.drop(columns="seen")
 
 
 def review_burst_stream(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: Mapping | None = None,
@@ -64,12 +76,16 @@ def review_burst_stream(spark: SparkSession, source: str, table: str, checkpoint
 
     There is an alert for a listing's day with reviews if the seven days up to it hold at least five, and more than
     three times the weekly mean of the twelve weeks before. A late review, however late, can raise an alert for a past day, change
-    its figures or withdraw it. The state holds one count per listing and day with reviews.
+    its figures or withdraw it. The state holds one count per listing and day with reviews, in ``BUCKETS`` groups of
+    listings: a group costs about as much to update as a single listing would.
     """
     reviews = clean_reviews(review_stream(spark, source, max_files_per_trigger))
-    daily = reviews.select("listing_id", F.to_date("review_date").alias("day")).mapInArrow(_count_in_place, "listing_id long, day date, n long")
-    changes = daily.groupBy("listing_id").applyInPandasWithState(
-        _update, _CHANGES, "days array<long>, counts array<long>", "update", GroupStateTimeout.NoTimeout)
+    days = reviews.select(F.pmod(F.xxhash64("listing_id"), F.lit(BUCKETS)).alias("bucket"), "listing_id",
+                          F.unix_date(F.to_date("review_date")).alias("day"))
+    daily = days.mapInArrow(_count_in_place, "bucket long, listing_id long, day int, n long")
+    changes = daily.groupBy("bucket").applyInPandasWithState(
+        _update, _CHANGES, ", ".join(f"{name} binary" for name in _COUNTS), "update", GroupStateTimeout.NoTimeout)
+    changes = changes.withColumn("day", F.date_from_unix_date("day"))
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert_changes(table, ["listing_id", "day"]))
     return start_query(writer, checkpoint, trigger)
 

@@ -40,3 +40,14 @@ def test_late_reviews_raise_change_and_withdraw_alerts_across_restarts(spark):
         seen.append({tuple(row) for row in alerts.read_alerts(spark, table).collect()})
         assert seen[-1] == alerts_of(so_far)
     assert seen[0] - seen[1] and (3, date(2021, 3, 1), 6, 0) in seen[1] - seen[2]
+
+
+def test_many_listings_share_few_groups_of_state(spark):
+    # Made up: more listings than groups, each with one burst.
+    root, table = tempfile.mkdtemp(prefix="run-"), f"bursts_{uuid.uuid4().hex[:8]}"
+    rows = [(str(listing), "2021-03-01", "guest", "text", "positive") for listing in range(1500) for _ in range(5)]
+    spark.createDataFrame(rows, REVIEWS_SCHEMA).write.parquet(f"{root}/landing/0")
+    query = alerts.review_burst_stream(spark, f"{root}/landing/*", table, f"{root}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1024
+    assert {tuple(row) for row in alerts.read_alerts(spark, table).collect()} == alerts_of(rows)
