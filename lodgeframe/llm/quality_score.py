@@ -5,11 +5,14 @@ score higher than a bad one. That is logistic regression on the difference of
 their features. Documents below a quantile of the training scores, the share
 of bad ones among the labels, are rejected. Features describe how a text is
 written (characters, words, repetition), not what it says.
+
+Every label counts: labels are dealt into blocks, each block learns from all of its
+own, and the model is the mean of what the blocks learned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeframe.llm.shingles import shingle_hashes, slices, word_bounds, word_hashes
+from lodgeframe.sources.tables import broadcast_if_small
 
 ACCEPTED_FROM = 0.3
 _BINS = 10
@@ -64,11 +68,15 @@ class QualityModel:
         bins = np.stack([np.searchsorted(cuts, column, side="left") for cuts, column in zip(self.cuts, raw.T)], axis=1)
         return bins + np.arange(raw.shape[1]) * (_BINS + 1)
 
+    def raw_scores(self, raw: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each document's features."""
+        return self.weights[self._binned(raw)].sum(axis=1)
+
     def scores(self, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """From 0 to 1; ``ACCEPTED_FROM`` and more is accepted."""
         if not len(texts):
             return np.empty(0)
-        margin = self.weights[self._binned(features(texts))].sum(axis=1) - self.accepted_from
+        margin = self.raw_scores(features(texts)) - self.accepted_from
         odds = np.exp(np.clip(margin, -30, 30)) * ACCEPTED_FROM / (1 - ACCEPTED_FROM)
         return odds / (1 + odds)
 
@@ -94,43 +102,76 @@ class QualityModel:
         return docs.mapInArrow(run, docs.schema)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, id_column: str = "doc_id",
-        text_column: str = "text") -> QualityModel:
-    """Learn from ``labels`` (doc_id, label: 1 good, 0 bad); null labels and unknown documents are left out.
+def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+        block_size: int = 20_000) -> QualityModel:
+    """Learn from all ``labels`` (doc_id, label: 1 good, 0 bad); null labels and unknown documents are left out.
 
-    At most ``max_labels`` labels are used, picked by a hash of the id, so the
-    sample is the same in every run. Without documents of both kinds there is
-    nothing to rank: every document then gets the same, accepted score.
+    About ``block_size`` labels are learned from together, more if one kind is so rare that blocks would lack it. Without
+    documents of both kinds there is nothing to rank: every document then gets the same, accepted score.
     """
-    sample = labels.select("doc_id", F.col("label").cast("int")).dropna().dropDuplicates(["doc_id"])
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels).withColumnRenamed("doc_id", "labelled")
-    chosen = docs.join(F.broadcast(sample), docs[id_column] == F.col("labelled")).select(docs[text_column].alias("text"), "label")
+    known = labels.select(F.col("doc_id").alias("labelled"), F.col("label").cast("int")).dropna().dropDuplicates(["labelled"])
+    chosen = docs.join(broadcast_if_small(known, 1_000_000), docs[id_column] == F.col("labelled")).select(
+        docs[text_column].alias("text"), F.col("label") == 1, F.xxhash64("labelled"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 own = features(batch.column(0)).astype("<f8")
-                yield pa.record_batch([batch.column(1), pa.array([row.tobytes() for row in own], pa.binary())], names=["label", "own"])
+                yield pa.record_batch([*batch.columns[1:], pa.array([row.tobytes() for row in own], pa.binary())], names=["good", "place", "own"])
+
+    described = chosen.mapInArrow(describe, "good boolean, place long, own binary").persist()
+    try:
+        return _fit(described, block_size)
+    finally:
+        described.unpersist()
+
 
-    rows = chosen.mapInArrow(run, "label int, own binary").collect()
-    rows.sort()  # the order of arrival must not change the model
-    good = np.array([r.label for r in rows]) == 1
-    if good.all() or not good.any():
-        width = features(pa.array([""])).shape[1]
+def _fit(described: DataFrame, block_size: int) -> QualityModel:
+    """Cut points, weights and the accepted score from the features of all labelled documents."""
+    width = features(pa.array([""])).shape[1]
+    found = {row.good: row["count"] for row in described.groupBy("good").count().collect()}
+    if len(found) < 2:
         return QualityModel(np.zeros((width, _BINS)), np.zeros(width * (_BINS + 1)), 0.0)
-    return _fit(np.array([np.frombuffer(r.own, dtype="<f8") for r in rows]), good)
+    total, bad = sum(found.values()), found[False]
+    blocks = max(1, min(-(-total // block_size), min(found.values()) // 50))
+    dealt = described.withColumn("block", F.pmod("place", F.lit(blocks))).groupBy("block")
 
+    def mean_of_blocks(learn: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def run(block: pa.Table) -> pa.Table:
+            block = block.sort_by([("good", "ascending"), ("own", "ascending")])  # the order of arrival must not change the model
+            return pa.table({"learned": [learn(_unpacked(block["own"]), block["good"].to_numpy()).astype("<f8").tobytes()]})
 
-def _fit(raw: np.ndarray, good: np.ndarray, pairs: int = 20_000, steps: int = 200, penalty: float = 1e-4) -> QualityModel:
-    """Gradient descent on the logistic loss of feature differences between good and bad documents."""
-    # Cut points come from both kinds alike, so a rare kind has bins of its own.
+        return _unpacked(pa.array(sorted(row.learned for row in dealt.applyInArrow(run, "learned binary").collect()))).mean(axis=0)
+
+    cuts = mean_of_blocks(_cuts).reshape(width, _BINS)
+    model = QualityModel(cuts, mean_of_blocks(lambda raw, good: _weights(cuts, raw, good)), 0.0)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.record_batch([pa.array(model.raw_scores(_unpacked(batch.column(0))))], names=["score"])
+
+    around = [(bad - 0.5) / total, (bad + 0.5) / total]  # the last score that is rejected and the first that is accepted
+    border = described.select("own").mapInArrow(score, "score double").approxQuantile("score", around, 1e-5)
+    return QualityModel(cuts, model.weights, float(np.mean(border)))
+
+
+def _unpacked(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), dtype="<f8").reshape(len(rows), -1)
+
+
+def _cuts(raw: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Cut points from both kinds alike, so that a rare kind has bins of its own."""
     both = [np.quantile(part, np.linspace(0, 1, _BINS // 2 + 2)[1:-1], axis=0).T for part in (raw[good], raw[~good])]
-    cuts = np.sort(np.hstack(both), axis=1)
+    return np.sort(np.hstack(both), axis=1)
+
+
+def _weights(cuts: np.ndarray, raw: np.ndarray, good: np.ndarray, steps: int = 200, penalty: float = 1e-4) -> np.ndarray:
+    """Gradient descent on the logistic loss of feature differences between good and bad documents, each in one pair or more."""
     model = QualityModel(cuts, np.zeros(raw.shape[1] * (_BINS + 1)), 0.0)
-    bins = model._binned(raw)
+    bins, pairs = model._binned(raw), max(20_000, len(raw))
     pick = np.random.default_rng(0)
-    better = bins[pick.choice(np.flatnonzero(good), pairs)]
-    worse = bins[pick.choice(np.flatnonzero(~good), pairs)]
+    better, worse = (bins[pick.permutation(np.resize(np.flatnonzero(kind), pairs))] for kind in (good, ~good))
     weights, speed = model.weights.copy(), np.full(len(model.weights), 1e-8)
     for _ in range(steps):
         miss = 1 / (1 + np.exp(np.clip(weights[better].sum(axis=1) - weights[worse].sum(axis=1), -30, 30)))
@@ -139,6 +180,4 @@ def _fit(raw: np.ndarray, good: np.ndarray, pairs: int = 20_000, steps: int = 20
                  - penalty * weights)
         speed += slope ** 2
         weights += 0.3 * slope / np.sqrt(speed)
-    scores = np.sort(weights[bins].sum(axis=1))
-    border = int((~good).sum())
-    return QualityModel(cuts, weights, float(scores[border - 1: border + 1].mean()))
+    return weights

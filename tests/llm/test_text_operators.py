@@ -287,6 +287,15 @@ def test_quality_on_held_out_labels(spark, medium_dir, empty):
     assert untrained.accepted(docs).count() == docs.count()
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made up: many good texts and a few bad ones, whose ids are the last by their hash.
+    ids = [row.id for row in spark.range(20_600).orderBy(F.xxhash64("id").desc()).collect()]
+    rows = [(i, f"$$ {n} !! {n} $$" if n < 300 else prose(i, 8), int(n >= 300)) for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(4)
+    scored = quality_score.fit(docs.select("doc_id", "text"), docs.select("doc_id", "label")).score(docs)
+    assert {r.doc_id for r in scored.filter("NOT accepted").collect()} == set(ids[:300])
+
+
 def test_language_on_held_out_texts(spark, medium_dir, empty):
     docs = documents_of(spark, medium_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
