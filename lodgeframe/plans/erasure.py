@@ -15,18 +15,23 @@ from pyspark.sql.types import StringType
 
 from lodgeframe.operators import clean, marts
 from lodgeframe.sources import store
+from lodgeframe.sources.tables import broadcast_if_small
 
 REVIEW_TABLES = ("reviews", "clean_reviews", "reject_reviews")
+MAX_BROADCAST_NAMES = 1_000_000
 
 
 def save_reviews(reviews: DataFrame, listings: DataFrame, hosts: DataFrame, folder: str, rows_per_part: int = 10_000_000) -> None:
     """Save raw, clean and rejected reviews and the listing mart in ``folder``, ready for :func:`erase_guests`."""
+    spark = reviews.sparkSession
     parts = 1 + reviews.count() // rows_per_part
-    for table, rows in zip(REVIEW_TABLES, (reviews, clean.clean_reviews(reviews), clean.reject_reviews(reviews))):
-        placed = rows.withColumn("part", F.pmod(F.xxhash64("reviewer_name"), F.lit(parts)).cast("int"))
-        store.replace_partitions(placed.hint("rebalance", "part"), reviews.sparkSession.range(parts).select(F.col("id").cast("int").alias("part")),
-                                 f"{folder}/{table}")
-    _save_mart(reviews.sparkSession, listings, hosts, folder)
+    all_parts = spark.range(parts).select(F.col("id").cast("int").alias("part"))
+    placed = reviews.withColumn("part", F.pmod(F.xxhash64("reviewer_name"), F.lit(parts)).cast("int"))
+    store.replace_partitions(placed.hint("rebalance", "part"), all_parts, f"{folder}/reviews")
+    saved = store.saved_rows(spark, f"{folder}/reviews")  # lies in parts already, so the other tables need no shuffle
+    store.replace_partitions(clean.clean_reviews(saved, keep=["part"]), all_parts, f"{folder}/clean_reviews")
+    store.replace_partitions(clean.reject_reviews(saved, keep=["part"]), all_parts, f"{folder}/reject_reviews")
+    _save_mart(spark, listings, hosts, folder)
 
 
 def erase_guests(names: DataFrame, listings: DataFrame, hosts: DataFrame, folder: str) -> DataFrame:
@@ -45,12 +50,17 @@ def erase_guests(names: DataFrame, listings: DataFrame, hosts: DataFrame, folder
         touched = named.select("part").distinct()
         parts = [row.part for row in touched.collect()]
         if parts:
-            left = saved.filter(F.col("part").isin(parts)).join(named.select("reviewer_name"), "reviewer_name", "left_anti").select(saved.columns)
-            store.replace_partitions(left.hint("rebalance", "part"), touched, f"{folder}/{table}")
+            store.replace_partitions(without_guests(saved.filter(F.col("part").isin(parts)), named), touched, f"{folder}/{table}")
     _save_mart(spark, listings, hosts, folder)
     return saved_reviews(spark, folder)
 
 
+def without_guests(reviews: DataFrame, named: DataFrame) -> DataFrame:
+    """The reviews whose ``reviewer_name`` is not in ``named``; they stay where they are unless very many names are given."""
+    names = broadcast_if_small(named.select("reviewer_name"), MAX_BROADCAST_NAMES)
+    return reviews.join(names, "reviewer_name", "left_anti").select(reviews.columns)
+
+
 def saved_reviews(spark: SparkSession, folder: str, table: str = "clean_reviews") -> DataFrame:
     """One of the saved ``REVIEW_TABLES``."""
     return store.saved_rows(spark, f"{folder}/{table}").drop("part")

@@ -83,10 +83,17 @@ def replace_partitions(rows: DataFrame, partitions: DataFrame, path: str) -> Non
     """Write rows into one folder per value of the column of ``partitions``, replacing those of all its values and no others.
 
     Every value also gets one row marked as empty, so that a partition without rows loses its old ones too. ``rows``
-    may be read from ``path`` itself, as old files stay until all new ones are written.
+    may be read from ``path`` itself, as old files stay until all new ones are written. A task keeps the files of
+    several partitions open, so that it need not sort its rows by partition first.
     """
     marked = rows.withColumn("_empty", F.lit(False)).unionByName(partitions.withColumn("_empty", F.lit(True)), allowMissingColumns=True)
-    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions.columns).parquet(path)
+    conf, open_files = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    previous = conf.get(open_files)
+    conf.set(open_files, "32")
+    try:
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions.columns).parquet(path)
+    finally:
+        conf.set(open_files, previous)
 
 
 def saved_rows(spark: SparkSession, path: str) -> DataFrame:

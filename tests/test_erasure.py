@@ -10,6 +10,7 @@ import pytest
 from lodgeframe.operators import clean, marts
 from lodgeframe.plans import erasure
 from tests import fixtures
+from tests.test_plans import physical_plan
 
 # Made up: one guest in several spellings (separate accent, capitals, white space around), others that only look alike.
 NAMES = ["Zoë Lind", "ZOË LIND", " zoë lind\t", "Zoe Lind", "Zoë  Lind", None, " ", "Kim", "ΝΙΚΟΣ", "Max"]
@@ -48,3 +49,19 @@ def test_only_parts_with_a_named_guest_are_written_again(spark, tmp_path):
     erasure.erase_guests(spark.createDataFrame([("Max",)], "name string"), listings, hosts, str(tmp_path))
     after = set(Path(tmp_path, "reviews").rglob("*.parquet"))
     assert len({path.parent for path in before - after}) == 1
+
+
+def test_reviews_are_not_shuffled_to_leave_guests_out(spark, monkeypatch):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables of unknown size
+    try:
+        named = spark.createDataFrame([("Max",), ("Kim",)], "reviewer_name string")
+        left = erasure.without_guests(fixtures.reviews(spark, ROWS), named)
+        assert "hashpartitioning" not in physical_plan(left)
+        monkeypatch.setattr(erasure, "MAX_BROADCAST_NAMES", 1)
+        shuffled = erasure.without_guests(fixtures.reviews(spark, ROWS), named)
+        assert "hashpartitioning" in physical_plan(shuffled)
+        assert Counter(left.collect()) == Counter(shuffled.collect()) == Counter(row for row in ROWS if row[2] not in {"Max", "Kim"})
+    finally:
+        spark.conf.set(threshold, before)
