@@ -77,9 +77,14 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
-    """Clean reviews with exact repeats collapsed, keeping how many times each was submitted."""
+    """Clean reviews with exact repeats collapsed, keeping how many times each was submitted.
+
+    Few reviews are repeats, so counting before the shuffle would only hold the texts of a whole input split in memory.
+    The shuffle has a set number of parts, as Spark would otherwise merge small ones, to be held in memory together.
+    """
     keys = ["listing_id", "review_date", "reviewer_name", "review_text", "sentiment"]
-    return reviews.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
+    parts = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reviews.repartition(parts, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 # Declared checks.

@@ -42,3 +42,9 @@ def test_reviews_are_reduced_before_the_listing_join(spark, small_dir):
     join_at = plan.find("Join LeftOuter")
     assert join_at >= 0
     assert "Aggregate [listing_id" in plan[join_at:]
+
+
+def test_repeated_reviews_are_counted_after_the_shuffle_only(spark, small_dir):
+    plan = physical_plan(batch.dedupe_reviews(spark, small_dir))
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" in plan and plan.rfind("HashAggregate") < plan.find("Exchange")
