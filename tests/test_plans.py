@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lodgeframe.operators import context
 from lodgeframe.plans import batch
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -48,3 +49,16 @@ def test_repeated_reviews_are_counted_after_the_shuffle_only(spark, small_dir):
     plan = physical_plan(batch.dedupe_reviews(spark, small_dir))
     assert plan.count("Exchange") == 1
     assert "HashAggregate" in plan and plan.rfind("HashAggregate") < plan.find("Exchange")
+
+
+def test_reviews_are_not_sorted_to_find_their_listing(spark, small_dir):
+    raw = batch.Raw(spark, small_dir)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to broadcast
+    try:
+        plan = physical_plan(context.reviews_with_context(raw.clean_reviews, raw.clean_listings, raw.clean_hosts))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "ShuffledHashJoin [listing_id" in plan and "BuildRight" in plan
+    assert "Sort [listing_id" not in plan
