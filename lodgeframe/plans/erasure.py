@@ -40,17 +40,20 @@ def erase_guests(names: DataFrame, listings: DataFrame, hosts: DataFrame, folder
     A guest is named in any mix of upper and lower case, with composed or separate accents and with white space
     around the name; accents and inner spaces matter. NULL and blank names match nothing. The saved listing mart is
     computed again from the reviews left. The same request again changes nothing.
+
+    Names are looked up in the raw reviews only, as those hold every row that the other tables come from. They are
+    therefore written after them: until then, an interrupted request finds its names again.
     """
     spark = names.sparkSession
     asked = names.select(_plain(F.col(names.columns[0])).alias("plain")).filter("plain != ''").distinct()
-    for table in REVIEW_TABLES:
-        saved = store.saved_rows(spark, f"{folder}/{table}")
-        spellings = saved.filter("reviewer_name IS NOT NULL").select("part", "reviewer_name").distinct().withColumn("plain", _plain(F.col("reviewer_name")))
-        named = spellings.join(asked, "plain", "left_semi").select("part", "reviewer_name").checkpoint(eager=True)
-        touched = named.select("part").distinct()
-        parts = [row.part for row in touched.collect()]
-        if parts:
-            store.replace_partitions(without_guests(saved.filter(F.col("part").isin(parts)), named), touched, f"{folder}/{table}")
+    saved = store.saved_rows(spark, f"{folder}/reviews").filter("reviewer_name IS NOT NULL")
+    spellings = saved.select("part", "reviewer_name").distinct().withColumn("plain", _plain(F.col("reviewer_name")))
+    named = spellings.join(asked, "plain", "left_semi").select("part", "reviewer_name").checkpoint(eager=True)
+    parts = [row.part for row in named.select("part").distinct().collect()]
+    if parts:
+        for table in ("clean_reviews", "reject_reviews", "reviews"):
+            left = without_guests(store.saved_rows(spark, f"{folder}/{table}").filter(F.col("part").isin(parts)), named)
+            store.replace_partitions(left, named.select("part").distinct(), f"{folder}/{table}")
     _save_mart(spark, listings, hosts, folder)
     return saved_reviews(spark, folder)
 

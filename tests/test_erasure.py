@@ -9,6 +9,7 @@ import pytest
 
 from lodgeframe.operators import clean, marts
 from lodgeframe.plans import erasure
+from lodgeframe.sources import store
 from tests import fixtures
 from tests.test_plans import physical_plan
 
@@ -51,6 +52,43 @@ def test_only_parts_with_a_named_guest_are_written_again(spark, tmp_path):
     assert len({path.parent for path in before - after}) == 1
 
 
+def test_a_request_that_finds_no_review_looks_names_up_in_one_table(spark, tmp_path, monkeypatch):
+    listings, hosts = clean.clean_listings(fixtures.listings(spark)), clean.clean_hosts(fixtures.hosts(spark))
+    erasure.save_reviews(fixtures.reviews(spark, ROWS), listings, hosts, str(tmp_path))
+    read, saved_rows = [], store.saved_rows
+    monkeypatch.setattr(store, "saved_rows", lambda spark, path: read.append(Path(path).name) or saved_rows(spark, path))
+    fewer = listings.filter("listing_id <> 10")
+    left = erasure.erase_guests(spark.createDataFrame([("Nobody",), (None,)], "name string"), fewer, hosts, str(tmp_path))
+    assert read == ["reviews", "clean_reviews", "clean_reviews"]  # for the names, the mart and the result
+    expected = clean.clean_reviews(fixtures.reviews(spark, ROWS))
+    assert Counter(left.collect()) == Counter(expected.collect())
+    mart = spark.read.parquet(f"{tmp_path}/listing_metrics")
+    assert Counter(mart.collect()) == Counter(marts.listing_metrics(fewer, hosts, expected).collect())
+
+
+@pytest.mark.parametrize("writes", range(3))
+def test_an_interrupted_request_is_finished_by_the_same_request(spark, tmp_path, monkeypatch, writes):
+    listings, hosts = clean.clean_listings(fixtures.listings(spark)), clean.clean_hosts(fixtures.hosts(spark))
+    erasure.save_reviews(fixtures.reviews(spark, ROWS), listings, hosts, str(tmp_path), rows_per_part=4)
+    done, replace_partitions = [], store.replace_partitions
+
+    def interrupted(*given):
+        if len(done) == writes:
+            raise InterruptedError
+        done.append(replace_partitions(*given))
+
+    names = spark.createDataFrame([("zoë lind",), ("Max",)], "name string")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store, "replace_partitions", interrupted)
+        erasure.erase_guests(names, listings, hosts, str(tmp_path))
+    erasure.erase_guests(names, listings, hosts, str(tmp_path))
+    left = fixtures.reviews(spark, [row for row in ROWS if row[2] not in {*NAMES[:3], "Max"}])
+    for table, expected in zip(erasure.REVIEW_TABLES, (left, clean.clean_reviews(left), clean.reject_reviews(left))):
+        assert Counter(erasure.saved_reviews(spark, str(tmp_path), table).collect()) == Counter(expected.collect())
+    mart = spark.read.parquet(f"{tmp_path}/listing_metrics")
+    assert Counter(mart.collect()) == Counter(marts.listing_metrics(listings, hosts, clean.clean_reviews(left)).collect())
+
+
 def test_reviews_are_not_shuffled_to_leave_guests_out(spark, monkeypatch):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
