@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeframe.operators import (browse, clean, context, guest_sketches, history, marts, moon, price_model, quality, reports, sentiment_model,
                                   snapshots, stats, term_sets, trends)
@@ -448,10 +449,14 @@ def sentiment_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price model over the latest row per listing and host and each distinct review once."""
+    """The price model over the latest row per listing and host and each distinct review once.
+
+    Reviews are only counted, so 128 bits of a text's SHA-256 digest tell it from others and are shuffled in its place.
+    """
     raw = Raw(spark, data_dir)
+    reviews = raw.clean_reviews.withColumn("review_text", F.substring(F.unhex(F.sha2("review_text", 256)), 1, 16))
     return price_model.price_drivers(clean.clean_listings(snapshots.current_listings(raw.listings)),
-                                     clean.clean_hosts(snapshots.current_hosts(raw.hosts)), quality.dedupe_reviews(raw.clean_reviews))
+                                     clean.clean_hosts(snapshots.current_hosts(raw.hosts)), quality.dedupe_reviews(reviews))
 
 
 def reviewer_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
